@@ -7,20 +7,13 @@ variant keeps apart a string, a list and a JSON null. Looking up an absent key g
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.reuse import bind
+
 RECORD_TYPE = "map<string,variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def computed_once(value: Column) -> Column:
-    """Select a costly expression so that later filters reuse it.
-
-    Spark pushes a filter below a projection by copying the expression into each of the filter's
-    terms, which would parse one text several times. It does not push through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def parse_record(text: Column) -> Column:
     """Parse one JSON object."""
     return F.from_json(text, RECORD_TYPE, _STANDARD_JSON)
@@ -41,7 +34,7 @@ def parse_record_array(text: Column) -> Column:
         is_whole = (wrapper["end"] == checksum) & (F.size(wrapper["body"]) == 1)
         return F.when(is_whole & F.forall(records, F.isnotnull), records)
 
-    return F.transform(F.array(parsed), only_array)[0]
+    return bind(parsed, only_array)
 
 
 def has_value(cell: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
 from reelmill.functions.casts import read_as
+from reelmill.functions.reuse import bind
 
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
@@ -18,28 +19,36 @@ DATE_FORMS = {
 }
 
 
-def date_mention(text: Column) -> Column:
-    """Return the leftmost stretch of text in an accepted form, or the empty string."""
+def _first_mention(text: Column) -> Column:
     return patterns.captured(text, patterns.either(DATE_FORMS.values()))
 
 
-def date_form(text: Column) -> Column:
-    """Return the one-based place in ``DATE_FORMS`` of the text's first date; null without one."""
-    mention = date_mention(text)
-    fits = (patterns.contains(mention, patterns.whole(form)) for form in DATE_FORMS.values())
-    return F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits, start=1)))
+def _has_form(mention: Column, form: str) -> Column:
+    return patterns.contains(mention, patterns.whole(DATE_FORMS[form]))
 
 
-def first_date(text: Column) -> Column:
-    """Read the text's first date, a missing month or day being 1; null if it is impossible."""
-    mention = date_mention(text)
+def _form_number(mention: Column) -> Column:
+    numbered = enumerate(DATE_FORMS, start=1)
+    return F.coalesce(*(F.when(_has_form(mention, form), number) for number, form in numbered))
+
+
+def _iso_text(mention: Column) -> Column:
     numeric = [F.substring(mention, start, width) for start, width in ((1, 4), (6, 2), (9, 2))]
     month = F.find_in_set(patterns.captured(mention, MONTHS), F.lit(MONTHS.replace("|", ",")))
     worded = [
         F.substring(mention, -4, 4),
         F.lpad(F.greatest(month, F.lit(1)), 2, "0"),
-        F.nvl(patterns.first_match(mention, r"(\d\d),", 1), F.lit("01")),
+        F.when(mention.contains(","), F.substring(mention, -8, 2)).otherwise("01"),
     ]
-    is_numeric = patterns.contains(mention, patterns.whole(DATE_FORMS["numeric"]))
-    iso_text = F.when(is_numeric, F.concat_ws("-", *numeric)).otherwise(F.concat_ws("-", *worded))
-    return read_as(iso_text, "date")
+    parts = F.when(_has_form(mention, "numeric"), F.array(*numeric)).otherwise(F.array(*worded))
+    return F.array_join(parts, "-")
+
+
+def date_form(text: Column) -> Column:
+    """Return the one-based place in ``DATE_FORMS`` of the text's first date; null without one."""
+    return bind(_first_mention(text), _form_number)
+
+
+def first_date(text: Column) -> Column:
+    """Read the text's first date, a missing month or day being 1; null if it is impossible."""
+    return bind(bind(_first_mention(text), _iso_text), lambda iso_text: read_as(iso_text, "date"))

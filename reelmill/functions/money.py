@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
+from reelmill.functions.reuse import bind
 
 # The accepted spellings of an amount, matched ignoring case: "$12.5 million" and "$4,500,000".
 AMOUNT_FORMS = {
@@ -40,8 +41,11 @@ def unit_size(amount: Column) -> Column:
     return F.when(amount.rlike("[mM]"), 1e6).when(amount.rlike("[bB]"), 1e9).otherwise(1.0)
 
 
+def _value(amount: Column) -> Column:
+    return patterns.replace_all(amount, r"[^\d.]+", "").try_cast("double") * unit_size(amount)
+
+
 def dollars(text: Column) -> Column:
     """Read the leftmost amount; null without one, or if it has several decimal points."""
     amount = patterns.captured(text, patterns.either(AMOUNT_FORMS.values()), ignore_case=True)
-    number = patterns.replace_all(amount, r"[^\d.]+", "").try_cast("double")
-    return number * unit_size(amount)
+    return bind(amount, _value)

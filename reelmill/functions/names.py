@@ -21,7 +21,7 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """Refer to a column by its whole name, whatever characters that holds."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def storable_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:

@@ -96,17 +96,21 @@ def compare_numeric(
 
     Null counts as 0. The grid cuts the range of both columns into ``bins`` cells numbered from 0.
     With ``width``, it has cells of that size instead, cell 0 starting at zero, and needs one pass
-    rather than two. Only cells that occur are listed.
+    rather than two. Only cells that occur are listed: their numbers ``x_bin`` and ``y_bin``, their
+    ``row_count``, and their lower edges ``x_from`` and ``y_from``.
     """
     points = fill_nulls(df, [x, y])
-    axes = [named(x), named(y)]
+    axes = {"x": named(x), "y": named(y)}
     if width is None:
-        edges = _bin_edges(points, axes, bins)
-        x_bin, y_bin = (_bin_index(axis, edges).cast("bigint") for axis in axes)
+        edges = _bin_edges(points, list(axes.values()), bins)
+        edge_list = nested_literal(edges, "array<double>")
+        numbers = {axis: _bin_index(value, edges) for axis, value in axes.items()}
+        starts = {f"{axis}_from": F.get(edge_list, f"{axis}_bin") for axis in axes}
     else:
-        x_bin, y_bin = (F.floor(axis / width) for axis in axes)
-    cells = points.select(*by, x_bin.alias("x_bin"), y_bin.alias("y_bin"))
-    return frequencies(cells, cells.columns, "row_count")
+        numbers = {axis: F.floor(value / width) for axis, value in axes.items()}
+        starts = {f"{axis}_from": F.col(f"{axis}_bin") * float(width) for axis in axes}
+    cells = points.select(*by, *(n.cast("bigint").alias(f"{a}_bin") for a, n in numbers.items()))
+    return frequencies(cells, cells.columns, "row_count").withColumns(starts)
 
 
 def compare_dates(df: DataFrame, x: str, y: str) -> DataFrame:

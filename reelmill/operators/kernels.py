@@ -10,12 +10,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_FOREST = 100
-_PRODUCTS_PER_STEP = 1_000_000
+_PRODUCTS_PER_STEP = 100_000
 
 
 def _shuffled(nodes: np.ndarray, seed: int) -> np.ndarray:
@@ -48,55 +49,60 @@ def local_stars(edges: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
         yield pa.record_batch({"node": ends[first], "root": ends[first][root], "rank": ranks[root]})
 
 
-class _ItemLists:
-    """One list of items per row, with the items coded 0, 1, ... in the order of their ids."""
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate ``range(start, start + length)`` for every start and length."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
-    def __init__(self, lists: pa.ChunkedArray):
-        ids, sizes, flags = lists.combine_chunks().flatten()
-        self.lengths = ids.value_lengths().to_numpy().astype(np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.ids, first, self.codes = np.unique(ids.flatten().to_numpy(), True, True)
-        self.sizes = sizes.flatten().to_numpy()[first]
-        self.flags = flags.flatten().to_numpy()[first]
 
+def _sparse_product(
+    codes: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, needed: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Count how often each anchor precedes each other item in a basket, a few anchors at a time.
 
-def _sparse_product(anchors: _ItemLists, baskets: _ItemLists) -> Iterator[tuple[np.ndarray, ...]]:
-    """Count the rows in which an anchor and a basket item occur together, some anchors a step."""
-    order = np.argsort(anchors.codes)
-    codes = anchors.codes[order]
-    rows = np.repeat(np.arange(len(anchors.lengths)), anchors.lengths)[order]
-    work = np.bincount(codes, baskets.lengths[rows])
-    cuts = np.flatnonzero(np.diff((np.cumsum(work) // _PRODUCTS_PER_STEP)[codes])) + 1
-    for step_codes, step_rows in zip(np.split(codes, cuts), np.split(rows, cuts)):
-        lengths = baskets.lengths[step_rows]
-        shifts = baskets.starts[step_rows] - (np.cumsum(lengths) - lengths)
-        others = baskets.codes[np.arange(lengths.sum()) + np.repeat(shifts, lengths)]
-        cells = np.repeat(step_codes * len(baskets.ids), lengths) + others
-        cells, counts = np.unique(cells, return_counts=True)
-        yield *np.divmod(cells, len(baskets.ids)), counts
+    ``codes`` holds all baskets end to end, each starting with its ``anchors`` items. Yields rows of
+    anchor, other item and count, where the count is at least what is ``needed`` for the anchor.
+    """
+    ends = np.cumsum(lengths)
+    places = _ranges(ends - lengths, anchors)
+    order = np.argsort(codes[places])
+    places, tails = places[order], (np.repeat(ends, anchors) - places - 1)[order]
+    work = np.cumsum(np.bincount(codes[places], tails))
+    cuts = np.flatnonzero(np.diff(work[codes[places]] // _PRODUCTS_PER_STEP)) + 1
+    for place, tail in zip(np.split(places, cuts), np.split(tails, cuts)):
+        cells = np.repeat(codes[place].astype(np.int64) << 32, tail)
+        cells, counts = np.unique(cells | codes[_ranges(place + 1, tail)], return_counts=True)
+        enough = np.flatnonzero(counts >= needed[cells >> 32])
+        yield np.stack([*np.divmod(cells[enough], 1 << 32), counts[enough]])
 
 
 def tile_overlaps(tile: pa.Table, min_shared: int, top: int, slice_size: int) -> pa.Table:
     """Count one tile's audience overlaps and return those that can still reach a top list.
 
-    An anchor whose audience is within ``slice_size`` is all in this tile, so its counts are final
-    and only its best partners leave the task. Larger anchors return their partial counts.
+    An anchor whose audience is within ``slice_size`` is all in this tile, so its counts are final,
+    and only each item's best few leave the task. Larger anchors return their partial counts.
     """
-    anchors, baskets = _ItemLists(tile["anchors"]), _ItemLists(tile["basket"])
+    entries = pc.list_flatten(tile["item"]).combine_chunks().dictionary_encode()
+    ids, codes = entries.dictionary.to_numpy(), entries.indices.to_numpy()
+    size, flags = np.empty((2, len(ids)), np.int64)
+    size[codes], flags[codes] = (pc.list_flatten(tile[n]).to_numpy() for n in ("size", "flags"))
+    needed = np.where(size > slice_size, 1, min_shared - np.bitwise_count(flags).astype(np.int64))
+    lengths = pc.list_value_length(tile["item"]).to_numpy()
+
     found = []
-    for anchor, other, counted in _sparse_product(anchors, baskets):
-        flagged = np.bitwise_count(anchors.flags[anchor] & baskets.flags[other]).astype(np.int64)
-        is_partial = anchors.sizes[anchor] > slice_size
-        is_pair = anchors.ids[anchor] != baskets.ids[other]
-        shared, sizes = counted + flagged, anchors.sizes[anchor] + baskets.sizes[other]
+    for pairs in _sparse_product(codes, lengths, tile["anchors"].to_numpy(), needed):
+        item, other, counted = np.hstack([pairs, pairs[[1, 0, 2]]])
+        flagged = np.bitwise_count(flags[item] & flags[other]).astype(np.int64)
+        shared, sizes = counted + flagged, size[item] + size[other]
+        is_partial = np.minimum(size[item], size[other]) > slice_size
 
-        final = np.flatnonzero(is_pair & ~is_partial & (shared >= min_shared))
+        final = np.flatnonzero(~is_partial & (shared >= min_shared))
         similarity = shared[final] / (sizes[final] - shared[final])
-        final = final[np.lexsort((other[final], -similarity, anchor[final]))]
-        place = np.arange(len(final)) - np.searchsorted(anchor[final], anchor[final])
-
-        keep = np.concatenate([final[place < top], np.flatnonzero(is_pair & is_partial)])
-        ids = {"item": anchors.ids[anchor[keep]], "other": baskets.ids[other[keep]]}
-        counts = {"sizes": sizes[keep], "flagged": flagged[keep], "counted": counted[keep]}
-        found.append(pa.table(ids | counts))
-    return pa.concat_tables(found)
+        final = final[np.lexsort((ids[other[final]], -similarity, item[final]))]
+        place = np.arange(len(final)) - np.searchsorted(item[final], item[final])
+
+        keep = np.concatenate([final[place < top], np.flatnonzero(is_partial)])
+        columns = {"item": ids[item], "other": ids[other]}
+        columns |= {"sizes": sizes, "flagged": flagged, "counted": counted}
+        found.append(pa.table(columns).take(keep))
+    result = pa.concat_tables(found)
+    return result.add_column(0, "part", pa.repeat(tile["part"][0], len(result)))

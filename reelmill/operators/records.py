@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmill.functions import cells
 from reelmill.functions.literals import nested_literal
 from reelmill.functions.names import quoted, storable_names
+from reelmill.functions.reuse import with_computed
 from reelmill.operators.aggregates import column_values
 
 RECORD = "record"
@@ -23,8 +24,8 @@ Synonyms = Mapping[str, Sequence[str]]
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON object texts by ``record``."""
-    record = cells.computed_once(cells.parse_record(F.col(column))).alias(RECORD)
-    return df.select(*(quoted(name) for name in df.columns if name != column), record)
+    parsed = with_computed(df, column, cells.parse_record(F.col(column)))
+    return parsed.withColumnRenamed(column, RECORD)
 
 
 def cell(*keys: str) -> Column:
@@ -110,8 +111,9 @@ def nest_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
 
 def record_cells(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace ``record`` by one row of ``field`` and ``cell`` per key present, or per given key."""
-    rows = df.select("*", F.explode(RECORD).alias("field", "cell")).drop(RECORD)
-    return rows if keys is None else rows.where(F.col("field").isin(list(keys)))
+    # For a plain explode, Spark adds a test for emptiness that computes the record twice more.
+    rows = df.select("*", F.explode_outer(RECORD).alias("field", "cell")).drop(RECORD)
+    return rows.where(F.isnotnull("field") if keys is None else F.col("field").isin(list(keys)))
 
 
 def key_inventory(df: DataFrame, order: str = "seq") -> DataFrame:
@@ -139,8 +141,9 @@ def records_to_table(
     if keys is None:
         keys = column_values(df.select(F.explode(F.map_keys(RECORD)).alias("key")), "key")
     others = [name for name in df.columns if name != RECORD]
+    values = F.transform_values(RECORD, lambda _, value: read(value))
     spread = [
-        read(cell(key)).alias(name, metadata={"key": key})
+        F.try_element_at(values, F.lit(key)).alias(name, metadata={"key": key})
         for key, name in storable_names(keys, taken=others).items()
     ]
     return df.select(*map(quoted, others), *spread)

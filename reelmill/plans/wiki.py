@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.functions import cells, patterns
+from reelmill.functions.names import named
+from reelmill.functions.reuse import bind
 from reelmill.operators.profile import is_dense
 from reelmill.operators.records import RECORD, cell, has_keys, merged_cell
 from reelmill.plans import wiki_rules as rules
@@ -75,9 +77,11 @@ def clean_wiki(
         (rules.PARSED_COLUMNS, cells.flat_text),
         (rules.LIST_COLUMNS, cells.cell_entries),
     )
-    facts = {name: read(fact(key)) for columns, read in readers for name, key in columns.items()}
+    facts = {name: fact(key) for name, key in rules.FILM_COLUMNS.items()}
+    values = {name: bind(named(name), read) for columns, read in readers for name in columns}
     return (
         first_per_film(film_records(records, id_pattern), **facts, **extra_facts)
+        .withColumns(values)
         .transform(ops.normalize_money, "box_office")
         .transform(ops.normalize_money, "budget", drop_citations=strip_budget_citations)
         .transform(ops.normalize_dates, "release_date")
@@ -139,8 +143,7 @@ def full_film_table(records: DataFrame, max_null_share: float = MAX_NULL_SHARE)
     Other keys become list columns under storable names. The standard columns always stay, however
     sparse, because later jobs rely on them.
     """
-    standard = rules.TEXT_COLUMNS | rules.PARSED_COLUMNS | rules.LIST_COLUMNS
-    covered = [spelling for key in standard.values() for spelling in rules.spellings(key)]
+    covered = [spelling for key in rules.FILM_COLUMNS.values() for spelling in rules.spellings(key)]
     extras = {
         ALT_TITLES: alt_title_list(),
         RECORD: F.map_filter(RECORD, lambda key, _: ~key.isin(covered)),

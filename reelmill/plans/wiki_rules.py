@@ -64,6 +64,7 @@ LIST_COLUMNS = {
     "composers": "Composer(s)",
     "based_on": "Based on",
 }
+FILM_COLUMNS = TEXT_COLUMNS | PARSED_COLUMNS | LIST_COLUMNS
 
 
 def spellings(key: str) -> tuple[str, ...]:

@@ -29,6 +29,7 @@ from reelmill.queries.models.learned import (
     estimate_missing_revenue,
     predict_ratings,
     recommend_films,
+    recommendation_hit_rate,
 )
 from reelmill.queries.models.sketches import (
     approx_distinct_raters,
@@ -49,6 +50,7 @@ from reelmill.queries.movies.comparisons import (
     date_conflicts,
     join_sources,
     language_value_counts,
+    revenue_scatter,
     title_mismatches,
     zero_fill_report,
 )
@@ -184,7 +186,9 @@ __all__ = [
     "read_metadata_csv",
     "read_wiki_json",
     "recommend_films",
+    "recommendation_hit_rate",
     "records_to_table",
+    "revenue_scatter",
     "run_etl",
     "screen_film_records",
     "similar_films",

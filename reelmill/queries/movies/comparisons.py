@@ -8,10 +8,12 @@ from reelmill.functions import cells
 from reelmill.operators.filters import is_date_conflict
 from reelmill.plans import movies, wiki
 from reelmill.queries import inputs
+from reelmill.workspace import materialize
 
 _MINUTES_PER_BIN = 10
 _DOLLARS_PER_BIN = 10**7
 _BILLION = 10**9
+_EDGES = ("x_from", "y_from")
 
 
 def _stacked(df: DataFrame, names: list[str], rows: dict[str, tuple[Column, ...]]) -> DataFrame:
@@ -48,7 +50,7 @@ def compare_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count matches on a ten-minute grid of the two running times; unknown counts as 0."""
     matches = inputs.matches(spark, data_dir)
     grid = ops.compare_numeric(matches, "running_time", "runtime", width=_MINUTES_PER_BIN)
-    return grid.toDF("wiki_bin", "metadata_bin", "match_count")
+    return grid.drop(*_EDGES).toDF("wiki_bin", "metadata_bin", "match_count")
 
 
 def compare_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,18 @@ def compare_money(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     ).where("is_shown")
     grid = ops.compare_numeric(points, "wiki", "metadata", width=_DOLLARS_PER_BIN, by=["measure"])
-    return grid.toDF("measure", "wiki_bin", "metadata_bin", "match_count")
+    return grid.drop(*_EDGES).toDF("measure", "wiki_bin", "metadata_bin", "match_count")
+
+
+def revenue_scatter(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Count matches with a box office under a billion on a grid of fixed size, ready to plot.
+
+    Unlike that of ``compare_money``, the grid stretches to the amounts that occur.
+    """
+    amounts = inputs.matches(spark, data_dir).select("box_office", "revenue")
+    shown = materialize(ops.filter_range(amounts, "box_office", _BILLION))
+    grid = ops.compare_numeric(shown, "box_office", "revenue", bins).select(*_EDGES, "row_count")
+    return grid.toDF("box_office_from", "revenue_from", "match_count")
 
 
 def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +94,7 @@ def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches whose dates suggest two different films, and those without a wiki date."""
     dated = inputs.matches(spark, data_dir).select(
-        "row_no",
-        "imdb_id",
-        cells.computed_once(F.col("release_date_wiki")).alias("release_date_wiki"),
-        "release_date_kaggle",
+        "row_no", "imdb_id", "release_date_wiki", "release_date_kaggle"
     )
     problem = F.when(F.isnull("release_date_wiki"), "wiki_missing").when(
         is_date_conflict(**movies.DATE_CONFLICT), "conflict"

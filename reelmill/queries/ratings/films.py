@@ -80,7 +80,7 @@ def compare_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     films = ops.filter_present(_rated_catalogue(spark, data_dir, 1), "vote_average")
     scores = films.withColumn("log_average", F.col("mean_rating") * 2)
     grid = ops.compare_numeric(scores, "log_average", "vote_average", width=1)
-    return grid.toDF("log_score", "metadata_score", "film_count")
+    return grid.drop("x_from", "y_from").toDF("log_score", "metadata_score", "film_count")
 
 
 def director_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ split and is parsed by one task. Deliver large scrapes as many such files, or as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.cells import computed_once, parse_record_array
+from reelmill.functions.cells import parse_record_array
+from reelmill.functions.reuse import bind, with_computed
 
 
 def scan_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
@@ -16,22 +17,17 @@ def scan_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataF
 
     ``records`` is null where the text is not wholly a JSON array of objects, or wholly one object.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    texts = spark.read.text(path, wholetext=not json_lines, recursiveFileLookup=True)
     text = F.col("value")
     if json_lines:
-        texts = reader.text(path).where(F.trim(text) != "")
-        text = F.concat(F.lit("["), text, F.lit("]"))
+        texts, line = texts.where(F.trim(text) != ""), F.monotonically_increasing_id()
+        objects = parse_record_array(F.concat(F.lit("["), text, F.lit("]")))
+        records = bind(objects, lambda found: F.when(F.size(found) == 1, found))
     else:
-        texts = reader.text(path, wholetext=True)
-    parsed = texts.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        (F.monotonically_increasing_id() if json_lines else F.lit(0).cast("bigint")).alias("line"),
-        text.alias("text"),
-    ).select("file_path", "block", "line", computed_once(parse_record_array(F.col("text"))))
-    records = F.col("col")
-    readable = F.when(F.size(records) == 1, records) if json_lines else records
-    return parsed.select("file_path", "block", "line", readable.alias("records"))
+        line, records = F.lit(0).cast("bigint"), parse_record_array(text)
+    placed = texts.select("_metadata.file_path", "_metadata.file_block_start", line, text)
+    placed = placed.toDF("file_path", "block", "line", "value")
+    return with_computed(placed, "records", records).drop("value")
 
 
 def json_records(scan: DataFrame, *keep: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
-from reelmill.functions.cells import computed_once
+from reelmill.functions.reuse import with_computed
 
 HEADER = "userId,movieId,rating,timestamp"
 RATING_TYPES = {
@@ -46,7 +46,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(text.isin("", HEADER), SKIPPED)
         .otherwise(REJECTED)
     )
-    return lines.withColumn("fields", computed_once(fields)).select(
+    return with_computed(lines, "fields", fields).select(
         *lines.columns, status.alias("status"), *(f"fields.{name}" for name in RATING_COLUMNS)
     )
 
