@@ -8,13 +8,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill import operators as ops
 from reelmill.sources.datasets import SCHEMAS
 
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 
 @contextmanager
 def changed_settings(spark, settings):
@@ -48,6 +53,12 @@ def records(spark, *pages):
     return ops.parse_records(table(spark, SCHEMAS["wiki_records"], rows), "record_json")
 
 
+def failing_where(df, column, condition):
+    """Make the job fail when it computes ``column`` for a row that meets the condition."""
+    failure = F.raise_error("failure staged by the test")
+    return df.withColumn(column, F.when(F.expr(condition), failure).otherwise(F.col(column)))
+
+
 def write_data_dir(folder, **tables):
     """Write a data folder; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
