@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.functions.cells import cell_kind
 from reelmill.functions.names import named

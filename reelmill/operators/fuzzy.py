@@ -105,9 +105,8 @@ def edit_distance_join(
         candidates.append(skew_join(probes.drop("_rest", "_growth"), roomy, ["_bucket", *on]))
         if crowded.isEmpty():
             break
-        probes, filed = (
-            materialize(skew_join(side, crowded, "_bucket", "left_semi")) for side in (probes, filed)
-        )
+        probes = materialize(skew_join(probes, crowded, "_bucket", "left_semi"))
+        filed = materialize(skew_join(filed, crowded, "_bucket", "left_semi"))
     pairs = reduce(DataFrame.unionByName, candidates).drop("_bucket")
     distance = F.levenshtein(left_text, right_text, max_distance)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

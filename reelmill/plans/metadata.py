@@ -41,7 +41,7 @@ def is_screened_in() -> Column:
 
 
 def screen_metadata(raw: DataFrame) -> DataFrame:
-    """Keep the rows that are plainly not adult films. This also removes rows with shifted fields."""
+    """Keep the rows that are plainly not adult films. Rows with shifted fields go too."""
     return ops.filter_equals(raw, "adult", FALSE)
 
 

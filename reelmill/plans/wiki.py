@@ -112,7 +112,7 @@ def standard_records(records: DataFrame) -> DataFrame:
 
 
 def key_fill(pages: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
-    """Judge for each key (``field``) whether enough films have a value under it to keep it.
+    """Decide for each key (``field``) whether enough films have a value under it to keep it.
 
     ``pages`` has ``record`` and ``is_kept``. Only kept pages count as films; a key that only their
     duplicates have is listed as null throughout.

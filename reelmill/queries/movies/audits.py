@@ -1,6 +1,6 @@
 """What the join of the two sources keeps, loses and multiplies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
@@ -15,15 +15,14 @@ from reelmill.workspace import materialize
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that survive each screening, deduplicating and joining step, in one pass."""
-
-    def tagged(df: DataFrame, source: str, is_kept: Column, title_id: Column) -> DataFrame:
-        return df.select(F.lit(source), is_kept, title_id).toDF("source", "is_kept", "imdb_id")
-
-    records, export = inputs.wiki_records(spark, data_dir), inputs.raw_metadata(spark, data_dir)
-    rows = tagged(records, "wiki", wiki.screening_verdict() == "film", wiki.linked_title_id()).union(
-        tagged(export, "metadata", metadata.is_screened_in(), F.col("imdb_id"))
+    pages = inputs.wiki_records(spark, data_dir).select(
+        F.lit(True), wiki.screening_verdict() == "film", wiki.linked_title_id()
     )
-    is_page, is_kept = F.col("source") == "wiki", F.col("is_kept")
+    export = inputs.raw_metadata(spark, data_dir).select(
+        F.lit(False), metadata.is_screened_in(), "imdb_id"
+    )
+    rows = pages.union(export).toDF("is_page", "is_kept", "imdb_id")
+    is_page, is_kept = F.col("is_page"), F.col("is_kept")
     per_id = rows.groupBy("imdb_id").agg(
         F.count_if(is_page).alias("pages"),
         F.count_if(is_page & is_kept).alias("film_pages"),
@@ -70,14 +69,14 @@ def drop_constant_columns(spark: SparkSession, data_dir: str, target: Target = N
     """Say which columns hold one value across all matches, and store the matches without them."""
     facts = {key: wiki.fact(key) for key in ("url", "Starring", "Language")}
     films = wiki.first_per_film(wiki.film_records(inputs.wiki_records(spark, data_dir)), **facts)
-    rows = ops.flag_to_boolean(metadata.screen_metadata(inputs.raw_metadata(spark, data_dir)), "video")
+    kept = metadata.screen_metadata(inputs.raw_metadata(spark, data_dir))
+    rows = ops.flag_to_boolean(kept, "video", metadata.TRUE)
     matched = materialize(movies.match_sources(films, rows).select(*METADATA_COLUMNS, *facts))
     varying = ops.drop_constant_columns(matched)
     if varying.columns:
         sinks.replace_table(varying, table_or_scratch(spark, target, "matches"))
-    verdicts = [
-        {"column_name": name, "is_constant": name not in varying.columns} for name in matched.columns
-    ]
+    dropped = set(matched.columns) - set(varying.columns)
+    verdicts = [{"column_name": name, "is_constant": name in dropped} for name in matched.columns]
     return literal_table(spark, verdicts, "column_name string, is_constant boolean")
 
 
@@ -88,6 +87,6 @@ def match_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the title ids that shared film ids or page urls tie together, however long the chain."""
+    """Group the title ids that shared film ids or page urls tie together, through any chain."""
     records = inputs.wiki_records(spark, data_dir)
     return identity.identity_clusters(records, inputs.raw_metadata(spark, data_dir))

@@ -28,7 +28,7 @@ def _stacked(df: DataFrame, names: list[str], rows: dict[str, tuple[Column, ...]
 def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the seven competing column pairs side by side for every match."""
     pairs = [name for rule in movies.PREFERENCES for name in (rule.over, rule.keep)]
-    shown = ops.select_columns(inputs.matches(spark, data_dir), ["row_no", "seq", "imdb_id", *pairs])
+    shown = inputs.matches(spark, data_dir).select("row_no", "seq", "imdb_id", *pairs)
     return ops.rename_columns(shown, {"production_companies_kaggle": "production_companies"})
 
 
@@ -54,7 +54,7 @@ def compare_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count matches on a ten-million-dollar grid, for budget, revenue and revenue under a billion."""
+    """Count matches on a ten-million-dollar grid: budget, revenue and revenue under a billion."""
 
     def amounts(wiki_dollars: str, metadata_dollars: str) -> tuple[Column, Column]:
         return F.round(wiki_dollars), F.round(F.col(metadata_dollars).cast("double"))

@@ -35,7 +35,7 @@ def stream_rating_distribution(
 
 
 def stream_film_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Screen and deduplicate pages as they stream in, the newer half first, keeping the earliest."""
+    """Screen and deduplicate pages as they stream in, newer half first, keeping the earliest."""
     job = StreamTarget(target or scratch_path(spark, "films"))
     pages = read_dataset(spark, data_dir, "wiki_records")
     replay(

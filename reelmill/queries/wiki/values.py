@@ -101,7 +101,7 @@ def budget_strip_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_range_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show both ends of each dollar range, to judge whether the upper one can stand for it."""
+    """Show both ends of each dollar range, to see whether the upper one can stand for it."""
     texts = _texts(spark, data_dir, _MONEY_KEYS)
     names = ["low", "high", "unit"]
     ranges = ops.extract_groups(texts, "raw_text", money.SCALED_RANGE, names, ignore_case=True)

@@ -59,7 +59,7 @@ def scan_ratings_csv(
     Any line ending is accepted unless ``line_separator`` is given.
     """
     lines = spark.read.text(path, lineSep=line_separator, recursiveFileLookup=True)
-    return parse_rating_lines(lines.select("_metadata.file_path", F.col("value").alias("line_text")))
+    return parse_rating_lines(lines.selectExpr("_metadata.file_path", "value AS line_text"))
 
 
 def good_ratings(parsed: DataFrame, *keep: str) -> DataFrame:

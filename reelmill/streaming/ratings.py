@@ -102,4 +102,5 @@ def start_daily_totals(batches: DataFrame, target: StreamTarget) -> StreamingQue
 def read_daily_totals(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Read each ``rating_day``'s current ``rating_count`` and ``mean_rating``."""
     mean = (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating")
-    return VersionedTable(spark, target.table_path).read().select("rating_day", "rating_count", mean)
+    totals = VersionedTable(spark, target.table_path).read()
+    return totals.select("rating_day", "rating_count", mean)

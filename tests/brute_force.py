@@ -54,7 +54,7 @@ def bias_scores(ratings, sweeps, damping):
 
     def offsets(groups, others):
         return {
-            key: sum(rating - mean - others[other] for other, rating in rows) / (len(rows) + damping)
+            key: sum(value - mean - others[other] for other, value in rows) / (len(rows) + damping)
             for key, rows in groups.items()
         }
 

@@ -93,7 +93,7 @@ def _sort_key(row):
 
 
 def rows_of(result):
-    """Turn a DataFrame, an Arrow table or a list of rows into sorted tuples; lists become tuples."""
+    """Turn a DataFrame, an Arrow table or plain rows into sorted tuples; lists become tuples."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):

@@ -15,32 +15,37 @@ from reelmill.sources.metadata_csv import METADATA_COLUMNS, NULL_MARKERS
 from reelmill.sources.ratings_csv import HEADER
 
 MONEY_PIECES = (
-    ["$", "$", "US$", "$ ", "$ ", "£"],
+    ["$", "$", "US$", "$ ", "$\u00a0", "£"],
     ["5", "12.5", "0", "7.", "1,234", "1,234,567", "1.234", "1.234.567", "1,2345", "٣", "20[1]"],
     ["", "", "", "–20", "-$30", " — 2.5", "–"],
-    [" million", " billion", " MILLION", "millon", "  million", "", ""],
+    [" million", "\u2009billion", " MILLION", "millon", "  million", "", ""],
     ["", "", "[3] ", " (1990–91)", " (re-release)", "\n(1990-91)", "\r-9", " $2,000", "[[1]2]"],
 )
 DATE_PIECES = (
-    ["", "", "11 ", "July ", "May ", "February ", "july ", "March 4, ", "February 30, "],
-    ["", "", "", "15, ", "29, "],
+    ["", "", "11 ", "July ", "May\u00a0", "February ", "july ", "March 4, ", "February 30, "],
+    ["", "", "", "15, ", "29,\u00a0"],
     ["1990", "2000", "1996", "1960", "2013", "0000", "0001", "199"],
     ["", "", "-07-11", "/02/30", "-07-04", "–12–31", "\n07-11", "\r07\r11", "🎬01🎬15", "101115"],
 )
 DURATION_PIECES = (
     ["", "", "about ", "95–", "1."],
     ["1", "2", "102", "0", "", "٩"],
-    ["", " ", " "],
+    ["", " ", "\u00a0"],
     ["minutes", "min", "Minutes", "h", "hours", "hr 42 m", "h42", "hour, 30 minutes", "minutes\n"],
 )
 NAMES = ["Ana Ek", " Ana Ek ", "ana ek", "Bo Li", "Émile Ö", "", " ", "李", '["Bo Li"]', "null", "7"]
 TITLES = ["Heat", "heat (film)", "Heats", " Hëat ", "Up", "It", "(film)", "", " ", "🎬 Night", None]
-ODD_KEYS = ["Title", "title ", "seq", "Seq", "a.b", "a`b", "", "Box Office", "directed by", "名", "'\""]
+ODD_KEYS = ["Title", "title ", "seq", "Seq", "a.b", "a`b", ""]
+ODD_KEYS += ["Box Office", "directed by", "名", "'\""]
 
-INTEGERS = ["0", "0", " 12 ", "+5", "-3", "25000000", "1,500", "12.5", "", "٣", "7\n", "9" * 19, None]
-DECIMALS = ["0", "0.0", "-0", " 1.5", "2e3", ".5", "95.", "1e999", "NaN", "inf", "1d", "", "8e8", None]
-DAYS = ["1960-05-05", "1964-12-31", " 2000-02-29 ", "2001-02-29", "2000-1-1", "0000-01-01", "", None]
-TEXTS = ["plain", "a, b", 'say "hi"', '"', "two\nlines", "\n", "back\\", " pad ", "a\rb", "#1", "🎬", None]
+INTEGERS = ["0", "0", " 12 ", "+5", "-3", "25000000"]
+INTEGERS += ["1,500", "12.5", "", "٣", "7\n", "9" * 19, None]
+DECIMALS = ["0", "0.0", "-0", " 1.5", "2e3", ".5", "95."]
+DECIMALS += ["1e999", "NaN", "inf", "1d", "", "8e8", None]
+DAYS = ["1960-05-05", "1964-12-31", " 2000-02-29 "]
+DAYS += ["2001-02-29", "2000-1-1", "0000-01-01", "", None]
+TEXTS = ["plain", "a, b", 'say "hi"', '"', "two\nlines", "\n"]
+TEXTS += ["back\\", " pad ", "a\rb", "#1", "🎬", None]
 
 
 def _pieced(rng, pieces):
@@ -146,7 +151,8 @@ def _metadata_files(rng):
 
 def _rating_lines(rng):
     odd = ["", " ", HEADER, f" {HEADER}", ",,,", " 1 , 2 ,3.5 , ", "1,2,3", "1,2,3,4,5", "1,2,3.,4"]
-    odd += ["+1,2,3,4", "1,2.0,3,4", "1,2,NaN,4", "1,2,1e0,4", '"1",2,3,4', "1,2,3,4\r", "1\t,2,3,4"]
+    odd += ["+1,2,3,4", "1,2.0,3,4", "1,2,NaN,4", "1,2,1e0,4"]
+    odd += ['"1",2,3,4', "1,2,3,4\r", "1\t,2,3,4"]
     odd += [f"{2**63},2,3,4", f"{-(2**63)},{2**63 - 1},-0.5,{'0' * 25}7", "1 1,2,3,4", "٣,2,3,4"]
     rows = (_rating(rng, [0, 5]) for _ in range(300))
     lines = odd * 2 + [",".join("" if v is None else str(v) for v in row) for row in rows]

@@ -22,7 +22,7 @@ def either_sql_mode(request, spark):
 def test_money(spark):
     cases = {
         "$12.5 million": 12_500_000,
-        "$ 12.5 MILLION": 12_500_000,
+        "$\u00a012.5\u2009MILLION": 12_500_000,
         "$1.5 billion": 1_500_000_000,
         "A$3 millon": 3_000_000,
         "$4,500,000 (home)": 4_500_000,
@@ -47,14 +47,14 @@ def test_citations_are_dropped_after_ranges(spark):
 def test_ranges_and_citations_as_text(spark):
     ranges = {"US$1–2 million\n$3-4": "US$2 million\n$4", "no-dollar": "no-dollar"}
     assert _apply(spark, ops.collapse_ranges, ranges) == ranges
-    citations = {"a[1] b[22]": "ab", "[[1]2]": "[2]", "[a]": "[a]"}
+    citations = {"a[1]\u00a0b[22]": "ab", "[[1]2]": "[2]", "[a]": "[a]"}
     assert _apply(spark, ops.strip_citations, citations) == citations
 
 
 def test_dates(spark):
     expected = {
         "July 11, 1990": date(1990, 7, 11),
-        "July 11, 1990": date(1990, 7, 11),
+        "July\u00a011,\u00a01990": date(1990, 7, 11),
         "1990/07/11": date(1990, 7, 11),
         "1990,07,11": date(1990, 7, 11),
         "11 July 1990": date(1990, 7, 1),
@@ -67,7 +67,7 @@ def test_dates(spark):
 
 
 def test_durations(spark):
-    expected = dict.fromkeys(["102 minutes", "102 min", "1 hour 42 minutes", "1h 42m"], 102)
+    expected = dict.fromkeys(["102 minutes", "102\u00a0min", "1 hour 42 minutes", "1h 42m"], 102)
     expected |= {"2 hours": 120, "1 hour, 30 minutes": 60, "1.5 hours": 300, "95–100 minutes": 100}
     expected |= {"90 Minutes": 0, "unknown": 0, "": 0, None: None}
     assert _apply(spark, ops.normalize_duration, expected) == expected

@@ -47,7 +47,8 @@ def test_exactly_ninety_percent_null_is_too_sparse(spark):
 
 
 def test_null_counts_as_a_value_for_constant_columns(spark):
-    df = table(spark, "same int, empty int, gap int, other int", [(1, None, 1, 1), (1, None, None, 2)])
+    rows = [(1, None, 1, 1), (1, None, None, 2)]
+    df = table(spark, "same int, empty int, gap int, other int", rows)
     assert ops.drop_constant_columns(df).columns == ["gap", "other"]
     assert ops.constant_columns(df.limit(0)).isEmpty()
 

@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows, read_rows, run_sql, write_data_dir
 
 
 def _pages(data_dir):
-    return {row["seq"]: json.loads(row["record_json"]) for row in read_rows(data_dir, "wiki_records")}
+    rows = read_rows(data_dir, "wiki_records")
+    return {row["seq"]: json.loads(row["record_json"]) for row in rows}
 
 
 def _stated(name, data_dir):
@@ -59,7 +60,7 @@ def test_run_etl_equals_the_table_jobs_on_the_parsed_files(spark, data_dir, tmp_
     }
 
     def audit_row(name, table):
-        values = {key: [v for v in each if v is not None] for key, each in table.to_pydict().items()}
+        values = {key: table[key].drop_null().to_pylist() for key in table.column_names}
         films = values.get("kaggle_id", values.get("movie_id"))
         counts = sum(sum(each) for key, each in values.items() if key.startswith("rating_"))
         totals = (sum(values.get(key, []), 0.0) for key in ("budget", "revenue", "runtime"))

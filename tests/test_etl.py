@@ -14,7 +14,7 @@ from reelmill.sources.metadata_csv import METADATA_COLUMNS
 from tests.helpers import rows_of
 
 PAGES = [
-    {"Directed by": "Ana Ek", "imdb_link": "/tt0000001/", "Budget": "$20[1] million", "Length": "2h"},
+    {"Directed by": "Ana Ek", "imdb_link": "tt0000001", "Budget": "$20[1] million", "Length": "2h"},
     {"Director": "Later page", "imdb_link": "/tt0000001/", "Box office": "$9 million"},
     {"Director": ["Bo Li"], "imdb_link": "/tt0000002/", "Released": "2004", "Box office": "$1,000"},
     {"Director": "A series", "imdb_link": "/tt0000003/", "No. of episodes": None},

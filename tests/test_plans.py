@@ -36,7 +36,8 @@ def test_the_pivot_is_one_shuffle_of_partial_sums(spark, sample_dir):
 def test_duplicates_and_losers_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(queries.clean_wiki(spark, sample_dir))
     assert plan.index("partial_min_by") > plan.index("Exchange")
-    assert re.search("WindowGroupLimit.*Partial", plan_of(queries.top_films_per_year(spark, sample_dir)))
+    ranking = plan_of(queries.top_films_per_year(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", ranking)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
