@@ -1,6 +1,7 @@
 """Connected components of a graph, by repeated contraction."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,24 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return leaders, materialize(remaining)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """Label each ``node`` with its ``component``, the lowest node in it, and that one's ``size``.
 
     ``edges`` has two integer columns; rows with a null are ignored. In each pass, tasks join up
     the edges they hold, and every node then merges into the lowest-ranked node it was joined to.
     Ranks are reshuffled per pass, so the graph shrinks by a constant factor whatever its shape:
-    a chain of n nodes takes about log n passes, and no task ever holds a whole component.
+    a chain of n nodes takes about log n passes. What is left after a pass is packed into tasks of
+    about ``edges_per_task`` edges, which has no effect on the result.
     """
     remaining = edges.select(*(F.col(name).cast("bigint") for name in edges.columns)).dropna()
     passes = []
-    while not passes or not remaining.isEmpty():
+    while True:
         leaders, remaining = _contract(remaining, seed=len(passes))
         passes.append(leaders)
+        tasks = ceil(remaining.count() / edges_per_task)
+        if not tasks:
+            break
+        remaining = remaining.repartition(tasks, "left", "right")
 
     labels = passes.pop()
     for leaders in reversed(passes):

@@ -76,6 +76,11 @@ def _by_length(df: DataFrame, text: str, on: Sequence[str], edits: int) -> DataF
     )
 
 
+def _bucket_mates(probes: DataFrame, filed: DataFrame, on: Sequence[str]) -> DataFrame:
+    left, right = (side.drop("_rest", "_growth") for side in (probes, filed))
+    return skew_join(left, right, ["_bucket", *on]).drop("_bucket")
+
+
 def edit_distance_join(
     left: DataFrame,
     right: DataFrame,
@@ -101,12 +106,14 @@ def edit_distance_join(
         divisible = filed.where(F.length("_rest") > max_distance)
         sizes = divisible.groupBy("_bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).select("_bucket"))
-        roomy = skew_join(filed, crowded, "_bucket", "left_anti").drop("_rest", "_growth")
-        candidates.append(skew_join(probes.drop("_rest", "_growth"), roomy, ["_bucket", *on]))
         if crowded.isEmpty():
+            candidates.append(_bucket_mates(probes, filed, on))
             break
+        roomy = skew_join(filed, crowded, "_bucket", "left_anti")
+        candidates.append(_bucket_mates(probes, roomy, on))
         probes = materialize(skew_join(probes, crowded, "_bucket", "left_semi"))
-        filed = materialize(skew_join(filed, crowded, "_bucket", "left_semi"))
-    pairs = reduce(DataFrame.unionByName, candidates).drop("_bucket")
+        probed = probes.select("_bucket").distinct()
+        filed = materialize(skew_join(filed, probed, "_bucket", "left_semi"))
+    pairs = reduce(DataFrame.unionByName, candidates)
     distance = F.levenshtein(left_text, right_text, max_distance)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

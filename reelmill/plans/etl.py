@@ -12,6 +12,7 @@ from reelmill.plans.metadata import clean_metadata, metadata_violations
 from reelmill.plans.movies import movies
 from reelmill.plans.ratings import HALF_STARS, movies_with_ratings
 from reelmill.plans.wiki import clean_wiki
+from reelmill.session import concurrently
 from reelmill.sinks import LoadReport, Table, TableStore
 from reelmill.sources import json_records, metadata_csv, ratings_csv
 from reelmill.workspace import materialize
@@ -98,9 +99,12 @@ def bulk_load(
     ratings = ratings_csv.good_ratings(lines)
     if options.rating_timestamps:
         ratings = ops.epoch_to_timestamp(ratings, "rated_epoch", "rated_at")
-    loaded = _replace(ratings, store.table("ratings"))
     rejected = ratings_csv.rejected_lines(lines)
-    sinks.set_aside(rejected, store.table("rejected_lines"), "rating lines were rejected")
+    loaded, _ = concurrently(
+        spark,
+        lambda: _replace(ratings, store.table("ratings")),
+        lambda: sinks.set_aside(rejected, store.table("rejected_lines")),
+    )
     return loaded
 
 
@@ -143,17 +147,20 @@ def run_etl(
         clean_metadata(export, options.strict),
         options.drop_date_conflicts,
     )
+    unreadable = json_records.unreadable_files(pages)
+    violations = metadata_violations(export, "file_path", "imdb_id")
 
-    films = _replace(reconciled, store.table("movies"))
-    ratings = bulk_load(spark, paths.ratings, store, options)
+    films, ratings, *_ = concurrently(
+        spark,
+        lambda: _replace(reconciled, store.table("movies")),
+        lambda: bulk_load(spark, paths.ratings, store, options),
+        lambda: sinks.set_aside(unreadable, store.table("unreadable_files")),
+        lambda: sinks.set_aside(violations, store.table("metadata_violations")),
+    )
     rated = _replace(
         movies_with_ratings(films.rows, ratings.rows, options.rating_scale),
         store.table("movies_with_ratings"),
     )
-    unreadable = json_records.unreadable_files(pages)
-    sinks.set_aside(unreadable, store.table("unreadable_files"), "wiki files were unreadable")
-    violations = metadata_violations(export, "file_path", "imdb_id")
-    sinks.set_aside(violations, store.table("metadata_violations"), "metadata values were invalid")
 
     counts = (F.col(name) for name in rated.rows.columns if name not in films.rows.columns)
     audits = (

@@ -44,7 +44,6 @@ def clean_metadata(
     sinks.set_aside(
         metadata_cast_violations(spark, data_dir),
         table_or_scratch(spark, report, "metadata_violations"),
-        "metadata values were invalid",
     )
     return metadata.clean_metadata(inputs.raw_metadata(spark, data_dir), strict)
 

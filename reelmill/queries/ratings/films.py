@@ -7,6 +7,7 @@ from reelmill import operators as ops
 from reelmill.plans import metadata, wiki
 from reelmill.plans.ratings import rating_totals
 from reelmill.queries import inputs
+from reelmill.workspace import materialize
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,28 +16,25 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     on_wiki = pages.select("imdb_id", F.lit(True).alias("has_page")).distinct()
     rows = ops.filter_present(inputs.film_ids(spark, data_dir), "kaggle_id")
     is_kept = metadata.is_screened_in()
-    known = (
+    reason = (
+        F.when(F.bool_or(is_kept & F.isnotnull("has_page")), "matched")
+        .when(F.bool_or(is_kept), "no_wiki_film")
+        .otherwise("screened_out")
+    )
+    known = materialize(
         ops.skew_join(rows, on_wiki, "imdb_id", "left")
         .groupBy(F.col("kaggle_id").alias("movie_id"))
-        .agg(
-            F.bool_or(is_kept).alias("is_kept"),
-            F.bool_or(is_kept & F.isnotnull("has_page")).alias("is_matched"),
-        )
+        .agg(reason.alias("reason"))
     )
-    rated = (
-        ops.filter_present(inputs.ratings(spark, data_dir), "movie_id")
-        .groupBy("movie_id")
+    # Matched films leave first, so that distinct users are counted for the orphans only.
+    log = ops.filter_present(inputs.ratings(spark, data_dir), "movie_id")
+    return (
+        ops.skew_join(log, known, "movie_id", "left")
+        .fillna({"reason": "no_metadata"})
+        .where(F.col("reason") != "matched")
+        .groupBy("movie_id", "reason")
         .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
     )
-    reason = (
-        F.when(F.isnull("is_kept"), "no_metadata")
-        .when(~F.col("is_kept"), "screened_out")
-        .when(~F.col("is_matched"), "no_wiki_film")
-    )
-    judged = rated.join(known, "movie_id", "left").select(
-        "movie_id", reason.alias("reason"), "row_count", "user_count"
-    )
-    return ops.filter_present(judged, "reason")
 
 
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

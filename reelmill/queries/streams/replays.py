@@ -1,25 +1,24 @@
 """Backfills of the streaming jobs.
 
 Each feeds a whole table to its job in two waves, with a stop and a restart in between, and returns
-the job's table. ``target`` is a new folder for that table and its checkpoint.
+the job's table. ``target`` is the folder for that table and its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill import operators as ops
 from reelmill.queries import inputs
 from reelmill.sources.datasets import read_dataset
 from reelmill.sources.ratings_csv import good_ratings
 from reelmill.streaming import films, ratings
-from reelmill.streaming.runner import StreamTarget, halves, replay
+from reelmill.streaming.runner import halves, replay
 from reelmill.workspace import scratch_path
 
 
 def stream_ratings_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load rating lines as they arrive, each exactly once; rejected lines are kept beside them."""
-    job = StreamTarget(target or scratch_path(spark, "ratings"))
     lines = read_dataset(spark, data_dir, "rating_lines")
-    replay(halves(lines, "line_id"), lambda stream: ratings.start_line_load(stream, job))
+    waves = halves(lines, "line_id")
+    job = replay(waves, ratings.start_line_load, target or scratch_path(spark, "ratings"))
     return good_ratings(ratings.read_line_load(spark, lines.schema, job), "line_id")
 
 
@@ -27,21 +26,16 @@ def stream_rating_distribution(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep each catalogue film's half-star counts current while ratings stream in."""
-    job = StreamTarget(target or scratch_path(spark, "rating_counts"))
-    log = inputs.ratings(spark, data_dir)
-    replay(halves(log, "rated_epoch"), lambda stream: ratings.start_rating_counts(stream, job))
+    waves = halves(inputs.ratings(spark, data_dir), "rated_epoch")
+    job = replay(waves, ratings.start_rating_counts, target or scratch_path(spark, "counts"))
     catalogue = inputs.catalogue(spark, data_dir).select("kaggle_id", "title")
     return ratings.read_rating_counts(catalogue, job)
 
 
 def stream_film_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Screen and deduplicate pages as they stream in, newer half first, keeping the earliest."""
-    job = StreamTarget(target or scratch_path(spark, "films"))
-    pages = read_dataset(spark, data_dir, "wiki_records")
-    replay(
-        reversed(halves(pages, "seq")),
-        lambda stream: films.start_film_dedup(ops.parse_records(stream, "record_json"), job),
-    )
+    waves = reversed(halves(read_dataset(spark, data_dir, "wiki_records"), "seq"))
+    job = replay(waves, films.start_film_dedup, target or scratch_path(spark, "films"))
     return films.read_films(spark, job)
 
 
@@ -49,7 +43,6 @@ def stream_daily_ratings(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Total streamed ratings by the day they were given, without redeliveries or late rows."""
-    job = StreamTarget(target or scratch_path(spark, "daily_ratings"))
-    batches = inputs.rating_batches(spark, data_dir)
-    replay(halves(batches, "batch_day"), lambda stream: ratings.start_daily_totals(stream, job))
+    waves = halves(inputs.rating_batches(spark, data_dir), "batch_day")
+    job = replay(waves, ratings.start_daily_totals, target or scratch_path(spark, "days"))
     return ratings.read_daily_totals(spark, job)

@@ -30,11 +30,10 @@ def read_wiki_json(spark: SparkSession, data_dir: str, report: Target = None) ->
     sinks.set_aside(
         unreadable.select("file_id", "file_name"),
         table_or_scratch(spark, report, "unreadable_files"),
-        "wiki files were unreadable",
     )
     return ops.record_cells(json_records.json_records(scan, "file_id")).select(
         "file_id",
-        F.col("seq.position").cast("bigint").alias("position"),
+        "seq.position",
         "field",
         cells.cell_kind(F.col("cell")).alias("kind"),
         cells.cell_entries(F.col("cell")).alias("entries"),

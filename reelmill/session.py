@@ -1,7 +1,9 @@
-"""A Spark session for the command line and for scripts."""
+"""Starting a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -24,3 +26,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

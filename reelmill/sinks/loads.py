@@ -51,9 +51,9 @@ def load_audit(df: DataFrame, target: Table | str) -> DataFrame:
     return literal_table(df.sparkSession, [asdict(replace_table(df, target))], schema)
 
 
-def set_aside(problems: DataFrame, target: Table | str, description: str) -> LoadReport:
+def set_aside(problems: DataFrame, target: Table | str) -> LoadReport:
     """Keep what a job could not use in a table of its own, and warn if there is any."""
     report = replace_table(problems, target)
     if report.rows_loaded:
-        log.warning("%d %s; see %s", report.rows_loaded, description, target)
+        log.warning("found %d problems in the input; see %s", report.rows_loaded, target)
     return report

@@ -1,33 +1,72 @@
 """JSON files of ragged records.
 
 Schema inference would merge keys that differ only by case and turn lists into strings, so files
-are read as text and parsed into ``map<string,variant>``. A file that is one JSON array cannot be
-split and is parsed by one task. Deliver large scrapes as many such files, or as JSON Lines.
+are read as text and parsed into ``map<string,variant>``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.cells import parse_record_array
 from reelmill.functions.reuse import bind, with_computed
+from reelmill.operators.ordering import with_places
+from reelmill.operators.skew import skew_join
+from reelmill.sources import large_files
+from reelmill.workspace import materialize
+
+
+def _parsed(texts: DataFrame, block: Column, start: Column, records: Column) -> DataFrame:
+    """Give the columns of a scan: the ``records`` from position ``start`` of a file's ``block``."""
+    placed = texts.withColumns({"block": block.cast("bigint"), "start": start.cast("bigint")})
+    parsed = with_computed(placed, "records", records)
+    return parsed.select("file_path", "block", "start", "records")
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    objects = parse_record_array(F.concat(F.lit("["), "value", F.lit("]")))
+    return _parsed(
+        lines.select("_metadata.file_path", "_metadata.file_block_start", "value"),
+        block=F.col("file_block_start"),
+        start=F.monotonically_increasing_id(),
+        records=bind(objects, lambda found: F.when(F.size(found) == 1, found)),
+    )
+
+
+def _unescaped_quotes(text: Column) -> Column:
+    return F.regexp_count(F.regexp_replace(text, r"\\.", ""), F.lit('"'))
+
+
+def _scan_large_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Cut arrays after each object, and complete every cut to an array that parses by itself."""
+    cuts = large_files.cut_large_files(spark, path, "}", _unescaped_quotes)
+    is_first = F.col("offset") == 0
+    bytes_left = F.col("file_size") - F.col("offset") - F.octet_length("text")
+    # A file that ends on a brace has one byte left here. It is cut off, and so gets no ending.
+    ending = F.when(bytes_left == 0, "").when(bytes_left > 1, "}]")
+    array = F.concat(F.when(is_first, "").otherwise("[{}"), "text", ending)
+    records = F.slice(parse_record_array(array), F.when(is_first, 1).otherwise(2), 1)
+    numbered = with_places(cuts, ["offset"], by=["file_path"])
+    parsed = materialize(_parsed(numbered, F.lit(0), F.col("place") - 1, records))
+    sound = skew_join(parsed, materialize(unreadable_files(parsed)), "file_path", "left_anti")
+    return sound.unionByName(parsed.where(F.isnull("records")))
 
 
 def scan_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
-    """Parse each file under ``path``, or with ``json_lines`` each line, into ``records``.
+    """Parse the files under ``path`` into rows of ``records``, which is null for damaged text.
 
-    ``records`` is null where the text is not wholly a JSON array of objects, or wholly one object.
+    A file must be wholly one JSON array of objects. If it is larger than an input split it is read
+    in parallel, for which its objects must not hold further objects. With ``json_lines``, each line
+    must be one object instead.
     """
-    texts = spark.read.text(path, wholetext=not json_lines, recursiveFileLookup=True)
-    text = F.col("value")
     if json_lines:
-        texts, line = texts.where(F.trim(text) != ""), F.monotonically_increasing_id()
-        objects = parse_record_array(F.concat(F.lit("["), text, F.lit("]")))
-        records = bind(objects, lambda found: F.when(F.size(found) == 1, found))
-    else:
-        line, records = F.lit(0).cast("bigint"), parse_record_array(text)
-    placed = texts.select("_metadata.file_path", "_metadata.file_block_start", line, text)
-    placed = placed.toDF("file_path", "block", "line", "value")
-    return with_computed(placed, "records", records).drop("value")
+        return _scan_lines(spark, path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    texts = large_files.small_files(files).select("_metadata.file_path", "value")
+    scan = _parsed(texts, F.lit(0), F.lit(0), parse_record_array(F.col("value")))
+    if large_files.has_large_files(files):
+        return scan.unionByName(_scan_large_arrays(spark, path))
+    return scan
 
 
 def json_records(scan: DataFrame, *keep: str) -> DataFrame:
@@ -36,8 +75,9 @@ def json_records(scan: DataFrame, *keep: str) -> DataFrame:
     ``seq`` sorts in source order: by file path, then by place in the file. Within a JSON array,
     that place is the zero-based ``seq.position``.
     """
-    rows = scan.select("*", F.posexplode("records").alias("position", "record"))
-    seq = F.struct("file_path", "block", "line", "position").alias("seq")
+    rows = scan.select("*", F.posexplode("records").alias("step", "record"))
+    position = (F.col("start") + F.col("step")).alias("position")
+    seq = F.struct("file_path", "block", position).alias("seq")
     return rows.select(*keep, seq, "record")
 
 

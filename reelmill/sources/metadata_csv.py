@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelmill.functions import patterns
 from reelmill.functions.literals import nested_literal
 from reelmill.functions.names import named
+from reelmill.functions.reuse import with_computed
+from reelmill.sources import large_files
 
 METADATA_COLUMNS = (
     "adult",
@@ -37,6 +40,9 @@ METADATA_COLUMNS = (
 # The fields that stand for a missing value, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null")
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     """Return the column names in the header of the CSV files under ``path``; none if all empty."""
@@ -45,6 +51,21 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first.value])) if first else []
 
 
+def _read_large_files(
+    spark: SparkSession, path: str, schema: StructType, line_separator: str | None
+) -> DataFrame:
+    cuts = large_files.cut_large_files(spark, path, "\n", lambda t: F.regexp_count(t, F.lit('"')))
+    if line_separator != "\n":
+        cuts = cuts.withColumn("text", F.regexp_replace("text", r"\r(?=\n|\z)", ""))
+    text, is_header = F.col("text"), F.col("offset") == 0
+    parsed = with_computed(cuts, "fields", F.from_csv(text, schema.toDDL(), {"escape": '"'}))
+    is_expected = ~is_header | (F.col("fields") == F.struct(*map(F.lit, schema.names)))
+    is_sound = patterns.contains(text, patterns.whole(_RECORD)) & is_expected
+    problem = F.format_string("stray quote or wrong header in %s at byte %d", "file_path", "offset")
+    is_row = F.when(is_sound, ~is_header & (text != "")).otherwise(F.raise_error(problem))
+    return parsed.where(is_row).select("file_path", "fields.*")
+
+
 def read_metadata_csv(
     spark: SparkSession,
     path: str,
@@ -55,12 +76,13 @@ def read_metadata_csv(
 
     ``columns`` must be what the header of every file says (see ``header_columns``). A short record
     is padded with nulls and a long one is cut, so that broken rows can be inspected. Line endings
-    are detected unless ``line_separator`` is given. Because fields may hold line breaks, a file is
-    streamed by one task; deliver a large export as many files.
+    are detected unless ``line_separator`` is given. A file larger than an input split is read in
+    parallel, for which its quotes must only enclose whole fields.
     """
-    fields = spark.read.csv(
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    files = spark.read.csv(
         path,
-        schema=StructType([StructField(name, StringType()) for name in columns]),
+        schema=schema,
         header=True,
         enforceSchema=False,
         multiLine=True,
@@ -69,9 +91,9 @@ def read_metadata_csv(
         mode="PERMISSIVE",
         recursiveFileLookup=True,
     )
+    rows = large_files.small_files(files).select("_metadata.file_path", "*")
+    if large_files.has_large_files(files):
+        rows = rows.union(_read_large_files(spark, path, schema, line_separator))
     markers = nested_literal(list(NULL_MARKERS), "array<string>")
     texts = ((name, named(name)) for name in columns)
-    return fields.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        *(F.when(~F.array_contains(markers, text), text).alias(name) for name, text in texts),
-    )
+    return rows.withColumns({n: F.when(~F.array_contains(markers, t), t) for n, t in texts})

@@ -5,7 +5,7 @@ Spark's file-level CSV reader would silently drop blank lines and a first line t
 and would accept ``NaN`` or ``1e3`` as a rating.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
@@ -23,8 +23,6 @@ RATINGS_SCHEMA = ", ".join(f"{name} {type_name}" for name, type_name in RATING_T
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
-_NUMBER_FORMS = {"bigint": r"-?\d+", "double": r"-?\d+(?:\.\d+)?"}
-_GOOD_LINE = ",".join(f" *(?:{_NUMBER_FORMS[kind]} *)?" for kind in RATING_TYPES.values())
 _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
@@ -32,22 +30,32 @@ _CSV_OPTIONS = {
 }
 
 
+def _has_four_numbers(text: Column, integer_form: str) -> Column:
+    forms = {"bigint": integer_form, "double": r"-?\d+(?:\.\d+)?"}
+    line = ",".join(f" *(?:{forms[type_name]} *)?" for type_name in RATING_TYPES.values())
+    return patterns.contains(text, patterns.whole(line))
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add each ``line_text``'s ``status`` and typed fields. Works on a stream as well.
+    """Add each ``line_text``'s ``status``, and the typed fields that a loaded line stands for.
 
     Empty lines and headers, wherever they stand, are ``skipped``. A line is ``loaded`` if it has
     four fields that are each blank or a plain number within range, and otherwise ``rejected``.
+    Works on a stream as well.
     """
     text = F.col("line_text")
-    typed = F.from_csv(text, f"{RATINGS_SCHEMA}, out_of_range string", _CSV_OPTIONS)
-    fields = F.when(patterns.contains(text, patterns.whole(_GOOD_LINE)), typed)
+    fields = F.from_csv(text, f"{RATINGS_SCHEMA}, out_of_range string", _CSV_OPTIONS)
+    # Up to 18 digits always fit 64 bits, so hardly any line has to be parsed just for its status.
     status = (
-        F.when(F.isnotnull("fields") & F.isnull("fields.out_of_range"), LOADED)
+        F.when(_has_four_numbers(text, r"-?\d{1,18}"), LOADED)
         .when(text.isin("", HEADER), SKIPPED)
+        .when(_has_four_numbers(text, r"-?\d+") & fields["out_of_range"].isNull(), LOADED)
         .otherwise(REJECTED)
     )
-    return with_computed(lines, "fields", fields).select(
-        *lines.columns, status.alias("status"), *(f"fields.{name}" for name in RATING_COLUMNS)
+    return (
+        with_computed(lines, "status", status)
+        .withColumn("fields", F.when(F.col("status") == LOADED, fields))
+        .select(*lines.columns, "status", *(f"fields.{name}" for name in RATING_COLUMNS))
     )
 
 

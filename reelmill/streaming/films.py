@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill import operators as ops
 from reelmill.plans import wiki
 from reelmill.streaming.runner import StreamTarget, maintain_table, read_maintained
 
 
-def start_film_dedup(records: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_film_dedup(pages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep a table of each film's earliest page and number of pages, whatever the arrival order.
 
-    The state is one short row per film. It never expires, since an earlier page may always come.
+    ``pages`` is a stream of ``seq`` and ``record_json``. The state is one short row per film. It
+    never expires, since an earlier page may always come.
     """
     earliest = (F.min_by(wiki.fact_text(key), "seq").alias(key) for key in ("url", "title"))
     films = (
-        wiki.film_records(records)
+        wiki.film_records(ops.parse_records(pages, "record_json"))
         .groupBy("imdb_id")
         .agg(F.min("seq").alias("seq"), *earliest, F.count("*").alias("record_count"))
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmill import filesystem
 from reelmill.sinks import KeyedTable
-from reelmill.workspace import scratch_path
 
 
 @dataclass(frozen=True)
@@ -60,15 +60,22 @@ def halves(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     return df.where(is_early), df.where(~is_early)
 
 
-def replay(waves: Iterable[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed stored rows to a streaming job, as for a backfill, one wave after another.
+def replay(
+    waves: Iterable[DataFrame],
+    start: Callable[[DataFrame, StreamTarget], StreamingQuery],
+    folder: str,
+) -> StreamTarget:
+    """Feed stored rows to a streaming job in ``folder``, as for a backfill, wave by wave.
 
-    ``start`` gets the stream and must start a job that ends when it has caught up. So the job
-    stops after each wave and resumes from its checkpoint for the next.
+    The job stops after each wave and resumes from its checkpoint for the next. A wave that has
+    already landed in the folder is not fed again, so a replay is itself safe to repeat.
     """
-    inbox = None
-    for wave in waves:
-        spark = wave.sparkSession
-        inbox = inbox or scratch_path(spark, "inbox")
-        wave.write.parquet(inbox, "append")
-        start(spark.readStream.schema(wave.schema).parquet(inbox)).awaitTermination()
+    target = StreamTarget(folder)
+    for number, wave in enumerate(waves):
+        spark, landing = wave.sparkSession, f"{folder}/inbox/wave-{number}"
+        if not filesystem.exists(spark, f"{landing}/_LANDED"):
+            wave.write.parquet(landing, "overwrite")
+            filesystem.create_marker(spark, f"{landing}/_LANDED")
+        stream = spark.readStream.schema(wave.schema).parquet(f"{folder}/inbox/*")
+        start(stream, target).awaitTermination()
+    return target

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.sources import json_records, metadata_csv, ratings_csv
+from tests import brute_force
 from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings, rows_of
+from tests.odd_data import odd_tables
+
+
+@pytest.fixture(params=["whole", "split"])
+def either_file_size(request, spark):
+    """Also run with input splits so small that all but the tiniest files are read in parallel."""
+    split = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"}
+    with changed_settings(spark, split if request.param == "split" else {}):
+        yield
 
 
 def _in_order(records):
@@ -14,22 +24,27 @@ def _in_order(records):
     return [json.loads(text) for (text,) in texts]
 
 
-def test_json_arrays_keep_file_and_record_order(spark, tmp_path):
+def test_json_arrays_keep_file_and_record_order(spark, tmp_path, either_file_size):
     pages = [{"Release Date": "é", "Release date": ["x"], "none": None}, {}, {"year": 1999}]
-    (tmp_path / "b.json").write_text(json.dumps(pages[1:] * 50, indent=2))
-    (tmp_path / "a.json").write_text(json.dumps(pages[:1]))
-    assert _in_order(json_records.read_json_records(spark, str(tmp_path))) == [
-        pages[0],
-        *pages[1:] * 50,
-    ]
+    pages.append({"}": 'a "}" b } {', "path": "\\", "list": ["}", "]"]})
+    (tmp_path / "b.json").write_text(json.dumps(pages * 20, indent=2, ensure_ascii=False), "utf-8")
+    (tmp_path / "a.json").write_text(json.dumps(pages[1:3]))
+
+    records = json_records.read_json_records(spark, str(tmp_path))
+
+    assert _in_order(records) == pages[1:3] + pages * 20
+    assert sorted(place for (place,) in rows_of(records.select("seq.position"))) == sorted(
+        [0, 1, *range(80)]
+    )
 
 
-def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path):
+def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, either_file_size):
     one = '[{"a": "b"}]'
     damaged = [one[:-1], f"{one}]", f"{one},{one}", f'{one}],"end":0}}', "[{'a': 1}]", "[{}, null]"]
     damaged += ['[{"a": NaN}]', "[{},]", "[[]]", '["{}"]', "{}", "null", " "]
+    damaged += [f"{one}}}", '[{}, {"a": "b}]', "[{} {}]"]
     for number, text in enumerate([*damaged, "[]"]):
-        (tmp_path / f"{number}.json").write_text(text)
+        (tmp_path / f"{number}.json").write_text(" " * 99 + text)
 
     scan = json_records.scan_json(spark, str(tmp_path))
 
@@ -48,8 +63,8 @@ def test_json_lines_keep_their_order_when_files_are_split(spark, tmp_path):
         assert json_records.unreadable_files(scan).first().file_path.endswith("a.jsonl")
 
 
-def test_metadata_columns_come_from_the_header(spark, tmp_path):
-    text = 'id,"home,page",title\r\n1,NA,"a ""b"",\nc\\"\r\n\r\n2\r\n 3 ,x,y,z'
+def test_metadata_columns_come_from_the_header(spark, tmp_path, either_file_size):
+    text = 'id,"home,page",title\r\n1,NA,"a ""b"",\nc\\"\r\n\r\n2\r\n 3 ,x,y,' + "z" * 99
     (tmp_path / "export.csv").write_bytes(text.encode())
 
     columns = metadata_csv.header_columns(spark, str(tmp_path))
@@ -59,12 +74,28 @@ def test_metadata_columns_come_from_the_header(spark, tmp_path):
     assert_same_rows(rows, [("1", None, 'a "b",\nc\\'), ("2", None, None), (" 3 ", "x", "y")])
 
 
-def test_a_metadata_file_with_another_header_is_an_error(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("title,id\nHeat,1\n")
+def test_a_metadata_file_with_another_header_is_an_error(spark, tmp_path, either_file_size):
+    (tmp_path / "export.csv").write_text("title,id\n" + "Heat,1\n" * 20)
     with pytest.raises(SPARK_FAILURES, match="export.csv"):
         metadata_csv.read_metadata_csv(spark, str(tmp_path), ["id", "title"]).collect()
 
 
+def test_awkward_metadata_files_read_the_same_at_any_size(spark, tmp_path, either_file_size):
+    expected = []
+    for file_id, _, text in odd_tables()["metadata_files"]:
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+        expected += brute_force.csv_records(text)
+    rows = metadata_csv.read_metadata_csv(spark, str(tmp_path), line_separator="\n")
+    assert_same_rows(rows.drop("file_path"), expected)
+
+
+def test_a_stray_quote_in_a_split_file_is_an_error_rather_than_a_loss(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id,title\n" + '1,12" Single\n2,Heat\n' * 6)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        with pytest.raises(SPARK_FAILURES, match="stray quote"):
+            metadata_csv.read_metadata_csv(spark, str(tmp_path), ["id", "title"]).collect()
+
+
 def test_every_rating_line_is_accounted_for(spark, tmp_path):
     rejected = [" ", "1,2,NaN,4", f"{2**63},2,3,4", "1,2,3", "1,2,3,4,"]
     lines = ["1,2,3.5,4", ratings_csv.HEADER, "", " -1 ,, 4, ", *rejected]

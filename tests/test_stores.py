@@ -49,7 +49,8 @@ def test_current_ratings_ignore_the_order_of_deliveries(spark, tmp_path):
 
 
 def test_a_delivery_day_is_counted_once(spark, tmp_path):
-    monday, tuesday = [(MONDAY, 1, 1, 0.5, 0)] * 2, [(TUESDAY, 1, 2, 5.0, 0), (TUESDAY, 1, 3, 5.5, 0)]
+    monday = [(MONDAY, 1, 1, 0.5, 0)] * 2
+    tuesday = [(TUESDAY, 1, 2, 5.0, 0), (TUESDAY, 1, 3, 5.5, 0)]
     store = RatingCountStore(spark, str(tmp_path))
     store.start(table(spark, SCHEMAS["ratings"], [(1, 1, 0.5, 0), (None, 4, 0.5, 0)]))
     for delivery in (monday, monday + tuesday, tuesday):

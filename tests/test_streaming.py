@@ -3,11 +3,10 @@
 import json
 from datetime import date, timedelta
 
-from reelmill import operators as ops
 from reelmill.sources import ratings_csv
 from reelmill.sources.datasets import SCHEMAS
 from reelmill.streaming import films, ratings
-from reelmill.streaming.runner import StreamTarget, replay
+from reelmill.streaming.runner import replay
 from tests.helpers import assert_same_rows, changed_settings, rows_of, table
 
 DAY = 86_400
@@ -15,9 +14,8 @@ DAY = 86_400
 
 def _replay_with_crashes(spark, folder, name, waves, start):
     """Run each wave as if the job died after writing its table but before noting that it had."""
-    target = StreamTarget(str(folder))
 
-    def crash_and_restart(stream):
+    def crash_and_restart(stream, target):
         commits = folder / "checkpoint" / "commits"
         start(stream, target).awaitTermination()
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
@@ -27,8 +25,15 @@ def _replay_with_crashes(spark, folder, name, waves, start):
 
     # Without the extra batch that only moves the watermark, the last batch is one with rows.
     with changed_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        replay((table(spark, SCHEMAS[name], wave) for wave in waves), crash_and_restart)
-    return target
+        tables = (table(spark, SCHEMAS[name], wave) for wave in waves)
+        return replay(tables, crash_and_restart, str(folder))
+
+
+def test_a_replay_is_safe_to_repeat(spark, tmp_path):
+    wave = table(spark, SCHEMAS["rating_lines"], [(0, "a.csv", "1,2,3.0,4")])
+    for _ in range(2):
+        target = replay([wave], ratings.start_line_load, str(tmp_path))
+    assert ratings.read_line_load(spark, wave.schema, target).count() == 1
 
 
 def test_lines_are_loaded_exactly_once(spark, tmp_path):
@@ -55,14 +60,11 @@ def test_an_earlier_page_that_arrives_later_wins(spark, tmp_path):
     def page(seq, link, **facts):
         return seq, json.dumps({"Director": None, "imdb_link": link, **facts})
 
-    def start(stream, target):
-        return films.start_film_dedup(ops.parse_records(stream, "record_json"), target)
-
     waves = [
         [page(5, "tt0000001", url="u", title="late"), page(6, None, title="no id")],
         [page(2, "tt0000001", title="early"), page(7, "none")],
     ]
-    target = _replay_with_crashes(spark, tmp_path, "wiki_records", waves, start)
+    target = _replay_with_crashes(spark, tmp_path, "wiki_records", waves, films.start_film_dedup)
 
     expected = [(2, "tt0000001", None, "early", 2), (6, None, None, "no id", 2)]
     assert rows_of(films.read_films(spark, target)) == expected
