@@ -1,7 +1,15 @@
-"""Cells of ragged records.
+"""Ragged JSON records and their cells.
 
-A record is a ``map<string,variant>``. The map keeps apart keys that differ only by case, and the
-variant keeps apart a string, a list and a JSON null. Looking up an absent key gives SQL null.
+A *record* maps each exact key to the *source* of its value. A *cell* is a decoded source:
+
+- ``kind``: ``string``, ``list``, ``number``, ``null``, ``boolean`` or ``object``.
+- ``entries``: a list as it is, anything else as a list of one text, and null for JSON null.
+
+Only the sources that a job looks at are decoded. A source is the value's JSON text, except that a
+string is its content after one space; that keeps it apart from a list or number that it resembles.
+
+Spark's variant type would also tell these apart, but it decodes strings in the JVM's default
+charset, and so garbles all non-ASCII text on executors that lack a UTF-8 locale.
 """
 
 from pyspark.sql import Column
@@ -9,68 +17,93 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.reuse import bind
 
-RECORD_TYPE = "map<string,variant>"
-
+_RECORD_TYPE = "map<string,string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_DECODED_SOURCE = r"""named_struct(
+    'kind', CASE substr(source, 1, 1)
+        WHEN ' ' THEN 'string'
+        WHEN '[' THEN 'list'
+        WHEN 'n' THEN 'null'
+        WHEN '{' THEN 'object'
+        ELSE if(source IN ('true', 'false'), 'boolean', 'number')
+    END,
+    'entries', CASE substr(source, 1, 1)
+        WHEN ' ' THEN array(substr(source, 2))
+        WHEN '[' THEN transform(
+            from_json(source, 'array<string>'),
+            entry -> if(startswith(entry, ' '), substr(entry, 2), entry)
+        )
+        WHEN 'n' THEN NULL
+        ELSE array(regexp_replace(source, r'(?<!\\)" ', '"'))
+    END
+)"""
+
+
+def _mark_strings(json_text: Column) -> Column:
+    """Start every string with a space. After a closing quote, the parser skips the space.
+
+    Escaped backslashes and quotes are first respelled by code point, leaving no other quotes.
+    """
+    for escaped in ("\\", '"'):
+        json_text = F.replace(json_text, F.lit(f"\\{escaped}"), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.replace(json_text, F.lit('"'), F.lit('" '))
+
+
+def _as_record(marked: Column) -> Column:
+    sources = F.transform_values(marked, lambda _, value: F.nvl(value, F.lit("null")))
+    return F.transform_keys(sources, lambda key, _: F.substr(key, F.lit(2)))
+
 
 def parse_record(text: Column) -> Column:
-    """Parse one JSON object."""
-    return F.from_json(text, RECORD_TYPE, _STANDARD_JSON)
+    """Parse one JSON object into a record."""
+    return _as_record(F.from_json(_mark_strings(text), _RECORD_TYPE, _STANDARD_JSON))
 
 
 def parse_record_array(text: Column) -> Column:
-    """Parse a JSON array of objects; null unless the whole text is exactly that.
+    """Parse a JSON array of objects into records; null unless the whole text is exactly that.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside a
     wrapper whose last field, a checksum, is reached only if nothing else follows the array.
     """
     checksum = F.crc32(text)
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":'), checksum, F.lit("}"))
-    parsed = F.from_json(wrapped, f"body array<array<{RECORD_TYPE}>>, end bigint", _STANDARD_JSON)
+    wrapped = F.format_string('{"body":[%s],"end":%s}', _mark_strings(text), checksum)
+    schema = f"body array<array<{_RECORD_TYPE}>>, end bigint"
 
     def only_array(wrapper: Column) -> Column:
-        records = F.get(wrapper["body"], 0)
+        objects = F.get(wrapper["body"], 0)
         is_whole = (wrapper["end"] == checksum) & (F.size(wrapper["body"]) == 1)
-        return F.when(is_whole & F.forall(records, F.isnotnull), records)
-
-    return bind(parsed, only_array)
+        return F.when(is_whole & F.forall(objects, F.isnotnull), F.transform(objects, _as_record))
 
+    return bind(F.from_json(wrapped, schema, _STANDARD_JSON), only_array)
 
-def has_value(cell: Column) -> Column:
-    """Tell whether a cell is neither absent nor JSON null. Never null."""
-    return F.isnotnull(cell) & ~F.is_variant_null(cell)
 
+def text_source(text: Column) -> Column:
+    """Return the source under which a record holds a text; for null, that of JSON null."""
+    return F.nvl(F.concat(F.lit(" "), text), F.lit("null"))
 
-def cell_value(cell: Column) -> Column:
-    """Keep a cell as it is, but turn JSON null into SQL null."""
-    return F.when(~F.is_variant_null(cell), cell)
 
+def decode(source: Column) -> Column:
+    """Turn a source into a cell. An absent key has neither."""
+    decoder = F.expr(f"source -> if(source IS NULL, NULL, {_DECODED_SOURCE})")
+    return F.get(F.call_function("transform", F.array_repeat(source, 1), decoder), 0)
 
-def cell_kind(cell: Column) -> Column:
-    """Name a cell's JSON type: string, list, null, object, boolean or number."""
-    # Spark's names for those types, by their first three letters; all others are numeric.
-    kinds = {"STR": "string", "ARR": "list", "VOI": "null", "OBJ": "object", "BOO": "boolean"}
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    kind = F.try_element_at(lookup, F.substring(F.schema_of_variant(cell), 1, 3))
-    return F.when(F.isnotnull(cell), F.nvl(kind, F.lit("number")))
 
+def decode_source_column() -> Column:
+    """Turn the non-null column ``source`` into a cell, computing only the fields in use."""
+    return F.expr(_DECODED_SOURCE)
 
-def cell_text(cell: Column) -> Column:
-    """Read a string or a number as text."""
-    return F.try_variant_get(cell, "$", "string")
 
-
-def cell_list(cell: Column) -> Column:
-    """Read a list's entries; null for any other cell, even a string that looks like a list."""
-    return F.try_variant_get(cell, "$", "array<string>")
+def cell_value(cell: Column) -> Column:
+    """Keep a cell as it is, but turn JSON null into SQL null."""
+    return F.when(cell["kind"] != "null", cell)
 
 
 def cell_entries(cell: Column) -> Column:
     """Read a list unchanged, and a string or number as a list of one entry."""
-    return F.nvl(cell_list(cell), F.when(has_value(cell), F.array_repeat(cell_text(cell), 1)))
+    return cell["entries"]
 
 
 def flat_text(cell: Column) -> Column:
     """Read a cell as one text, a list's entries joined by a space."""
-    return F.nvl(F.array_join(cell_list(cell), " "), cell_text(cell))
+    return F.array_join(cell["entries"], " ")

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
-from reelmill.functions.cells import cell_kind
 from reelmill.functions.names import named
 from reelmill.functions.patterns import contains, either
 
@@ -44,7 +43,7 @@ def filter_range(df: DataFrame, column: str, upper: object, lower: object = None
 
 def non_string_cells(df: DataFrame, column: str) -> DataFrame:
     """Keep rows whose ragged cell has a value of some other type than string."""
-    return df.where(~cell_kind(named(column)).isin("string", "null"))
+    return df.where(~named(column)["kind"].isin("string", "null"))
 
 
 def unmatched_rows(

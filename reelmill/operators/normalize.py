@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from reelmill.functions import cells, dates, durations, money, patterns
 from reelmill.functions.names import as_names, named
@@ -16,7 +16,7 @@ from reelmill.functions.names import as_names, named
 
 def _text(df: DataFrame, column: str) -> Column:
     data_type = df.schema[column].dataType
-    if isinstance(data_type, VariantType):
+    if isinstance(data_type, StructType):
         return cells.flat_text(named(column))
     if isinstance(data_type, ArrayType):
         return F.array_join(named(column), " ")

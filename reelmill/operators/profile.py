@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from reelmill.functions.literals import literal_table, nested_literal
 from reelmill.functions.names import named, quoted
@@ -60,18 +60,16 @@ def prune_sparse_columns(
 
 
 def _comparable(value: Column, data_type: DataType) -> Column:
-    """Give ragged cells and maps, which Spark cannot order, a form in which it can."""
-    if isinstance(data_type, VariantType):
-        return F.nullif(F.to_json(value), F.lit("null"))
+    """Give values that hold maps, which Spark cannot order, a form in which it can."""
+    if "map<" not in data_type.simpleString():
+        return value
     if isinstance(data_type, MapType):
         values = F.transform_values(value, lambda _, item: _comparable(item, data_type.valueType))
         return F.sort_array(F.map_entries(values))
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda item: _comparable(item, data_type.elementType))
-    if isinstance(data_type, StructType):
-        fields = (_comparable(value[field.name], field.dataType) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return value
+    fields = (_comparable(value[field.name], field.dataType) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def constant_columns(df: DataFrame) -> DataFrame:

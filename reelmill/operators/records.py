@@ -28,14 +28,14 @@ def parse_records(df: DataFrame, column: str) -> DataFrame:
     return parsed.withColumnRenamed(column, RECORD)
 
 
-def cell(*keys: str) -> Column:
+def first_source(*keys: str) -> Column:
     """Look up the first of ``keys`` that the record has, even if its value is JSON null."""
     return reduce(F.nvl, (F.try_element_at(RECORD, F.lit(key)) for key in keys))
 
 
-def merged_cell(target: str, rules: Synonyms) -> Column:
-    """Look up the value that ``merge_synonym_keys`` would leave under ``target``."""
-    return cell(*rules.get(target, ()), target)
+def cell(*keys: str) -> Column:
+    """Return the cell under the first of ``keys`` that the record has."""
+    return cells.decode(first_source(*keys))
 
 
 def has_keys(
@@ -60,7 +60,7 @@ def filter_by_keys(
 
 
 def set_keys(df: DataFrame, values: Mapping[str, Column], remove: Iterable[str] = ()) -> DataFrame:
-    """Store cells under the given keys and take other keys out; a SQL null cell leaves no key."""
+    """Store sources under the given keys and take other keys out; a null source leaves no key."""
     replaced = sorted({*values, *remove})
     untouched = F.map_filter(RECORD, lambda key, _: ~key.isin(replaced))
     offered = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
@@ -71,7 +71,8 @@ def set_keys(df: DataFrame, values: Mapping[str, Column], remove: Iterable[str]
 def merge_synonym_keys(df: DataFrame, rules: Synonyms) -> DataFrame:
     """Fold synonyms into their target key, which keeps its own value only if none is present."""
     synonyms = [key for keys in rules.values() for key in keys]
-    return set_keys(df, {target: merged_cell(target, rules) for target in rules}, synonyms)
+    merged = {target: first_source(*keys, target) for target, keys in rules.items()}
+    return set_keys(df, merged, synonyms)
 
 
 def synonym_conflicts(df: DataFrame, rules: Synonyms) -> DataFrame:
@@ -91,7 +92,8 @@ def synonym_conflicts(df: DataFrame, rules: Synonyms) -> DataFrame:
         .withColumn("winner", F.get("keys", 0))
         .withColumn("loser", F.explode(F.slice("keys", 2, F.size("keys"))))
     )
-    kept, lost = (cells.cell_entries(F.try_element_at(RECORD, key)) for key in ("winner", "loser"))
+    kept = cells.decode(F.try_element_at(RECORD, "winner"))["entries"]
+    lost = cells.decode(F.try_element_at(RECORD, "loser"))["entries"]
     return contests.groupBy("target", "winner", "loser").agg(
         F.count("*").alias("record_count"),
         F.count_if(lost.isNotNull() & ~lost.eqNullSafe(kept)).alias("lost_count"),
@@ -99,9 +101,10 @@ def synonym_conflicts(df: DataFrame, rules: Synonyms) -> DataFrame:
 
 
 def nest_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
-    """Move ``keys`` out of the record into a map column, which is null if it has none of them."""
+    """Move ``keys`` out of the record into a map of cells, null if it has none of them."""
     listed = nested_literal(list(keys), "array<string>")
-    moved = F.map_filter(RECORD, lambda key, _: F.array_contains(listed, key))
+    found = F.map_filter(RECORD, lambda key, _: F.array_contains(listed, key))
+    moved = F.transform_values(found, lambda _, source: cells.decode(source))
     left = F.map_filter(RECORD, lambda key, _: ~F.array_contains(listed, key))
     has_any = F.arrays_overlap(F.map_keys(RECORD), listed)
     return df.withColumns(
@@ -112,13 +115,14 @@ def nest_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
 def record_cells(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace ``record`` by one row of ``field`` and ``cell`` per key present, or per given key."""
     # For a plain explode, Spark adds a test for emptiness that computes the record twice more.
-    rows = df.select("*", F.explode_outer(RECORD).alias("field", "cell")).drop(RECORD)
-    return rows.where(F.isnotnull("field") if keys is None else F.col("field").isin(list(keys)))
+    rows = df.select("*", F.explode_outer(RECORD).alias("field", "source"))
+    wanted = rows.where(F.isnotnull("field") if keys is None else F.col("field").isin(list(keys)))
+    return wanted.withColumn("cell", cells.decode_source_column()).drop(RECORD, "source")
 
 
 def key_inventory(df: DataFrame, order: str = "seq") -> DataFrame:
     """List every key with its number of records, split by JSON type, and where it first occurs."""
-    kinds = record_cells(df).withColumn("kind", cells.cell_kind(F.col("cell")))
+    kinds = record_cells(df).withColumn("kind", F.col("cell.kind"))
     by_kind = [
         F.count_if(F.col("kind") == kind).alias(f"{kind}_count")
         for kind in ("string", "list", "number", "null")
@@ -141,7 +145,8 @@ def records_to_table(
     if keys is None:
         keys = column_values(df.select(F.explode(F.map_keys(RECORD)).alias("key")), "key")
     others = [name for name in df.columns if name != RECORD]
-    values = F.transform_values(RECORD, lambda _, value: read(value))
+    decoded = F.transform_values(RECORD, lambda _, source: cells.decode(source))
+    values = F.transform_values(decoded, lambda _, value: read(value))
     spread = [
         F.try_element_at(values, F.lit(key)).alias(name, metadata={"key": key})
         for key, name in storable_names(keys, taken=others).items()

@@ -28,7 +28,7 @@ def _unlinked_pages(records: DataFrame) -> DataFrame:
         "seq",
         wiki.linked_title_id().alias("imdb_id"),
         _comparable_title(wiki.fact_text("title")).alias("page_title"),
-        wiki.fact("year").try_cast("int").cast("bigint").alias("page_year"),
+        wiki.fact_text("year").try_cast("int").cast("bigint").alias("page_year"),
     )
     return ops.filter_missing(described, "imdb_id").drop("imdb_id")
 

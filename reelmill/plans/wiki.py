@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from reelmill import operators as ops
 from reelmill.functions import cells, patterns
 from reelmill.functions.names import named
-from reelmill.functions.reuse import bind
 from reelmill.operators.profile import is_dense
-from reelmill.operators.records import RECORD, cell, has_keys, merged_cell
+from reelmill.operators.records import RECORD, cell, first_source, has_keys
 from reelmill.plans import wiki_rules as rules
 from reelmill.workspace import materialize
 
@@ -21,12 +20,12 @@ MAX_NULL_SHARE = 0.9
 
 def fact(key: str) -> Column:
     """Look up a standard key of the page's fact box, under whichever synonym takes precedence."""
-    return merged_cell(key, rules.SYNONYMS)
+    return cell(*rules.spellings(key))
 
 
 def fact_text(key: str) -> Column:
-    """Look up a standard key that holds a single string."""
-    return cells.cell_text(fact(key))
+    """Look up a standard key as one text, a list's entries joined by a space."""
+    return cells.flat_text(fact(key))
 
 
 def linked_title_id() -> Column:
@@ -72,15 +71,16 @@ def clean_wiki(
 
     Its columns are the same whatever the data holds. ``extra_facts`` add further ones.
     """
-    readers = (
-        (rules.TEXT_COLUMNS, cells.cell_text),
-        (rules.PARSED_COLUMNS, cells.flat_text),
-        (rules.LIST_COLUMNS, cells.cell_entries),
-    )
-    facts = {name: fact(key) for name, key in rules.FILM_COLUMNS.items()}
-    values = {name: bind(named(name), read) for columns, read in readers for name in columns}
+    # Values are decoded after deduplication, so that none of a duplicate's are.
+    sources = {
+        name: first_source(*rules.spellings(key)) for name, key in rules.FILM_COLUMNS.items()
+    }
+    values = {}
+    for name in sources:
+        read = cells.cell_entries if name in rules.LIST_COLUMNS else cells.flat_text
+        values[name] = read(cells.decode(named(name)))
     return (
-        first_per_film(film_records(records, id_pattern), **facts, **extra_facts)
+        first_per_film(film_records(records, id_pattern), **sources, **extra_facts)
         .withColumns(values)
         .transform(ops.normalize_money, "box_office")
         .transform(ops.normalize_money, "budget", drop_citations=strip_budget_citations)
@@ -102,11 +102,15 @@ def alt_title_list() -> Column:
 
 
 def standard_records(records: DataFrame) -> DataFrame:
-    """Rewrite film records under their standard keys, ``imdb_id`` and ``alt_titles`` among them."""
+    """Rewrite film records under their standard keys.
+
+    Among those are ``imdb_id``, and ``alt_titles`` with all alternate titles as one JSON text.
+    """
     films = nest_alt_titles(ops.merge_synonym_keys(film_records(records), rules.SYNONYMS))
+    gathered = F.when(F.isnotnull(ALT_TITLES), cells.text_source(F.to_json(alt_title_list())))
     derived = {
-        "imdb_id": F.nvl(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null"))),
-        ALT_TITLES: F.nvl(F.to_variant_object(ALT_TITLES), cell(ALT_TITLES)),
+        "imdb_id": cells.text_source(F.col("imdb_id")),
+        ALT_TITLES: gathered.otherwise(first_source(ALT_TITLES)),
     }
     return ops.set_keys(films, derived).select("seq", "imdb_id", RECORD)
 
@@ -117,7 +121,7 @@ def key_fill(pages: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFr
     ``pages`` has ``record`` and ``is_kept``. Only kept pages count as films; a key that only their
     duplicates have is listed as null throughout.
     """
-    is_filled = F.col("is_kept") & cells.has_value(F.col("cell"))
+    is_filled = F.col("is_kept") & (F.col("cell.kind") != "null")
     filled = ops.record_cells(pages).groupBy("field").agg(F.count_if(is_filled).alias("filled"))
     film_count, null_count = F.col("film_count"), F.col("film_count") - F.col("filled")
     return filled.withColumn("film_count", ops.row_count(pages.where("is_kept")).scalar()).select(

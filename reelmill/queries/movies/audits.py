@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill import sinks
+from reelmill.functions.cells import cell_value
 from reelmill.functions.literals import literal_table
 from reelmill.plans import identity, metadata, movies, wiki
 from reelmill.queries import inputs
@@ -67,7 +68,7 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_constant_columns(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Say which columns hold one value across all matches, and store the matches without them."""
-    facts = {key: wiki.fact(key) for key in ("url", "Starring", "Language")}
+    facts = {key: cell_value(wiki.fact(key)) for key in ("url", "Starring", "Language")}
     films = wiki.first_per_film(wiki.film_records(inputs.wiki_records(spark, data_dir)), **facts)
     kept = metadata.screen_metadata(inputs.raw_metadata(spark, data_dir))
     rows = ops.flag_to_boolean(kept, "video", metadata.TRUE)

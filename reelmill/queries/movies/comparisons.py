@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
-from reelmill.functions import cells
 from reelmill.operators.filters import is_date_conflict
 from reelmill.plans import movies, wiki
 from reelmill.queries import inputs
@@ -104,7 +103,7 @@ def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how each source states language; a whole list is one value, and so is none."""
-    is_list = F.isnotnull(cells.cell_list(wiki.fact("Language")))
+    is_list = wiki.fact("Language")["kind"].eqNullSafe("list")
     films = wiki.clean_wiki(inputs.wiki_records(spark, data_dir), is_list=is_list)
     code = F.col("original_language")
     stated = _stacked(

@@ -59,8 +59,7 @@ def films_with_key_value(spark: SparkSession, data_dir: str, key: str = "Arabic"
 def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge synonymous keys by precedence, and list each record's remaining keys and values."""
     merged = ops.merge_synonym_keys(inputs.wiki_records(spark, data_dir), SYNONYMS)
-    entries = cells.cell_entries(F.col("cell")).alias("entries")
-    return ops.record_cells(merged).select("seq", "field", entries)
+    return ops.record_cells(merged).select("seq", "field", "cell.entries")
 
 
 def synonym_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

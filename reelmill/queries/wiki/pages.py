@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill import sinks
-from reelmill.functions import cells
 from reelmill.functions.literals import nested_literal
 from reelmill.plans import wiki
 from reelmill.queries import inputs
@@ -31,13 +30,8 @@ def read_wiki_json(spark: SparkSession, data_dir: str, report: Target = None) ->
         unreadable.select("file_id", "file_name"),
         table_or_scratch(spark, report, "unreadable_files"),
     )
-    return ops.record_cells(json_records.json_records(scan, "file_id")).select(
-        "file_id",
-        "seq.position",
-        "field",
-        cells.cell_kind(F.col("cell")).alias("kind"),
-        cells.cell_entries(F.col("cell")).alias("entries"),
-    )
+    found = ops.record_cells(json_records.json_records(scan, "file_id"))
+    return found.select("file_id", "seq.position", "field", "cell.kind", "cell.entries")
 
 
 def wiki_preview(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
-from reelmill.functions import cells, dates, durations, money, patterns
+from reelmill.functions import dates, durations, money, patterns
 from reelmill.operators.profile import coverage_counts
 from reelmill.plans import wiki
 from reelmill.plans.wiki_rules import MONEY_COLUMNS, PARSED_COLUMNS, spellings
@@ -25,17 +25,16 @@ def _texts(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame
 
 def _fact_texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """Give the ``raw_text`` of each record that has a value under a standard key."""
-    text = cells.flat_text(wiki.fact(key)).alias("raw_text")
+    text = wiki.fact_text(key).alias("raw_text")
     return ops.filter_present(inputs.wiki_records(spark, data_dir).select("seq", text), "raw_text")
 
 
 def flatten_list_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the money, date and running-time cells that hold a list, and flatten them to text."""
     found = ops.record_cells(inputs.wiki_records(spark, data_dir), list(PARSED_COLUMNS.values()))
-    entry_count = F.array_size(cells.cell_list(F.col("cell"))).alias("entry_count")
+    entry_count = F.size("cell.entries").alias("entry_count")
     lists = ops.non_string_cells(found, "cell").select("seq", "field", entry_count, "cell")
-    flattened = ops.flatten_list_cells(ops.filter_present(lists, "entry_count"), "cell")
-    return ops.rename_columns(flattened, {"cell": "flat_text"})
+    return ops.rename_columns(ops.flatten_list_cells(lists, "cell"), {"cell": "flat_text"})
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def money_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the money values that the strict patterns recognise, and that the refined ones do."""
     measures = []
     for key in _MONEY_KEYS:
-        text = cells.flat_text(wiki.fact(key))
+        text = wiki.fact_text(key)
         stages = {
             "strict": coverage_counts(text, money.STRICT_AMOUNT_FORMS),
             "refined": coverage_counts(money.upper_end(text), money.AMOUNT_FORMS),

@@ -1,7 +1,7 @@
 """JSON files of ragged records.
 
 Schema inference would merge keys that differ only by case and turn lists into strings, so files
-are read as text and parsed into ``map<string,variant>``.
+are read as text and parsed into maps (see ``reelmill.functions.cells``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

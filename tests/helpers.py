@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill import operators as ops
+from reelmill.functions import cells
 from reelmill.sources.datasets import SCHEMAS
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
@@ -53,6 +54,20 @@ def records(spark, *pages):
     return ops.parse_records(table(spark, SCHEMAS["wiki_records"], rows), "record_json")
 
 
+def json_value(cell):
+    """Turn a collected cell back into the JSON value that it came from."""
+    if cell.kind in ("list", "null"):
+        return cell.entries
+    return cell.entries[0] if cell.kind == "string" else json.loads(cell.entries[0])
+
+
+def dicts_of(df):
+    """Turn records back into dicts, in source order."""
+    decoded = F.transform_values("record", lambda _, source: cells.decode(source))
+    rows = df.orderBy("seq").select(decoded).collect()
+    return [{key: json_value(cell) for key, cell in record.items()} for (record,) in rows]
+
+
 def failing_where(df, column, condition):
     """Make the job fail when it computes ``column`` for a row that meets the condition."""
     failure = F.raise_error("failure staged by the test")

@@ -1,19 +1,27 @@
 """Ragged records."""
 
-import json
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelmill import operators as ops
-from tests.helpers import changed_settings, records, rows_of
+from tests.helpers import changed_settings, dicts_of, records, rows_of
 
 RULES = {"Writer": ("Written by", "Story by")}
 
 
-def _dicts(df, column="record"):
-    texts = df.orderBy("seq").select(F.to_json(column)).collect()
-    return [text and json.loads(text) for (text,) in texts]
+def test_any_json_object_survives_parsing(spark):
+    rng = random.Random(8)
+
+    def text():
+        pieces = [*' "\\[{:,n1é🎬\n', "u0022", "null", "true"]
+        return "".join(rng.choices(pieces, k=rng.randrange(5)))
+
+    def value():
+        return rng.choice([text(), [text(), text()], [], None, -(10**30), True, {text(): [text()]}])
+
+    pages = [{text(): value() for _ in range(5)} for _ in range(2_000)]
+    assert dicts_of(records(spark, *pages)) == pages
 
 
 def test_only_the_presence_of_exact_keys_counts(spark):
@@ -42,7 +50,7 @@ def test_synonyms_merge_by_precedence_and_only_once(spark):
     merged = ops.merge_synonym_keys(df, RULES)
 
     expected = [{"Writer": ["w"], "written by": "other"}, {"Writer": None}, {"Writer": "t"}, {}]
-    assert _dicts(merged) == _dicts(ops.merge_synonym_keys(merged, RULES)) == expected
+    assert dicts_of(merged) == dicts_of(ops.merge_synonym_keys(merged, RULES)) == expected
 
 
 def test_a_value_is_lost_only_if_it_says_something_else(spark):
@@ -60,8 +68,9 @@ def test_a_value_is_lost_only_if_it_says_something_else(spark):
 def test_nested_keys_leave_the_record(spark):
     df = records(spark, {"French": None, "Polish": ["x"], "title": "t"}, {"french": "f"})
     nested = ops.nest_keys(df, ["French", "Polish"], "alt")
-    assert _dicts(nested) == [{"title": "t"}, {"french": "f"}]
-    assert _dicts(nested, "alt") == [{"French": None, "Polish": ["x"]}, None]
+    assert dicts_of(nested) == [{"title": "t"}, {"french": "f"}]
+    moved = {"French": ("null", None), "Polish": ("list", ["x"])}
+    assert dict(nested.select("seq", "alt").collect()) == {0: moved, 1: None}
 
 
 def test_key_inventory_tells_types_apart(spark):

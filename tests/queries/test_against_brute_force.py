@@ -10,7 +10,7 @@ from reelmill import queries
 from reelmill.plans import wiki_rules
 from reelmill.queries.sql import equivalent_sql
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_rows, run_sql, write_data_dir
+from tests.helpers import assert_same_rows, json_value, read_rows, run_sql, write_data_dir
 
 
 def _pages(data_dir):
@@ -86,11 +86,9 @@ def test_records_to_table_stores_every_value(spark, data_dir, tmp_path):
     key_of = {row.column_name: row.field for row in described}
     assert len({name.lower() for name in [*key_of, "seq"]}) == len(keys) + 1
 
-    wide = spark.read.parquet(f"{tmp_path}/wide")
-    for (text,) in wide.select(F.to_json(F.struct("*"))).collect():
-        cells = json.loads(text)
-        page = pages.pop(cells.pop("seq"))
-        assert {key_of[name]: value for name, value in cells.items()} == {
+    for row in spark.read.parquet(f"{tmp_path}/wide").collect():
+        page = pages.pop(row.seq)
+        assert {key: json_value(row[name]) for name, key in key_of.items() if row[name]} == {
             key: value for key, value in page.items() if value is not None
         }
     assert not pages

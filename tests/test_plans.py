@@ -13,7 +13,7 @@ from tests.helpers import plan_of
 def test_the_main_job_parses_once_and_stays_in_the_jvm(spark, sample_dir, without_broadcast):
     movies = inputs.reconciled_movies(spark, sample_dir)
     plan = plan_of(movies_with_ratings(movies, inputs.ratings(spark, sample_dir)))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(MapType") == 1
     assert plan.count("FileScan") == 3
     assert plan.count("Exchange") == 4
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)

@@ -3,11 +3,10 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelmill.sources import json_records, metadata_csv, ratings_csv
 from tests import brute_force
-from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings, rows_of
+from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings, dicts_of, rows_of
 from tests.odd_data import odd_tables
 
 
@@ -19,11 +18,6 @@ def either_file_size(request, spark):
         yield
 
 
-def _in_order(records):
-    texts = records.orderBy("seq").select(F.to_json("record")).collect()
-    return [json.loads(text) for (text,) in texts]
-
-
 def test_json_arrays_keep_file_and_record_order(spark, tmp_path, either_file_size):
     pages = [{"Release Date": "é", "Release date": ["x"], "none": None}, {}, {"year": 1999}]
     pages.append({"}": 'a "}" b } {', "path": "\\", "list": ["}", "]"]})
@@ -32,7 +26,7 @@ def test_json_arrays_keep_file_and_record_order(spark, tmp_path, either_file_siz
 
     records = json_records.read_json_records(spark, str(tmp_path))
 
-    assert _in_order(records) == pages[1:3] + pages * 20
+    assert dicts_of(records) == pages[1:3] + pages * 20
     assert sorted(place for (place,) in rows_of(records.select("seq.position"))) == sorted(
         [0, 1, *range(80)]
     )
@@ -59,7 +53,7 @@ def test_json_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         scan = json_records.scan_json(spark, str(tmp_path), json_lines=True)
         assert scan.rdd.getNumPartitions() > 2
-        assert _in_order(json_records.json_records(scan)) == pages
+        assert dicts_of(json_records.json_records(scan)) == pages
         assert json_records.unreadable_files(scan).first().file_path.endswith("a.jsonl")
 
 
