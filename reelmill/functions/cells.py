@@ -15,29 +15,27 @@ charset, and so garbles all non-ASCII text on executors that lack a UTF-8 locale
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import quoted
 from reelmill.functions.reuse import bind
 
 _RECORD_TYPE = "map<string,string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_DECODED_SOURCE = r"""named_struct(
-    'kind', CASE substr(source, 1, 1)
-        WHEN ' ' THEN 'string'
-        WHEN '[' THEN 'list'
-        WHEN 'n' THEN 'null'
-        WHEN '{' THEN 'object'
-        ELSE if(source IN ('true', 'false'), 'boolean', 'number')
-    END,
-    'entries', CASE substr(source, 1, 1)
-        WHEN ' ' THEN array(substr(source, 2))
-        WHEN '[' THEN transform(
-            from_json(source, 'array<string>'),
-            entry -> if(startswith(entry, ' '), substr(entry, 2), entry)
-        )
-        WHEN 'n' THEN NULL
-        ELSE array(regexp_replace(source, r'(?<!\\)" ', '"'))
-    END
-)"""
+# A table can have dozens of decoded columns. As SQL text, each takes one call to the JVM to build.
+_KIND = """CASE substr($source, 1, 1)
+    WHEN ' ' THEN 'string'
+    WHEN '[' THEN 'list'
+    WHEN 'n' THEN 'null'
+    WHEN '{' THEN 'object'
+    ELSE if($source IN ('true', 'false'), 'boolean', 'number')
+END"""
+_UNMARKED = r"""regexp_replace($source, r'" (?<!\\" )', '"')"""
+_ENTRIES = f"""CASE
+    WHEN startswith($source, ' ') THEN array(substr($source, 2))
+    WHEN startswith($source, '[') THEN from_json({_UNMARKED}, 'array<string>')
+    WHEN $source <> 'null' THEN array({_UNMARKED})
+END"""
+_CELL = f"named_struct('kind', {_KIND}, 'entries', {_ENTRIES})"
 
 
 def _mark_strings(json_text: Column) -> Column:
@@ -83,27 +81,30 @@ def text_source(text: Column) -> Column:
     return F.nvl(F.concat(F.lit(" "), text), F.lit("null"))
 
 
-def decode(source: Column) -> Column:
-    """Turn a source into a cell. An absent key has neither."""
-    decoder = F.expr(f"source -> if(source IS NULL, NULL, {_DECODED_SOURCE})")
-    return F.get(F.call_function("transform", F.array_repeat(source, 1), decoder), 0)
+def _applied(template: str, source: Column) -> Column:
+    function = F.expr(f"$source -> {template}".replace("$source", "source"))
+    return F.get(F.call_function("transform", F.array_repeat(source, 1), function), 0)
 
 
-def decode_source_column() -> Column:
-    """Turn the non-null column ``source`` into a cell, computing only the fields in use."""
-    return F.expr(_DECODED_SOURCE)
+def decode(source: Column | str) -> Column:
+    """Turn a source into a cell; an absent key has neither. A named column must not be null."""
+    if isinstance(source, str):
+        return F.expr(_CELL.replace("$source", quoted(source)))
+    return _applied(f"if($source IS NULL, NULL, {_CELL})", source)
 
 
-def cell_value(cell: Column) -> Column:
-    """Keep a cell as it is, but turn JSON null into SQL null."""
-    return F.when(cell["kind"] != "null", cell)
+def decode_entries(source: Column | str) -> Column:
+    """Decode only the ``entries`` of a source, or of the column of sources that is named."""
+    if isinstance(source, str):
+        return F.expr(_ENTRIES.replace("$source", quoted(source)))
+    return _applied(_ENTRIES, source)
 
 
-def cell_entries(cell: Column) -> Column:
-    """Read a list unchanged, and a string or number as a list of one entry."""
-    return cell["entries"]
+def has_value(source: Column) -> Column:
+    """Tell whether a source is anything but JSON null."""
+    return source != "null"
 
 
-def flat_text(cell: Column) -> Column:
-    """Read a cell as one text, a list's entries joined by a space."""
-    return F.array_join(cell["entries"], " ")
+def flat_text(entries: Column) -> Column:
+    """Join a cell's entries into one text."""
+    return F.array_join(entries, " ")

@@ -7,7 +7,6 @@ to ``out``, or over the input column where no ``out`` is given.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from reelmill.functions import cells, dates, durations, money, patterns
@@ -17,9 +16,9 @@ from reelmill.functions.names import as_names, named
 def _text(df: DataFrame, column: str) -> Column:
     data_type = df.schema[column].dataType
     if isinstance(data_type, StructType):
-        return cells.flat_text(named(column))
+        return cells.flat_text(named(column)["entries"])
     if isinstance(data_type, ArrayType):
-        return F.array_join(named(column), " ")
+        return cells.flat_text(named(column))
     return named(column)
 
 

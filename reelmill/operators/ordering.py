@@ -60,6 +60,7 @@ def with_running_totals(
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(*earlier)
 
+    # The windows over a whole group see only these sums: one row per range.
     sums = ranged.groupBy(*part).agg(*(F.sum(name).alias(name) for name in names))
     offsets = sums.select(
         *part,

@@ -33,11 +33,6 @@ def first_source(*keys: str) -> Column:
     return reduce(F.nvl, (F.try_element_at(RECORD, F.lit(key)) for key in keys))
 
 
-def cell(*keys: str) -> Column:
-    """Return the cell under the first of ``keys`` that the record has."""
-    return cells.decode(first_source(*keys))
-
-
 def has_keys(
     any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_of: Sequence[str] = ()
 ) -> Column:
@@ -92,8 +87,8 @@ def synonym_conflicts(df: DataFrame, rules: Synonyms) -> DataFrame:
         .withColumn("winner", F.get("keys", 0))
         .withColumn("loser", F.explode(F.slice("keys", 2, F.size("keys"))))
     )
-    kept = cells.decode(F.try_element_at(RECORD, "winner"))["entries"]
-    lost = cells.decode(F.try_element_at(RECORD, "loser"))["entries"]
+    kept = cells.decode_entries(F.try_element_at(RECORD, "winner"))
+    lost = cells.decode_entries(F.try_element_at(RECORD, "loser"))
     return contests.groupBy("target", "winner", "loser").agg(
         F.count("*").alias("record_count"),
         F.count_if(lost.isNotNull() & ~lost.eqNullSafe(kept)).alias("lost_count"),
@@ -117,7 +112,7 @@ def record_cells(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     # For a plain explode, Spark adds a test for emptiness that computes the record twice more.
     rows = df.select("*", F.explode_outer(RECORD).alias("field", "source"))
     wanted = rows.where(F.isnotnull("field") if keys is None else F.col("field").isin(list(keys)))
-    return wanted.withColumn("cell", cells.decode_source_column()).drop(RECORD, "source")
+    return wanted.withColumn("cell", cells.decode("source")).drop(RECORD, "source")
 
 
 def key_inventory(df: DataFrame, order: str = "seq") -> DataFrame:
@@ -135,23 +130,24 @@ def key_inventory(df: DataFrame, order: str = "seq") -> DataFrame:
 def records_to_table(
     df: DataFrame,
     keys: Sequence[str] | None = None,
-    read: Callable[[Column], Column] = cells.cell_value,
+    read: Callable[[Column], Column] = cells.decode,
 ) -> DataFrame:
     """Replace ``record`` by one column per key; by default, per key that any record has.
 
     Columns get storable names and carry their exact key as metadata (see ``column_keys``).
-    ``read`` turns a cell into the column's value. An absent key or JSON null becomes null.
+    ``read`` turns a source into the column's value. An absent key or JSON null becomes null.
     """
     if keys is None:
         keys = column_values(df.select(F.explode(F.map_keys(RECORD)).alias("key")), "key")
     others = [name for name in df.columns if name != RECORD]
-    decoded = F.transform_values(RECORD, lambda _, source: cells.decode(source))
-    values = F.transform_values(decoded, lambda _, value: read(value))
+    decoded = F.transform_values(RECORD, lambda _, s: F.when(cells.has_value(s), read(s)))
+    # With a lambda in it, the wide projection is compiled column by column (see ``bind``).
+    values = F.map_filter(RECORD, lambda _, value: value.isNotNull())
     spread = [
         F.try_element_at(values, F.lit(key)).alias(name, metadata={"key": key})
         for key, name in storable_names(keys, taken=others).items()
     ]
-    return df.select(*map(quoted, others), *spread)
+    return df.withColumn(RECORD, decoded).select(*map(quoted, others), *spread)
 
 
 def column_keys(table: DataFrame) -> dict[str, str]:

@@ -3,14 +3,17 @@
 ``records`` is a table of ``seq`` (the source order) and ``record``.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.functions import cells, patterns
-from reelmill.functions.names import named
+from reelmill.functions.literals import literal_table
 from reelmill.operators.profile import is_dense
-from reelmill.operators.records import RECORD, cell, first_source, has_keys
+from reelmill.operators.records import RECORD, first_source, has_keys
 from reelmill.plans import wiki_rules as rules
 from reelmill.workspace import materialize
 
@@ -18,14 +21,24 @@ ALT_TITLES = "alt_titles"
 MAX_NULL_SHARE = 0.9
 
 
+def _source(key: str) -> Column:
+    return first_source(*rules.spellings(key))
+
+
 def fact(key: str) -> Column:
-    """Look up a standard key of the page's fact box, under whichever synonym takes precedence."""
-    return cell(*rules.spellings(key))
+    """Return the cell of a standard key, under whichever synonym wins; null if it has no value."""
+    source = _source(key)
+    return cells.decode(F.when(cells.has_value(source), source))
+
+
+def fact_entries(key: str) -> Column:
+    """Return the value of a standard key as a list."""
+    return cells.decode_entries(_source(key))
 
 
 def fact_text(key: str) -> Column:
-    """Look up a standard key as one text, a list's entries joined by a space."""
-    return cells.flat_text(fact(key))
+    """Return the value of a standard key as one text, a list's entries joined by a space."""
+    return cells.flat_text(fact_entries(key))
 
 
 def linked_title_id() -> Column:
@@ -65,28 +78,29 @@ def clean_wiki(
     records: DataFrame,
     strip_budget_citations: bool = False,
     id_pattern: str = rules.TITLE_ID,
+    columns: Iterable[str] = tuple(rules.FILM_COLUMNS),
     **extra_facts: Column,
 ) -> DataFrame:
     """Build the film table: synonyms merged, money, dates and running times parsed.
 
-    Its columns are the same whatever the data holds. ``extra_facts`` add further ones.
+    It has ``seq``, ``imdb_id`` and the standard ``columns``, whatever the data holds.
+    ``extra_facts`` add further ones. Values are parsed only after duplicates are gone.
     """
-    # Values are decoded after deduplication, so that none of a duplicate's are.
-    sources = {
-        name: first_source(*rules.spellings(key)) for name, key in rules.FILM_COLUMNS.items()
+    sources = {name: _source(rules.FILM_COLUMNS[name]) for name in columns}
+    lists = {name: cells.decode_entries(name) for name in sources}
+    texts = {name: cells.flat_text(lists[name]) for name in lists if name not in rules.LIST_COLUMNS}
+    films = first_per_film(film_records(records, id_pattern), **sources, **extra_facts)
+    films = films.withColumns(texts)
+    parsers = {
+        "box_office": ops.normalize_money,
+        "budget": partial(ops.normalize_money, drop_citations=strip_budget_citations),
+        "release_date": ops.normalize_dates,
+        "running_time": ops.normalize_duration,
     }
-    values = {}
-    for name in sources:
-        read = cells.cell_entries if name in rules.LIST_COLUMNS else cells.flat_text
-        values[name] = read(cells.decode(named(name)))
-    return (
-        first_per_film(film_records(records, id_pattern), **sources, **extra_facts)
-        .withColumns(values)
-        .transform(ops.normalize_money, "box_office")
-        .transform(ops.normalize_money, "budget", drop_citations=strip_budget_citations)
-        .transform(ops.normalize_dates, "release_date")
-        .transform(ops.normalize_duration, "running_time")
-    )
+    for name, parse in parsers.items():
+        if name in texts:
+            films = parse(films, name)
+    return films.withColumns({name: lists[name] for name in lists if name not in texts})
 
 
 def nest_alt_titles(records: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def nest_alt_titles(records: DataFrame) -> DataFrame:
 
 def alt_title_list() -> Column:
     """Present ``alt_titles`` as a list of ``label`` and ``titles``, sorted by label."""
-    titles = F.transform_values(ALT_TITLES, lambda _, value: cells.cell_entries(value))
+    titles = F.transform_values(ALT_TITLES, lambda _, value: value["entries"])
     listed = F.sort_array(F.map_entries(titles))
     return listed.cast("array<struct<label:string,titles:array<string>>>")
 
@@ -115,14 +129,23 @@ def standard_records(records: DataFrame) -> DataFrame:
     return ops.set_keys(films, derived).select("seq", "imdb_id", RECORD)
 
 
-def key_fill(pages: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
+def key_fill(
+    pages: DataFrame, max_null_share: float = MAX_NULL_SHARE, expected: Iterable[str] = ()
+) -> DataFrame:
     """Decide for each key (``field``) whether enough films have a value under it to keep it.
 
-    ``pages`` has ``record`` and ``is_kept``. Only kept pages count as films; a key that only their
-    duplicates have is listed as null throughout.
+    ``pages`` has ``record`` and ``is_kept``. Only kept pages count as films. A key that only their
+    duplicates have, or an ``expected`` one that no page has, is listed as null throughout.
     """
-    is_filled = F.col("is_kept") & (F.col("cell.kind") != "null")
-    filled = ops.record_cells(pages).groupBy("field").agg(F.count_if(is_filled).alias("filled"))
+    is_filled = (F.col("is_kept") & (F.col("cell.kind") != "null")).alias("is_filled")
+    unseen = [{"field": key} for key in expected]
+    filled = (
+        ops.record_cells(pages)
+        .select("field", is_filled)
+        .union(literal_table(pages.sparkSession, unseen, "field string, is_filled boolean"))
+        .groupBy("field")
+        .agg(F.count_if("is_filled").alias("filled"))
+    )
     film_count, null_count = F.col("film_count"), F.col("film_count") - F.col("filled")
     return filled.withColumn("film_count", ops.row_count(pages.where("is_kept")).scalar()).select(
         "field",
@@ -154,6 +177,6 @@ def full_film_table(records: DataFrame, max_null_share: float = MAX_NULL_SHARE)
     }
     films = materialize(clean_wiki(nest_alt_titles(records), **extras))
     fill = key_fill(films.select(RECORD, F.lit(True).alias("is_kept")), max_null_share)
-    table = ops.records_to_table(films, dense_keys(fill), cells.cell_entries)
+    table = ops.records_to_table(films, dense_keys(fill), cells.decode_entries)
     settled = [name for name in table.columns if name != ALT_TITLES]
     return ops.prune_sparse_columns(table, max_null_share, protect=settled)

@@ -1,18 +1,16 @@
-"""The inputs that many queries share, read from a data folder.
+"""The inputs that many queries share, read from a data folder."""
 
-They are lazy and hold every column; Spark computes only those that a query goes on to use.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelmill import operators as ops
+from reelmill.operators.skew import spread
 from reelmill.plans import metadata, movies, wiki
 from reelmill.sources.datasets import read_dataset
 
 
 def wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the scraped pages as ``seq`` and ``record``."""
-    return ops.parse_records(read_dataset(spark, data_dir, "wiki_records"), "record_json")
+    return ops.parse_records(spread(read_dataset(spark, data_dir, "wiki_records")), "record_json")
 
 
 def raw_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +48,10 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.catalogue(raw_metadata(spark, data_dir))
 
 
-def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each wiki film beside each of its metadata rows, with nothing settled yet."""
-    return movies.match_sources(films(spark, data_dir), typed_metadata(spark, data_dir))
+def matches(spark: SparkSession, data_dir: str, *film_columns: str, **facts: Column) -> DataFrame:
+    """Return some columns of each wiki film beside each of its metadata rows, nothing settled."""
+    some = wiki.clean_wiki(wiki_records(spark, data_dir), columns=film_columns, **facts)
+    return movies.match_sources(some, typed_metadata(spark, data_dir))
 
 
 def reconciled_movies(spark: SparkSession, data_dir: str) -> DataFrame:

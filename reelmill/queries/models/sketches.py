@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
-from reelmill.functions import cells
 from reelmill.plans import metadata, wiki
 from reelmill.queries import inputs
 from reelmill.queries.outputs import stored
@@ -36,7 +35,7 @@ def approx_frequent_credits(
     spark: SparkSession, data_dir: str, min_share: float = 0.001
 ) -> DataFrame:
     """Find the cast names that make up at least ``min_share`` of all cast mentions."""
-    cast = F.explode(cells.cell_entries(wiki.fact("Starring"))).alias("entry")
+    cast = F.explode(wiki.fact_entries("Starring")).alias("entry")
     mentions = inputs.wiki_records(spark, data_dir).select(cast)
     names = mentions.select(F.nullif(F.trim("entry"), F.lit("")).alias("name"))
     frequent = ops.frequent_values(names, "name", min_share)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill import operators as ops
 from reelmill.operators.filters import is_date_conflict
 from reelmill.plans import movies, wiki
+from reelmill.plans.wiki_rules import PARSED_COLUMNS
 from reelmill.queries import inputs
 from reelmill.workspace import materialize
 
@@ -27,14 +28,15 @@ def _stacked(df: DataFrame, names: list[str], rows: dict[str, tuple[Column, ...]
 def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the seven competing column pairs side by side for every match."""
     pairs = [name for rule in movies.PREFERENCES for name in (rule.over, rule.keep)]
-    shown = inputs.matches(spark, data_dir).select("row_no", "seq", "imdb_id", *pairs)
+    competing = (*PARSED_COLUMNS, "title", "languages", "production_companies")
+    shown = inputs.matches(spark, data_dir, *competing).select("row_no", "seq", "imdb_id", *pairs)
     return ops.rename_columns(shown, {"production_companies_kaggle": "production_companies"})
 
 
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches whose two titles differ, or where one is missing."""
     titles = ["title_wiki", "title_kaggle"]
-    matches = inputs.matches(spark, data_dir).select("row_no", "imdb_id", *titles)
+    matches = inputs.matches(spark, data_dir, "title").select("row_no", "imdb_id", *titles)
     stated = matches.withColumn("stated", F.nullif("title_kaggle", F.lit("")))
     problem = (
         F.when(F.isnull("stated"), "metadata_missing")
@@ -47,7 +49,7 @@ def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count matches on a ten-minute grid of the two running times; unknown counts as 0."""
-    matches = inputs.matches(spark, data_dir)
+    matches = inputs.matches(spark, data_dir, "running_time")
     grid = ops.compare_numeric(matches, "running_time", "runtime", width=_MINUTES_PER_BIN)
     return grid.drop(*_EDGES).toDF("wiki_bin", "metadata_bin", "match_count")
 
@@ -60,7 +62,7 @@ def compare_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
     revenues = amounts("box_office", "revenue")
     points = _stacked(
-        inputs.matches(spark, data_dir),
+        inputs.matches(spark, data_dir, "budget", "box_office"),
         ["measure", "wiki", "metadata", "is_shown"],
         {
             "budget": (*amounts("budget_wiki", "budget_kaggle"), F.lit(True)),
@@ -77,7 +79,7 @@ def revenue_scatter(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
 
     Unlike that of ``compare_money``, the grid stretches to the amounts that occur.
     """
-    amounts = inputs.matches(spark, data_dir).select("box_office", "revenue")
+    amounts = inputs.matches(spark, data_dir, "box_office").select("box_office", "revenue")
     shown = materialize(ops.filter_range(amounts, "box_office", _BILLION))
     grid = ops.compare_numeric(shown, "box_office", "revenue", bins).select(*_EDGES, "row_count")
     return grid.toDF("box_office_from", "revenue_from", "match_count")
@@ -85,14 +87,14 @@ def revenue_scatter(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
 
 def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count matches per pair of release years, and those that agree to the day."""
-    matches = inputs.matches(spark, data_dir)
+    matches = inputs.matches(spark, data_dir, "release_date")
     years = ops.compare_dates(matches, "release_date_wiki", "release_date_kaggle")
     return years.toDF("wiki_year", "metadata_year", "match_count", "same_day_count")
 
 
 def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches whose dates suggest two different films, and those without a wiki date."""
-    dated = inputs.matches(spark, data_dir).select(
+    dated = inputs.matches(spark, data_dir, "release_date").select(
         "row_no", "imdb_id", "release_date_wiki", "release_date_kaggle"
     )
     problem = F.when(F.isnull("release_date_wiki"), "wiki_missing").when(
@@ -104,10 +106,9 @@ def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how each source states language; a whole list is one value, and so is none."""
     is_list = wiki.fact("Language")["kind"].eqNullSafe("list")
-    films = wiki.clean_wiki(inputs.wiki_records(spark, data_dir), is_list=is_list)
     code = F.col("original_language")
     stated = _stacked(
-        movies.match_sources(films, inputs.typed_metadata(spark, data_dir)),
+        inputs.matches(spark, data_dir, "languages", is_list=is_list),
         ["source", "is_list", "languages"],
         {
             "wiki": (F.col("is_list"), F.col("languages")),
@@ -134,5 +135,6 @@ def zero_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for rule in movies.PREFERENCES
         if rule.fill_zeros
     }
-    judged = _stacked(inputs.matches(spark, data_dir), ["measure", "outcome"], outcomes)
-    return ops.frequencies(judged, judged.columns, "match_count")
+    matches = inputs.matches(spark, data_dir, "running_time", "budget", "box_office")
+    labelled = _stacked(matches, ["measure", "outcome"], outcomes)
+    return ops.frequencies(labelled, labelled.columns, "match_count")

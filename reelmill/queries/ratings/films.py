@@ -83,7 +83,7 @@ def compare_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def director_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each director's number of films, and the count and mean of those films' ratings."""
-    matches = ops.filter_present(inputs.matches(spark, data_dir), "id")
+    matches = ops.filter_present(inputs.matches(spark, data_dir, "director"), "id")
     credits = (
         matches.select(F.col("id").alias("kaggle_id"), F.explode("director").alias("name"))
         .select("kaggle_id", F.trim("name").alias("director"))

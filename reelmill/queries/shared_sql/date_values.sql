@@ -1,14 +1,12 @@
 -- The form and the day of the first date in every release date cell.
 -- uses: cells
-WITH months AS (
-    SELECT 'January|February|March|April|May|June|July|August|September|October|November|December'
-        AS names
-),
-mentions AS (
+WITH mentions AS (
     SELECT
         seq,
         field,
         text,
+        'January|February|March|April|May|June|July|August|September|October|November|December'
+            AS names,
         regexp_extract(
             text,
             replace(replace('(M)_[123]\d,_\d{4}|\d{4}.[01]\d.[123]\d|(M)_\d{4}|\d{4}', 'M', names),
@@ -20,7 +18,7 @@ mentions AS (
             WHEN length(mention) = 10 THEN 2
             WHEN length(mention) = 4 THEN 4
         END AS date_form
-    FROM cells, months
+    FROM cells
     WHERE field IN ('Released', 'Release Date', 'Original release', 'Release date')
 )
 SELECT seq, field, text, date_form, if(year(named_day) > 0, named_day, NULL) AS release_date

@@ -5,13 +5,12 @@ WITH stages(stage, source, scaled, grouped) AS (VALUES
 ),
 tested AS (
     SELECT
-        fields.field,
+        stages.field,
         stages.stage,
         regexp_matches(spaced, scaled, 'i') AS is_scaled,
         regexp_matches(regexp_replace(spaced, ' [mb]illion', chr(1), 'gi'), grouped) AS is_grouped
-    FROM (VALUES ('Box office'), ('Budget')) AS fields(field)
-    JOIN stages ON true
-    LEFT JOIN money_values ON money_values.field = fields.field AND money_values.stage = source
+    FROM (SELECT *, unnest(['Box office', 'Budget']) AS field FROM stages) AS stages
+    LEFT JOIN money_values ON money_values.field = stages.field AND money_values.stage = source
 )
 SELECT
     field,

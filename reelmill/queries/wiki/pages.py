@@ -91,7 +91,7 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str, target: Target = No
     """Count nulls per column of the film table, and store it without those 90% null or more."""
     pages = materialize(wiki.standard_records(inputs.wiki_records(spark, data_dir)))
     marked = ops.mark_duplicates(pages, "imdb_id", "seq")
-    fill = materialize(wiki.key_fill(marked))
+    fill = materialize(wiki.key_fill(marked, expected=["imdb_id"]))
     films = ops.records_to_table(marked.where("is_kept").select("record"), wiki.dense_keys(fill))
     if films.columns:
         sinks.replace_table(films, table_or_scratch(spark, target, "films"))

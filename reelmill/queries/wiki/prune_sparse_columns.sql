@@ -6,14 +6,16 @@ WITH film_cells AS (
     UNION ALL
     SELECT seq, field, kind <> 'null' FROM merged_cells ANTI JOIN alt_title_keys USING (field)
     WHERE field <> 'imdb_id'
+    UNION ALL
+    SELECT NULL, 'imdb_id', false
 ),
 filled AS (
     SELECT
         field,
         count(DISTINCT seq) FILTER (is_filled AND seq IN (SELECT seq FROM first_pages)) AS films,
         (SELECT count(*) FROM first_pages) AS film_count
-    FROM film_cells JOIN wiki_pages USING (seq)
-    WHERE verdict = 'film'
+    FROM film_cells LEFT JOIN wiki_pages USING (seq)
+    WHERE verdict = 'film' OR seq IS NULL
     GROUP BY field
 )
 SELECT

@@ -30,6 +30,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """Read a size setting, which may be written like ``128m`` or be -1 for "never", in bytes."""
+    text = spark.conf.get(key)
+    if text.startswith("-"):
+        return -1
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

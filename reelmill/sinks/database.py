@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,12 @@ class Database:
         """Make a throwaway Derby database inside a single-process session, for trying out loads."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}.url to a database that executors can reach")
-        folder = scratch_folder(spark, "database").removeprefix("file:")
+        folder = urlparse(scratch_folder(spark, "database"))
+        if folder.scheme not in ("", "file"):
+            return cls(f"jdbc:derby:memory:{folder.path};create=true")
         properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/films;create=true")
+        properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+        return cls(f"jdbc:derby:{folder.path}/films;create=true")
 
     def table(self, name: str) -> "DatabaseTable":
         """Return the table of that name, which need not exist yet."""

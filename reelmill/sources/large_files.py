@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import with_running_totals
 from reelmill.operators.skew import skew_join
+from reelmill.session import byte_setting
 from reelmill.workspace import materialize
 
 _MAX_RECORD_BYTES = 64 * 2**20
 
 
 def _is_large(spark: SparkSession) -> Column:
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return F.col("_metadata.file_size") > split_size
+    return F.col("_metadata.file_size") > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def small_files(scan: DataFrame) -> DataFrame:

@@ -53,17 +53,21 @@ def _first_deliveries(batches: DataFrame) -> DataFrame:
     repeated row cannot pile up in a single task. Future-dated rows are gone before the watermark
     sees them, so it trails the delivery day and never expires a rating that could still arrive.
     """
-    days_late = F.datediff("batch_day", epoch_date(F.col("rated_epoch")))
-    timely = batches.dropna().where(days_late.between(0, MAX_DAYS_LATE))
-    # In a stream, the current time is fixed per micro-batch and is the same if that is repeated.
-    times = {"rated_at": F.timestamp_seconds("rated_epoch"), "seen_at": F.current_timestamp()}
+    rating_day = epoch_date(F.col("rated_epoch"))
+    timely = batches.dropna().where(F.datediff("batch_day", rating_day).between(0, MAX_DAYS_LATE))
+    times = {
+        # A watermark starts at 1970, and would take anything up to then for late.
+        "rated_at": F.timestamp_seconds(F.greatest("rated_epoch", F.lit(1))),
+        # In a stream, this is fixed per micro-batch, and is the same if that is repeated.
+        "seen_at": F.current_timestamp(),
+    }
     return (
         timely.withColumns(times)
         .withWatermark("rated_at", f"{MAX_DAYS_LATE + 1} days")
-        .groupBy("user_id", "movie_id", "rating", "rated_at")
+        .groupBy(*ratings_csv.RATING_COLUMNS, "rated_at")
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
-        .select(epoch_date(F.unix_seconds("rated_at")).alias("rating_day"), "rating")
+        .select(rating_day.alias("rating_day"), "rating")
     )
 
 

@@ -7,9 +7,6 @@ import pytest
 from reelmill.session import build_session
 from tests.helpers import changed_settings
 
-# As on many clusters, the JVM has no UTF-8 locale. The other options suit many short jobs.
-_JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +14,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            # As on many clusters, the JVM has no UTF-8 locale.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            # These two let the many short jobs share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -36,7 +36,7 @@ DURATION_PIECES = (
 NAMES = ["Ana Ek", " Ana Ek ", "ana ek", "Bo Li", "Émile Ö", "", " ", "李", '["Bo Li"]', "null", "7"]
 TITLES = ["Heat", "heat (film)", "Heats", " Hëat ", "Up", "It", "(film)", "", " ", "🎬 Night", None]
 ODD_KEYS = ["Title", "title ", "seq", "Seq", "a.b", "a`b", ""]
-ODD_KEYS += ["Box Office", "directed by", "名", "'\""]
+ODD_KEYS += ["imdb_id", "alt_titles", "Box Office", "directed by", "名", "'\""]
 
 INTEGERS = ["0", "0", " 12 ", "+5", "-3", "25000000"]
 INTEGERS += ["1,500", "12.5", "", "٣", "7\n", "9" * 19, None]

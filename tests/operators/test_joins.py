@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
+from reelmill.operators.skew import spread
 from tests.helpers import assert_same_rows, changed_settings, plan_of, rows_of, table
 
 
@@ -36,6 +37,15 @@ def test_even_keys_are_not_salted(spark, without_broadcast):
     assert "_slice" not in plan_of(ops.skew_join(_lookup(spark).drop("id"), _lookup(spark), "key"))
 
 
+def test_only_a_table_in_too_few_row_groups_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "100"}):
+        for files in {1, cores}:
+            spark.range(0, 9_000, 1, files).write.parquet(f"{tmp_path}/{files}")
+            scan = spread(spark.read.parquet(f"{tmp_path}/{files}"))
+            assert ("Exchange" in plan_of(scan)) == (files < cores)
+
+
 def test_join_with_suffixes(spark):
     left = table(spark, "id int, Title string, x int", [(1, "l", 5), (None, "n", 6), (2, "m", 7)])
     right = table(spark, "title string, id int", [("a", 1), ("b", 1), ("c", None)])

@@ -23,7 +23,7 @@ def empty_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request, spark):
     with changed_settings(spark, _HARD_SETTINGS if request.param == "odd" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")

@@ -75,6 +75,7 @@ def test_daily_totals_drop_redeliveries_up_to_the_last_accepted_second(spark, tm
         return date(1970, 1, 1) + timedelta(day), user, 1, rating, epoch
 
     waves = [
+        [delivered(0, 1, 4.0, -1)],
         [delivered(10, 1, 2.0, 10 * DAY)] * 2 + [delivered(10, 9, 1.0, 500 * DAY)],
         [delivered(17, 2, 1.0, 18 * DAY - 1)],
         [delivered(17, 3, 3.0, 17 * DAY), delivered(17, 9, 1.0, 10 * DAY - 1)],
@@ -83,5 +84,9 @@ def test_daily_totals_drop_redeliveries_up_to_the_last_accepted_second(spark, tm
     start = ratings.start_daily_totals
     target = _replay_with_crashes(spark, tmp_path, "rating_batches", waves, start)
 
-    expected = [(date(1970, 1, 11), 2, 3.5), (date(1970, 1, 18), 2, 2.0)]
+    expected = [
+        (date(1969, 12, 31), 1, 4.0),
+        (date(1970, 1, 11), 2, 3.5),
+        (date(1970, 1, 18), 2, 2.0),
+    ]
     assert_same_rows(ratings.read_daily_totals(spark, target), expected)
