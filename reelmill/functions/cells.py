@@ -1,13 +1,13 @@
 """Ragged JSON records and their cells.
 
-A *record* maps each exact key to the *source* of its value. A *cell* is a decoded source:
+A *record* maps each exact key to its *raw* value: the value's JSON text, except that a string is
+its content after one space. That keeps a string apart from a list or number that it resembles.
+
+Only the values that a job looks at are decoded, into a *cell* of two fields:
 
 - ``kind``: ``string``, ``list``, ``number``, ``null``, ``boolean`` or ``object``.
 - ``entries``: a list as it is, anything else as a list of one text, and null for JSON null.
 
-Only the sources that a job looks at are decoded. A source is the value's JSON text, except that a
-string is its content after one space; that keeps it apart from a list or number that it resembles.
-
 Spark's variant type would also tell these apart, but it decodes strings in the JVM's default
 charset, and so garbles all non-ASCII text on executors that lack a UTF-8 locale.
 """
@@ -22,18 +22,19 @@ _RECORD_TYPE = "map<string,string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A table can have dozens of decoded columns. As SQL text, each takes one call to the JVM to build.
-_KIND = """CASE substr($source, 1, 1)
+_KIND = """CASE substr($raw, 1, 1)
     WHEN ' ' THEN 'string'
     WHEN '[' THEN 'list'
     WHEN 'n' THEN 'null'
     WHEN '{' THEN 'object'
-    ELSE if($source IN ('true', 'false'), 'boolean', 'number')
+    ELSE if($raw IN ('true', 'false'), 'boolean', 'number')
 END"""
-_UNMARKED = r"""regexp_replace($source, r'" (?<!\\" )', '"')"""
+# Strings inside a list carry the space too: it follows each quote that is not escaped.
+_UNMARKED = r"""regexp_replace($raw, r'" (?<!\\" )', '"')"""
 _ENTRIES = f"""CASE
-    WHEN startswith($source, ' ') THEN array(substr($source, 2))
-    WHEN startswith($source, '[') THEN from_json({_UNMARKED}, 'array<string>')
-    WHEN $source <> 'null' THEN array({_UNMARKED})
+    WHEN startswith($raw, ' ') THEN array(substr($raw, 2))
+    WHEN startswith($raw, '[') THEN from_json({_UNMARKED}, 'array<string>')
+    WHEN $raw <> 'null' THEN array({_UNMARKED})
 END"""
 _CELL = f"named_struct('kind', {_KIND}, 'entries', {_ENTRIES})"
 
@@ -76,33 +77,37 @@ def parse_record_array(text: Column) -> Column:
     return bind(F.from_json(wrapped, schema, _STANDARD_JSON), only_array)
 
 
-def text_source(text: Column) -> Column:
-    """Return the source under which a record holds a text; for null, that of JSON null."""
+def encode_text(text: Column) -> Column:
+    """Return the raw value of a text; for null, that of JSON null."""
     return F.nvl(F.concat(F.lit(" "), text), F.lit("null"))
 
 
-def _applied(template: str, source: Column) -> Column:
-    function = F.expr(f"$source -> {template}".replace("$source", "source"))
-    return F.get(F.call_function("transform", F.array_repeat(source, 1), function), 0)
+def _applied(template: str, raw: Column | str) -> Column:
+    """Apply SQL text about ``$raw`` to the named column or, through a lambda, to an expression."""
+    if isinstance(raw, str):
+        return F.expr(template.replace("$raw", quoted(raw)))
+    function = F.expr("raw -> " + template.replace("$raw", "raw"))
+    return F.get(F.call_function("transform", F.array_repeat(raw, 1), function), 0)
+
+
+def decode(raw: Column | str) -> Column:
+    """Turn a raw value into a cell. An absent key has neither."""
+    return _applied(f"if($raw IS NULL, NULL, {_CELL})", raw)
 
 
-def decode(source: Column | str) -> Column:
-    """Turn a source into a cell; an absent key has neither. A named column must not be null."""
-    if isinstance(source, str):
-        return F.expr(_CELL.replace("$source", quoted(source)))
-    return _applied(f"if($source IS NULL, NULL, {_CELL})", source)
+def decode_present(raw: str) -> Column:
+    """Decode a column without nulls, in a form of which Spark computes only the fields in use."""
+    return _applied(_CELL, raw)
 
 
-def decode_entries(source: Column | str) -> Column:
-    """Decode only the ``entries`` of a source, or of the column of sources that is named."""
-    if isinstance(source, str):
-        return F.expr(_ENTRIES.replace("$source", quoted(source)))
-    return _applied(_ENTRIES, source)
+def decode_entries(raw: Column | str) -> Column:
+    """Decode only the ``entries`` of a raw value."""
+    return _applied(_ENTRIES, raw)
 
 
-def has_value(source: Column) -> Column:
-    """Tell whether a source is anything but JSON null."""
-    return source != "null"
+def has_value(raw: Column) -> Column:
+    """Tell whether a raw value is anything but JSON null."""
+    return raw != "null"
 
 
 def flat_text(entries: Column) -> Column:

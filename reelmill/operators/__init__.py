@@ -61,7 +61,7 @@ from reelmill.operators.joins import (
     left_join_counts,
     reconcile_sources,
 )
-from reelmill.operators.merge import add_counts, merge_greatest, upsert
+from reelmill.operators.merge import add_counts, settle_changes, upsert
 from reelmill.operators.normalize import (
     collapse_ranges,
     extract_groups,
@@ -162,7 +162,6 @@ __all__ = [
     "last_rows",
     "left_join_counts",
     "mark_duplicates",
-    "merge_greatest",
     "merge_synonym_keys",
     "nearest_by_overlap",
     "nest_keys",
@@ -183,6 +182,7 @@ __all__ = [
     "row_count",
     "select_columns",
     "set_keys",
+    "settle_changes",
     "skew_join",
     "slice_rows",
     "strip_citations",

@@ -75,34 +75,59 @@ def _sparse_product(
         yield np.stack([*np.divmod(cells[enough], 1 << 32), counts[enough]])
 
 
+class _TileItems:
+    """The items of a tile, coded 0, 1, ..., and what is known of their whole audiences."""
+
+    def __init__(self, tile: pa.Table, slice_size: int):
+        entries = pc.list_flatten(tile["item"]).combine_chunks().dictionary_encode()
+        self.ids, self.codes = entries.dictionary.to_numpy(), entries.indices.to_numpy()
+        self.size, self.flags = np.empty((2, len(self.ids)), np.int64)
+        self.size[self.codes] = pc.list_flatten(tile["size"]).to_numpy()
+        self.flags[self.codes] = pc.list_flatten(tile["flags"]).to_numpy()
+        self.is_sliced = self.size > slice_size
+
+    def flagged(self, item: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Count the flagged members that both items have."""
+        return np.bitwise_count(self.flags[item] & self.flags[other]).astype(np.int64)
+
+    def contenders(self, pairs: np.ndarray, min_shared: int, top: int) -> np.ndarray:
+        """Keep each item's best pairs among those whose count is final, and all the others."""
+        item, other, counted = pairs
+        shared = counted + self.flagged(item, other)
+        is_partial = self.is_sliced[item] & self.is_sliced[other]
+        similarity = shared / (self.size[item] + self.size[other] - shared)
+        final = np.flatnonzero(~is_partial & (shared >= min_shared))
+        final = final[np.lexsort((self.ids[other[final]], -similarity[final], item[final]))]
+        place = np.arange(len(final)) - np.searchsorted(item[final], item[final])
+        return pairs[:, np.concatenate([final[place < top], np.flatnonzero(is_partial)])]
+
+
 def tile_overlaps(tile: pa.Table, min_shared: int, top: int, slice_size: int) -> pa.Table:
     """Count one tile's audience overlaps and return those that can still reach a top list.
 
     An anchor whose audience is within ``slice_size`` is all in this tile, so its counts are final,
     and only each item's best few leave the task. Larger anchors return their partial counts.
     """
-    entries = pc.list_flatten(tile["item"]).combine_chunks().dictionary_encode()
-    ids, codes = entries.dictionary.to_numpy(), entries.indices.to_numpy()
-    size, flags = np.empty((2, len(ids)), np.int64)
-    size[codes], flags[codes] = (pc.list_flatten(tile[n]).to_numpy() for n in ("size", "flags"))
-    needed = np.where(size > slice_size, 1, min_shared - np.bitwise_count(flags).astype(np.int64))
+    items = _TileItems(tile, slice_size)
+    every = np.arange(len(items.ids))
+    needed = np.where(items.is_sliced, 1, min_shared - items.flagged(every, every))
     lengths = pc.list_value_length(tile["item"]).to_numpy()
 
-    found = []
-    for pairs in _sparse_product(codes, lengths, tile["anchors"].to_numpy(), needed):
-        item, other, counted = np.hstack([pairs, pairs[[1, 0, 2]]])
-        flagged = np.bitwise_count(flags[item] & flags[other]).astype(np.int64)
-        shared, sizes = counted + flagged, size[item] + size[other]
-        is_partial = np.minimum(size[item], size[other]) > slice_size
-
-        final = np.flatnonzero(~is_partial & (shared >= min_shared))
-        similarity = shared[final] / (sizes[final] - shared[final])
-        final = final[np.lexsort((ids[other[final]], -similarity, item[final]))]
-        place = np.arange(len(final)) - np.searchsorted(item[final], item[final])
-
-        keep = np.concatenate([final[place < top], np.flatnonzero(is_partial)])
-        columns = {"item": ids[item], "other": ids[other]}
-        columns |= {"sizes": sizes, "flagged": flagged, "counted": counted}
-        found.append(pa.table(columns).take(keep))
-    result = pa.concat_tables(found)
-    return result.add_column(0, "part", pa.repeat(tile["part"][0], len(result)))
+    held, room = [], _PRODUCTS_PER_STEP
+    for pairs in _sparse_product(items.codes, lengths, tile["anchors"].to_numpy(), needed):
+        held += [pairs, pairs[[1, 0, 2]]]
+        room -= pairs.shape[1]
+        if room < 0:
+            held = [items.contenders(np.hstack(held), min_shared, top)]
+            room = max(_PRODUCTS_PER_STEP, held[0].shape[1])
+    item, other, counted = items.contenders(np.hstack(held), min_shared, top)
+    return pa.table(
+        {
+            "part": pa.repeat(tile["part"][0], len(item)),
+            "item": items.ids[item],
+            "other": items.ids[other],
+            "sizes": items.size[item] + items.size[other],
+            "flagged": items.flagged(item, other),
+            "counted": counted,
+        }
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.names import as_names
 from reelmill.operators.dedup import keep_greatest
-from reelmill.operators.skew import fits_broadcast
 
 ORIGIN = "origin"
 
@@ -30,20 +29,17 @@ def upsert(
     )
 
 
-def merge_greatest(
+def settle_changes(
     stored: DataFrame, changes: DataFrame, keys: Iterable[str], ranking: Iterable[str]
 ) -> DataFrame:
-    """Let each change replace the stored row only if it ranks higher (see ``keep_greatest``).
+    """Return the greatest row, stored or new, of each key in ``changes`` (see ``keep_greatest``).
 
-    Changes may repeat and come in any order. If they are within the broadcast limit, only the
-    stored rows that they touch are shuffled; otherwise everything is, once.
+    Changes may repeat and come in any order. If they are few, Spark broadcasts their keys, and only
+    the stored rows that they touch are shuffled.
     """
     on = as_names(keys)
-    touched = changes.select(*on).distinct()
-    if not fits_broadcast(touched):
-        return keep_greatest(stored.unionByName(changes), on, ranking)
-    contested = stored.join(touched, on, "left_semi").unionByName(changes)
-    return stored.join(touched, on, "left_anti").unionByName(keep_greatest(contested, on, ranking))
+    contested = stored.join(changes.select(*on).distinct(), on, "left_semi")
+    return keep_greatest(contested.unionByName(changes), on, ranking)
 
 
 def add_counts(stored: DataFrame, increments: DataFrame, keys: str | Iterable[str]) -> DataFrame:

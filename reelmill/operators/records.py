@@ -28,7 +28,7 @@ def parse_records(df: DataFrame, column: str) -> DataFrame:
     return parsed.withColumnRenamed(column, RECORD)
 
 
-def first_source(*keys: str) -> Column:
+def raw_value(*keys: str) -> Column:
     """Look up the first of ``keys`` that the record has, even if its value is JSON null."""
     return reduce(F.nvl, (F.try_element_at(RECORD, F.lit(key)) for key in keys))
 
@@ -55,7 +55,7 @@ def filter_by_keys(
 
 
 def set_keys(df: DataFrame, values: Mapping[str, Column], remove: Iterable[str] = ()) -> DataFrame:
-    """Store sources under the given keys and take other keys out; a null source leaves no key."""
+    """Store raw values under the given keys and take other keys out; a SQL null leaves no key."""
     replaced = sorted({*values, *remove})
     untouched = F.map_filter(RECORD, lambda key, _: ~key.isin(replaced))
     offered = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
@@ -66,7 +66,7 @@ def set_keys(df: DataFrame, values: Mapping[str, Column], remove: Iterable[str]
 def merge_synonym_keys(df: DataFrame, rules: Synonyms) -> DataFrame:
     """Fold synonyms into their target key, which keeps its own value only if none is present."""
     synonyms = [key for keys in rules.values() for key in keys]
-    merged = {target: first_source(*keys, target) for target, keys in rules.items()}
+    merged = {target: raw_value(*keys, target) for target, keys in rules.items()}
     return set_keys(df, merged, synonyms)
 
 
@@ -99,7 +99,7 @@ def nest_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move ``keys`` out of the record into a map of cells, null if it has none of them."""
     listed = nested_literal(list(keys), "array<string>")
     found = F.map_filter(RECORD, lambda key, _: F.array_contains(listed, key))
-    moved = F.transform_values(found, lambda _, source: cells.decode(source))
+    moved = F.transform_values(found, lambda _, raw: cells.decode(raw))
     left = F.map_filter(RECORD, lambda key, _: ~F.array_contains(listed, key))
     has_any = F.arrays_overlap(F.map_keys(RECORD), listed)
     return df.withColumns(
@@ -110,9 +110,9 @@ def nest_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
 def record_cells(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace ``record`` by one row of ``field`` and ``cell`` per key present, or per given key."""
     # For a plain explode, Spark adds a test for emptiness that computes the record twice more.
-    rows = df.select("*", F.explode_outer(RECORD).alias("field", "source"))
+    rows = df.select("*", F.explode_outer(RECORD).alias("field", "raw"))
     wanted = rows.where(F.isnotnull("field") if keys is None else F.col("field").isin(list(keys)))
-    return wanted.withColumn("cell", cells.decode("source")).drop(RECORD, "source")
+    return wanted.withColumn("cell", cells.decode_present("raw")).drop(RECORD, "raw")
 
 
 def key_inventory(df: DataFrame, order: str = "seq") -> DataFrame:
@@ -140,7 +140,7 @@ def records_to_table(
     if keys is None:
         keys = column_values(df.select(F.explode(F.map_keys(RECORD)).alias("key")), "key")
     others = [name for name in df.columns if name != RECORD]
-    decoded = F.transform_values(RECORD, lambda _, s: F.when(cells.has_value(s), read(s)))
+    decoded = F.transform_values(RECORD, lambda _, raw: F.when(cells.has_value(raw), read(raw)))
     # With a lambda in it, the wide projection is compiled column by column (see ``bind``).
     values = F.map_filter(RECORD, lambda _, value: value.isNotNull())
     spread = [

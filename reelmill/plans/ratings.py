@@ -7,6 +7,10 @@ from reelmill import operators as ops
 
 HALF_STARS = tuple(step / 2 for step in range(1, 11))
 
+# What a rating is about, and which of several is current: the latest, and then the highest.
+RATING_KEY = ("user_id", "movie_id")
+RATING_RECENCY = ("rated_epoch", "rating")
+
 
 def rating_pivot(ratings: DataFrame, scale: tuple[float, ...] | None = HALF_STARS) -> DataFrame:
     """Count each film's ratings by known users, in one ``rating_<value>`` column per value.

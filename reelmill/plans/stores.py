@@ -1,7 +1,7 @@
 """Stored tables that later deliveries are merged into.
 
-Each merge is one new version of a ``VersionedTable``: after a stop, the table is either the old
-or the new one, and running the merge again is harmless.
+Each merge is one new version of the table: after a stop, it is either the old or the new one,
+and running the merge again is harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +10,18 @@ from pyspark.sql import functions as F
 from reelmill import operators as ops
 from reelmill.functions.literals import literal_table
 from reelmill.plans import metadata
-from reelmill.plans.ratings import half_star_counts
-from reelmill.sinks import VersionedTable
+from reelmill.plans.ratings import RATING_KEY, RATING_RECENCY, half_star_counts
+from reelmill.sinks import KeyedTable, VersionedTable
 from reelmill.sources.ratings_csv import RATING_COLUMNS
+from reelmill.workspace import materialize
 
-RATING_KEY = ("user_id", "movie_id")
-RATING_RECENCY = ("rated_epoch", "rating")
 
+class CatalogueStore:
+    """One typed row per film id, following each export's last word on it."""
 
-class _Store:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path)
 
-    def read(self) -> DataFrame:
-        """Read the table as it now stands."""
-        return self._table.read()
-
-
-class CatalogueStore(_Store):
-    """One typed row per film id, following each export's last word on it."""
-
     @staticmethod
     def _films(export: DataFrame) -> DataFrame:
         return metadata.type_metadata(metadata.last_word(export)).drop("id")
@@ -44,9 +36,19 @@ class CatalogueStore(_Store):
         removed = ~metadata.is_screened_in()
         self._table.commit(rows=ops.upsert(self.read(), self._films(export), "kaggle_id", removed))
 
+    def read(self) -> DataFrame:
+        """Read the films, with the ``origin`` that the last change gave each."""
+        return self._table.read()
+
 
-class CurrentRatingStore(_Store):
-    """Each user's latest rating of each film; within one second, the higher one."""
+class CurrentRatingStore:
+    """Each user's latest rating of each film; within one second, the higher one.
+
+    The table is as large as the log, so a merge writes only the rows that a delivery touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, RATING_KEY)
 
     @staticmethod
     def _usable(ratings: DataFrame) -> DataFrame:
@@ -54,39 +56,44 @@ class CurrentRatingStore(_Store):
 
     def start(self, ratings: DataFrame) -> None:
         """Begin anew from a whole log."""
-        latest = ops.keep_greatest(self._usable(ratings), RATING_KEY, RATING_RECENCY)
-        self._table.commit(rows=latest)
+        self._table.replace(ops.keep_greatest(self._usable(ratings), RATING_KEY, RATING_RECENCY))
 
     def merge(self, ratings: DataFrame) -> None:
         """Merge in deliveries, in any order. A late rating never overwrites a newer one."""
-        merged = ops.merge_greatest(self.read(), self._usable(ratings), RATING_KEY, RATING_RECENCY)
-        self._table.commit(rows=merged)
+        latest = ops.settle_changes(self.read(), self._usable(ratings), RATING_KEY, RATING_RECENCY)
+        self._table.upsert(latest)
+
+    def read(self) -> DataFrame:
+        """Read the current ratings."""
+        return self._table.read()
 
 
-class RatingCountStore(_Store):
+class RatingCountStore:
     """Each film's half-star counts, with the delivery days that they already include."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path)
+
     def start(self, ratings: DataFrame) -> None:
         """Begin anew from a whole log."""
         no_days = literal_table(ratings.sparkSession, [], "batch_day date")
         self._table.commit(rows=half_star_counts(ratings), applied_days=no_days)
 
-    def applied_days(self) -> DataFrame:
-        """Read the ``batch_day`` values that have been added."""
-        return self._table.read("applied_days")
-
     def merge(self, batches: DataFrame) -> None:
         """Add the deliveries of the days not yet applied. Earlier ratings are not read again."""
         applied = self.applied_days()
-        new_days = batches.select("batch_day").distinct().subtract(applied)
+        new_days = materialize(batches.select("batch_day").distinct().subtract(applied))
         # One value per calendar day; as a literal filter, the list prunes the scan of deliveries.
         days = [row.batch_day for row in new_days.collect()]
         if days:
             increments = half_star_counts(batches.where(F.col("batch_day").isin(days)))
-            added = [{"batch_day": day.isoformat()} for day in days]
-            self._table.commit(
-                rows=ops.add_counts(self.read(), increments, "movie_id"),
-                applied_days=applied.union(
-                    literal_table(batches.sparkSession, added, "batch_day date")
-                ),
-            )
+            counts = ops.add_counts(self.read(), increments, "movie_id")
+            self._table.commit(rows=counts, applied_days=applied.union(new_days))
+
+    def read(self) -> DataFrame:
+        """Read the current counts."""
+        return self._table.read()
+
+    def applied_days(self) -> DataFrame:
+        """Read the ``batch_day`` values that have been added."""
+        return self._table.read("applied_days")

@@ -13,7 +13,7 @@ from reelmill import operators as ops
 from reelmill.functions import cells, patterns
 from reelmill.functions.literals import literal_table
 from reelmill.operators.profile import is_dense
-from reelmill.operators.records import RECORD, first_source, has_keys
+from reelmill.operators.records import RECORD, has_keys, raw_value
 from reelmill.plans import wiki_rules as rules
 from reelmill.workspace import materialize
 
@@ -21,19 +21,19 @@ ALT_TITLES = "alt_titles"
 MAX_NULL_SHARE = 0.9
 
 
-def _source(key: str) -> Column:
-    return first_source(*rules.spellings(key))
+def _raw_fact(key: str) -> Column:
+    return raw_value(*rules.spellings(key))
 
 
 def fact(key: str) -> Column:
     """Return the cell of a standard key, under whichever synonym wins; null if it has no value."""
-    source = _source(key)
-    return cells.decode(F.when(cells.has_value(source), source))
+    raw = _raw_fact(key)
+    return cells.decode(F.when(cells.has_value(raw), raw))
 
 
 def fact_entries(key: str) -> Column:
     """Return the value of a standard key as a list."""
-    return cells.decode_entries(_source(key))
+    return cells.decode_entries(_raw_fact(key))
 
 
 def fact_text(key: str) -> Column:
@@ -86,10 +86,10 @@ def clean_wiki(
     It has ``seq``, ``imdb_id`` and the standard ``columns``, whatever the data holds.
     ``extra_facts`` add further ones. Values are parsed only after duplicates are gone.
     """
-    sources = {name: _source(rules.FILM_COLUMNS[name]) for name in columns}
-    lists = {name: cells.decode_entries(name) for name in sources}
-    texts = {name: cells.flat_text(lists[name]) for name in lists if name not in rules.LIST_COLUMNS}
-    films = first_per_film(film_records(records, id_pattern), **sources, **extra_facts)
+    raw = {name: _raw_fact(rules.FILM_COLUMNS[name]) for name in columns}
+    lists = {name: cells.decode_entries(name) for name in raw if name in rules.LIST_COLUMNS}
+    texts = {name: cells.flat_text(cells.decode_entries(name)) for name in raw if name not in lists}
+    films = first_per_film(film_records(records, id_pattern), **raw, **extra_facts)
     films = films.withColumns(texts)
     parsers = {
         "box_office": ops.normalize_money,
@@ -100,7 +100,7 @@ def clean_wiki(
     for name, parse in parsers.items():
         if name in texts:
             films = parse(films, name)
-    return films.withColumns({name: lists[name] for name in lists if name not in texts})
+    return films.withColumns(lists)
 
 
 def nest_alt_titles(records: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def standard_records(records: DataFrame) -> DataFrame:
     Among those are ``imdb_id``, and ``alt_titles`` with all alternate titles as one JSON text.
     """
     films = nest_alt_titles(ops.merge_synonym_keys(film_records(records), rules.SYNONYMS))
-    gathered = F.when(F.isnotnull(ALT_TITLES), cells.text_source(F.to_json(alt_title_list())))
+    gathered = F.when(F.isnotnull(ALT_TITLES), cells.encode_text(F.to_json(alt_title_list())))
     derived = {
-        "imdb_id": cells.text_source(F.col("imdb_id")),
-        ALT_TITLES: gathered.otherwise(first_source(ALT_TITLES)),
+        "imdb_id": cells.encode_text(F.col("imdb_id")),
+        ALT_TITLES: gathered.otherwise(raw_value(ALT_TITLES)),
     }
     return ops.set_keys(films, derived).select("seq", "imdb_id", RECORD)
 

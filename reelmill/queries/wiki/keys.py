@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.functions import cells
-from reelmill.operators.records import first_source
+from reelmill.operators.records import raw_value
 from reelmill.plans import wiki
 from reelmill.plans.wiki_rules import SYNONYMS
 from reelmill.queries import inputs
@@ -51,7 +51,7 @@ def films_with_key_value(spark: SparkSession, data_dir: str, key: str = "Arabic"
         "seq",
         wiki.fact_text("url").alias("url"),
         wiki.fact_text("title").alias("title"),
-        cells.decode_entries(first_source(key)).alias("entries"),
+        cells.decode_entries(raw_value(key)).alias("entries"),
     )
     return ops.filter_present(found, "entries")
 

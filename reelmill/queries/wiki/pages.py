@@ -98,12 +98,12 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str, target: Target = No
     return fill
 
 
-def clean_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_wiki(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
     """Give one typed row per film, with synonyms merged and money, dates and minutes parsed.
 
-    ``wiki_film_table`` adds the alternate titles and all other well-filled keys.
+    ``full`` adds the alternate titles, gathered into one field, and all other well-filled keys.
     """
-    return inputs.films(spark, data_dir)
+    return wiki_film_table(spark, data_dir) if full else inputs.films(spark, data_dir)
 
 
 def wiki_film_table(spark: SparkSession, data_dir: str) -> DataFrame:

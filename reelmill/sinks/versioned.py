@@ -81,22 +81,28 @@ class KeyedTable:
     def _newest(self, layers: Sequence[str], *later: DataFrame) -> DataFrame:
         reader = self._table.spark.read
         whole = reader.parquet(layers[0])
-        parts = [whole, *map(reader.schema(whole.schema).parquet, layers[1:]), *later]
-        if len(parts) == 1:
+        updates = [*map(reader.schema(whole.schema).parquet, layers[1:]), *later]
+        if not updates:
             return whole
-        aged = (part.withColumn("_layer", F.lit(place)) for place, part in enumerate(parts))
-        stacked = reduce(DataFrame.unionByName, aged)
-        return dedup_keep_last(stacked, self._keys, "_layer").drop("_layer")
+        aged = (rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(updates))
+        changes = reduce(DataFrame.unionByName, aged)
+        same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
+        unchanged = whole.alias("old").join(changes.alias("new"), same_key, "left_anti")
+        return unchanged.unionByName(dedup_keep_last(changes, self._keys, "_layer").drop("_layer"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, one per key, the whole table."""
+        self._table.commit(rows=rows)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or insert these rows, one per key. Doing so twice changes nothing more."""
         layers = self._layers()
         if not layers:
-            self._table.commit(rows=changes)
+            self.replace(changes)
         elif len(layers) <= self._max_updates:
             self._table.commit(changes=changes)
         else:
-            self._table.commit(rows=self._newest(layers, changes))
+            self.replace(self._newest(layers, changes))
 
     def read(self) -> DataFrame:
         """Read each key's current row."""

@@ -63,7 +63,7 @@ def json_value(cell):
 
 def dicts_of(df):
     """Turn records back into dicts, in source order."""
-    decoded = F.transform_values("record", lambda _, source: cells.decode(source))
+    decoded = F.transform_values("record", lambda _, raw: cells.decode(raw))
     rows = df.orderBy("seq").select(decoded).collect()
     return [{key: json_value(cell) for key, cell in record.items()} for (record,) in rows]
 

@@ -91,11 +91,11 @@ def test_upsert(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_merge_greatest(spark, broadcast_limit):
+def test_changes_win_only_if_they_rank_higher(spark, broadcast_limit):
     schema = "id int, value int, at int"
     stored = table(spark, schema, [(1, 1, 5), (2, 1, 5), (3, 1, None), (4, 1, 5)])
     delivered = [(1, 9, 4), (1, 9, None), (2, 2, 5), (3, 0, -1), (5, 1, None)]
     changes = table(spark, schema, delivered * 2)
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        merged = rows_of(ops.merge_greatest(stored, changes, ["id"], ["at", "value"]))
-    assert merged == [(1, 1, 5), (2, 2, 5), (3, 0, -1), (4, 1, 5), (5, 1, None)]
+        merged = rows_of(ops.settle_changes(stored, changes, ["id"], ["at", "value"]))
+    assert merged == [(1, 1, 5), (2, 2, 5), (3, 0, -1), (5, 1, None)]

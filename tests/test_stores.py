@@ -42,10 +42,11 @@ def test_the_catalogue_is_the_old_or_the_new_one(spark, tmp_path):
 def test_current_ratings_ignore_the_order_of_deliveries(spark, tmp_path):
     newer, older = [(1, 1, 2.0, 30), (2, 1, 1.0, None)], [(1, 1, 5.0, 20), (1, 1, None, 99)]
     store = CurrentRatingStore(spark, str(tmp_path))
-    store.start(table(spark, SCHEMAS["ratings"], [(1, 1, 3.0, 10), (None, 1, 3.0, 10)]))
+    untouched = (3, 1, 4.0, 10)
+    store.start(table(spark, SCHEMAS["ratings"], [(1, 1, 3.0, 10), (None, 1, 3.0, 10), untouched]))
     for delivery in (newer, older, newer):
         store.merge(table(spark, SCHEMAS["ratings"], delivery))
-    assert rows_of(store.read()) == newer
+    assert rows_of(store.read()) == [*newer, untouched]
 
 
 def test_a_delivery_day_is_counted_once(spark, tmp_path):
