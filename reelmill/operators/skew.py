@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelmill.functions.names import as_names, named
+from reelmill.operators.sizing import fits_broadcast, shuffle_partitions
 from reelmill.operators.sketches import frequent_values
-from reelmill.session import byte_setting
 
 _SLICE = "_slice"
 _KEY = "_key"
@@ -26,36 +26,6 @@ _SLICES_PER_PARTITION = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether Spark's size estimate is within the session's limit for broadcasting."""
-    limit = byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return _estimated_bytes(df) <= limit
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Before costly per-row work, deal out a mid-sized table that is stored in too few row groups.
-
-    A tiny table is not worth the shuffle, and a large one has splits enough for all cores.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tiny = byte_setting(spark, "spark.sql.files.openCostInBytes")
-    large = cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if not tiny < _estimated_bytes(scan) < large:
-        return scan
-    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if 2 * busy_tasks <= cores else scan
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """Return the number of partitions into which the session shuffles."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Salting:
     """The hot values of a join key, by hash, and the number of slices to cut each into."""

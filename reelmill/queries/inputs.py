@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelmill import operators as ops
-from reelmill.operators.skew import spread
+from reelmill.operators.sizing import spread
 from reelmill.plans import metadata, movies, wiki
 from reelmill.sources.datasets import read_dataset
 

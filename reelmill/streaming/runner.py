@@ -1,6 +1,7 @@
 """Running a streaming job into a table, and replaying a stored table through one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmill import filesystem
+from reelmill.operators.sizing import fixed_partitions
 from reelmill.sinks import KeyedTable
 
 
@@ -60,6 +62,18 @@ def halves(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     return df.where(is_early), df.where(~is_early)
 
 
+@contextmanager
+def _state_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Let a job that starts now keep no more state files than these rows call for."""
+    conf, key = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, fixed_partitions(rows))
+    try:
+        yield
+    finally:
+        conf.set(key, usual)
+
+
 def replay(
     waves: Iterable[DataFrame],
     start: Callable[[DataFrame, StreamTarget], StreamingQuery],
@@ -77,5 +91,7 @@ def replay(
             wave.write.parquet(landing, "overwrite")
             filesystem.create_marker(spark, f"{landing}/_LANDED")
         stream = spark.readStream.schema(wave.schema).parquet(f"{folder}/inbox/*")
-        start(stream, target).awaitTermination()
+        with _state_sized_for(wave):
+            job = start(stream, target)
+        job.awaitTermination()
     return target

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
-from reelmill.operators.skew import spread
+from reelmill.operators.sizing import spread
 from tests.helpers import assert_same_rows, changed_settings, plan_of, rows_of, table
 
 

@@ -36,6 +36,15 @@ def test_a_replay_is_safe_to_repeat(spark, tmp_path):
     assert ratings.read_line_load(spark, wave.schema, target).count() == 1
 
 
+def test_a_small_replay_keeps_few_state_files(spark, tmp_path):
+    wave = spark.range(3).selectExpr("id AS user_id", "id AS movie_id", "4D AS rating")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        replay([wave], ratings.start_rating_counts, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_lines_are_loaded_exactly_once(spark, tmp_path):
     texts = [ratings_csv.HEADER, "1,2,3.0,4", "bad", "1,2,3.0,4"]
     lines = [(line_id, "a.csv", text) for line_id, text in enumerate(texts)]
