@@ -102,7 +102,9 @@ def edit_distance_join(
     filed = _by_length(right, right_text, on, 0)
     candidates = []
     while True:
-        probes, filed = _refine(probes, segments, max_distance), _refine(filed, segments, 0)
+        # Spark's estimates overlook how many rows refining makes; once stored, their size is known.
+        probes = materialize(_refine(probes, segments, max_distance))
+        filed = materialize(_refine(filed, segments, 0))
         divisible = filed.where(F.length("_rest") > max_distance)
         sizes = divisible.groupBy("_bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).select("_bucket"))
@@ -111,9 +113,8 @@ def edit_distance_join(
             break
         roomy = skew_join(filed, crowded, "_bucket", "left_anti")
         candidates.append(_bucket_mates(probes, roomy, on))
-        probes = materialize(skew_join(probes, crowded, "_bucket", "left_semi"))
-        probed = probes.select("_bucket").distinct()
-        filed = materialize(skew_join(filed, probed, "_bucket", "left_semi"))
+        probes = skew_join(probes, crowded, "_bucket", "left_semi")
+        filed = skew_join(filed, probes.select("_bucket").distinct(), "_bucket", "left_semi")
     pairs = reduce(DataFrame.unionByName, candidates)
     distance = F.levenshtein(left_text, right_text, max_distance)
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

@@ -40,7 +40,7 @@ def _titled_rows(raw_metadata: DataFrame) -> DataFrame:
         _comparable_title(F.col("title")).alias("title"),
         F.year("release_date").cast("bigint").alias("year"),
     )
-    return ops.dedup_keep_first(rows, ["title", "year"], "row_no")
+    return ops.dedup_keep_first(ops.filter_present(rows, "year"), ["title", "year"], "row_no")
 
 
 def match_by_title(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def match_by_title(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:
     page_year = F.col("page_year")
     years = F.explode(F.sequence(page_year - MAX_YEAR_GAP, page_year + MAX_YEAR_GAP))
     sought = pages.select(*page_key).dropna().distinct().withColumn("year", years)
-    rows = materialize(_titled_rows(raw_metadata)).dropna(subset=["title", "year"])
+    rows = _titled_rows(raw_metadata)
 
     close = ops.edit_distance_join(sought, rows, ("page_title", "title"), MAX_TITLE_EDITS, ["year"])
     merit = F.struct("distance", F.abs(F.col("year") - page_year), "row_no")

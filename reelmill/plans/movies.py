@@ -62,6 +62,8 @@ MOVIE_COLUMNS = (
 )
 
 _SUFFIXES = ("_wiki", "_kaggle")
+
+# The names that the surviving columns of a match take in the movies table.
 FINAL_NAMES = {"id": "kaggle_id", "url": "wikipedia_url"} | {
     rule.keep: rule.keep.removesuffix(_SUFFIXES[1]) for rule in PREFERENCES
 }

@@ -1,7 +1,8 @@
 """Stored tables that later deliveries are merged into.
 
 Each merge is one new version of the table: after a stop, it is either the old or the new one,
-and running the merge again is harmless.
+and running the merge again is harmless. ``start`` leaves a store that already exists as it is, so
+a scheduled job can always call both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,10 @@ class CatalogueStore:
         return metadata.type_metadata(metadata.last_word(export)).drop("id")
 
     def start(self, export: DataFrame) -> None:
-        """Begin anew from a full export."""
-        films = metadata.screen_metadata(self._films(export)).drop("adult")
-        self._table.commit(rows=films.withColumn("origin", F.lit("inserted")))
+        """Create the store from a full export."""
+        if not self._table.exists():
+            films = metadata.screen_metadata(self._films(export)).drop("adult")
+            self._table.commit(rows=films.withColumn("origin", F.lit("inserted")))
 
     def merge(self, export: DataFrame) -> None:
         """Insert or replace the films of a later export, and remove those that it screens out."""
@@ -55,8 +57,10 @@ class CurrentRatingStore:
         return ratings.select(*RATING_COLUMNS).dropna(subset=[*RATING_KEY, "rating"])
 
     def start(self, ratings: DataFrame) -> None:
-        """Begin anew from a whole log."""
-        self._table.replace(ops.keep_greatest(self._usable(ratings), RATING_KEY, RATING_RECENCY))
+        """Create the store from a whole log."""
+        if not self._table.exists():
+            latest = ops.keep_greatest(self._usable(ratings), RATING_KEY, RATING_RECENCY)
+            self._table.replace(latest)
 
     def merge(self, ratings: DataFrame) -> None:
         """Merge in deliveries, in any order. A late rating never overwrites a newer one."""
@@ -75,9 +79,10 @@ class RatingCountStore:
         self._table = VersionedTable(spark, path)
 
     def start(self, ratings: DataFrame) -> None:
-        """Begin anew from a whole log."""
-        no_days = literal_table(ratings.sparkSession, [], "batch_day date")
-        self._table.commit(rows=half_star_counts(ratings), applied_days=no_days)
+        """Create the store from a whole log."""
+        if not self._table.exists():
+            no_days = literal_table(ratings.sparkSession, [], "batch_day date")
+            self._table.commit(rows=half_star_counts(ratings), applied_days=no_days)
 
     def merge(self, batches: DataFrame) -> None:
         """Add the deliveries of the days not yet applied. Earlier ratings are not read again."""

@@ -90,6 +90,10 @@ class KeyedTable:
         unchanged = whole.alias("old").join(changes.alias("new"), same_key, "left_anti")
         return unchanged.unionByName(dedup_keep_last(changes, self._keys, "_layer").drop("_layer"))
 
+    def exists(self) -> bool:
+        """Tell whether anything has been committed."""
+        return self._table.exists()
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole table."""
         self._table.commit(rows=rows)

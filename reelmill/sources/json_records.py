@@ -41,7 +41,7 @@ def _scan_large_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Cut arrays after each object, and complete every cut to an array that parses by itself."""
     cuts = large_files.cut_large_files(spark, path, "}", _unescaped_quotes)
     is_first = F.col("offset") == 0
-    bytes_left = F.col("file_size") - F.col("offset") - F.octet_length("text")
+    bytes_left = F.col("file_length") - F.col("offset") - F.octet_length("text")
     # A file that ends on a brace has one byte left here. It is cut off, and so gets no ending.
     ending = F.when(bytes_left == 0, "").when(bytes_left > 1, "}]")
     array = F.concat(F.when(is_first, "").otherwise("[{}"), "text", ending)

@@ -38,8 +38,8 @@ def cut_large_files(
 ) -> DataFrame:
     """Cut the large files under ``path`` at each one-byte ``separator`` outside double quotes.
 
-    Returns each stretch of ``text`` with its ``file_path``, the ``file_size`` and its byte
-    ``offset``. The text is null where a stray quote would make it longer than any real record.
+    Returns each stretch of ``text`` with its ``file_path``, its byte ``offset`` and the unpacked
+    ``file_length``. The text is null where a stray quote would make it longer than any real record.
     """
     lines = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
     cut = lines.where(_is_large(spark)).select(
@@ -55,9 +55,12 @@ def cut_large_files(
     is_broken = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
     stretch = F.when(is_broken, F.floor(F.col("toggles_before") / 2)).alias("stretch")
     offset = F.col("bytes_before").alias("offset")
-    pieces = materialize(counted.select("file_path", "file_size", offset, "text", "bytes", stretch))
+    # The total counts a separator after the last piece, whether or not the file ends in one.
+    total = F.col("bytes_total")
+    length = F.when(total == F.col("file_size"), total).otherwise(total - 1).alias("file_length")
+    pieces = materialize(counted.select("file_path", length, offset, "text", "bytes", stretch))
 
-    key = ["file_path", "file_size", "stretch"]
+    key = ["file_path", "file_length", "stretch"]
     broken = pieces.where(F.isnotnull("stretch"))
     spans = broken.groupBy(*key).agg(F.min("offset").alias("offset"), F.sum("bytes").alias("bytes"))
     plausible = spans.where(F.col("bytes") <= _MAX_RECORD_BYTES)

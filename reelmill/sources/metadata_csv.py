@@ -40,6 +40,7 @@ METADATA_COLUMNS = (
 # The fields that stand for a missing value, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null")
 
+# A record in which quotes only enclose whole fields.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 

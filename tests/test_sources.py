@@ -1,5 +1,6 @@
 """Reading real files. The damaged contents are made up for the tests."""
 
+import gzip
 import json
 
 import pytest
@@ -32,6 +33,12 @@ def test_json_arrays_keep_file_and_record_order(spark, tmp_path, either_file_siz
     )
 
 
+def test_a_compressed_json_array_is_read(spark, tmp_path, either_file_size):
+    pages = [{"n": number} for number in range(100)]
+    (tmp_path / "pages.json.gz").write_bytes(gzip.compress(json.dumps(pages).encode()))
+    assert dicts_of(json_records.read_json_records(spark, str(tmp_path))) == pages
+
+
 def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, either_file_size):
     one = '[{"a": "b"}]'
     damaged = [one[:-1], f"{one}]", f"{one},{one}", f'{one}],"end":0}}', "[{'a': 1}]", "[{}, null]"]
