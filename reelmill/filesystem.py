@@ -42,3 +42,13 @@ def create_until_exit(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, failing if it is already there."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
