@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from reelmill.llm.tasks import bounds_of, mixed
+from reelmill.llm.tasks import bounds_of, distinct, mixed
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,8 +44,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for start, stop in pairwise(bounds.tolist()):
         if stop - start >= width:
-            ordered = np.sort(hashes[start : stop - width + 1])
-            sets.append(ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])])
+            sets.append(distinct(hashes[start : stop - width + 1]))
         else:
             sets.append(_run_hashes(words[start:stop], max(stop - start, 1)))
     return sets

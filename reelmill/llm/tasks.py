@@ -53,6 +53,12 @@ def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def to_strings(texts: pa.Array) -> list[str]:
+    """Return texts as Python strings; bytes that are not UTF-8 become the replacement character."""
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
+
+
 def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Cut an array into one binary value between each two bounds, which count its elements."""
     offsets = bounds.astype(np.int64) * data.itemsize
@@ -60,6 +66,11 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    """Wrap an array as a column of a single list."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Turn the lengths of consecutive runs into their bounds, from 0 to the total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -90,6 +101,14 @@ def sliced_udf(
     return by_slice.asNondeterministic()
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Return the distinct integers in order; for hashes, sorting beats ``np.unique``."""
+    ordered = np.sort(values)
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_first]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one-to-one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

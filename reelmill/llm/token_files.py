@@ -21,7 +21,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from reelmill.llm import pfor
 from reelmill.llm.chunks import ID_TYPE, SLICE_BYTES, ChunkEncoder
-from reelmill.llm.tasks import bounds_of, from_bytes, runs, ship_library, text_or_empty, to_bytes
+from reelmill.llm.tasks import (
+    bounds_of,
+    from_bytes,
+    one_list,
+    runs,
+    ship_library,
+    text_or_empty,
+    to_bytes,
+)
 
 _SEGMENT = (
     "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -71,10 +79,6 @@ class _TextEncoder:
         return np.concatenate(each), bounds_of([len(ids) for ids in each])
 
 
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
 def _to_segments(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, percentile: float
 ) -> Iterator[pa.RecordBatch]:
@@ -91,9 +95,9 @@ def _to_segments(
                     {
                         "offset": [offset],
                         "n_tokens": [len(segment)],
-                        "doc_ids": _one_list(docs["doc_id"][first:last]),
-                        "lengths": _one_list(np.diff(bounds[first : last + 1])),
-                        "block_starts": _one_list(block_starts),
+                        "doc_ids": one_list(docs["doc_id"][first:last]),
+                        "lengths": one_list(np.diff(bounds[first : last + 1])),
+                        "block_starts": one_list(block_starts),
                         "blocks": [words.tobytes()],
                     }
                 )
