@@ -133,12 +133,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("ids", ids(text_or_empty())).withColumn("n_tokens", count)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``decoded`` bytes of each row's packed ``ids``.
+def decode(encoded: DataFrame, vocabulary: Vocabulary, out: str = "decoded") -> DataFrame:
+    """Add as ``out`` the bytes that each row's packed ``ids`` stand for.
 
     Null or empty ids give no bytes. An id outside the vocabulary fails the job.
     """
     spark = encoded.sparkSession
     shared = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
     decoded = sliced_udf(spark, lambda ids: shared.value.decode(ids), "binary", SLICE_BYTES)
-    return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
+    return encoded.withColumn(out, decoded(F.coalesce("ids", F.lit(b""))))

@@ -230,8 +230,13 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace what ``find_personal_data`` finds by markers such as ``[EMAIL]``.
 
-    All rows and columns stay, and a text without spans, null included, is unchanged.
+    All rows and columns stay, and a row without spans, null text included, is unchanged. In the
+    others, a column ``n_chars`` is set to the new text's length.
     """
     name = unused_name(docs, "spans")
-    text = F.when(F.size(name) > 0, _masked(F.col(name))).otherwise(F.col("text"))
-    return _with_spans(docs, name, seeds, rules).withColumn("text", text).drop(name)
+    redacted = _with_spans(docs, name, seeds, rules)
+    for column, value in (("text", _masked(F.col(name))), ("n_chars", F.length("text"))):
+        if column in docs.columns:
+            changed = F.when(F.size(name) > 0, value.cast(docs.schema[column].dataType))
+            redacted = redacted.withColumn(column, changed.otherwise(F.col(column)))
+    return redacted.drop(name)

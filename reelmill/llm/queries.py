@@ -3,12 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm import bpe, decontamination, jaccard, pii, sharding, token_files
+from reelmill.llm import (
+    bpe,
+    decontamination,
+    html,
+    jaccard,
+    neighbours,
+    pii,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+)
 from reelmill.llm.chunks import tokenizer_file
 from reelmill.workspace import scratch_path
 
 SHARDS = 64
 END_OF_DOCUMENT = 2
+QUERY_STRIDE = 50
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,11 +35,55 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_for_quality() -> Column:
+    return _in_fold(folds=4, fold=2)
+
+
+def _held_out_for_toxicity() -> Column:
+    return _in_fold(folds=5, fold=0)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit the toxicity classifier on a folder's labels, less the fifth that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_for_toxicity())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot in the lookup table and its shard."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all embeddings to each one whose id is a multiple of 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.search_index(neighbours.build_index(embeddings), queries)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score; a quarter are held out from learning, to measure it on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out_for_quality()
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(quality.score_quality(docs, model), held_out, GOOD_FROM)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = html.extract_main_text(pages, html.fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of shingles, and the smallest id among its near duplicates."""
     return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -64,6 +122,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score; a fifth are held out from learning, to measure it on."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    return _predictions(scored, _held_out_for_toxicity(), TOXIC_FROM)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the base kinds."""
 
