@@ -10,12 +10,16 @@ from reelmill.operators.kernels import local_stars
 from reelmill.operators.skew import skew_join
 from reelmill.workspace import materialize
 
+_EDGES_PER_TASK = 250_000
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+
+def _stars(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    join_up = partial(local_stars, seed=seed, edges_per_forest=edges_per_task)
+    return materialize(edges.mapInArrow(join_up, "node bigint, root bigint, rank bigint"))
+
+
+def _contract(stars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge nodes into leaders; return each node's leader and the edges left between leaders."""
-    stars = materialize(
-        edges.mapInArrow(partial(local_stars, seed=seed), "node bigint, root bigint, rank bigint")
-    )
     leaders = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("leader")))
     linked = skew_join(stars, leaders.toDF("node", "left"), "node")
     linked = skew_join(linked, leaders.toDF("root", "right"), "root", key_source=stars)
@@ -23,29 +27,34 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return leaders, materialize(remaining)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
-    """Label each ``node`` with its ``component``, the lowest node in it, and that one's ``size``.
+def component_leaders(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """Label each ``node`` with a ``leader``: some node of its component, the same for all of it.
 
     ``edges`` has two integer columns; rows with a null are ignored. In each pass, tasks join up
     the edges they hold, and every node then merges into the lowest-ranked node it was joined to.
     Ranks are reshuffled per pass, so the graph shrinks by a constant factor whatever its shape:
-    a chain of n nodes takes about log n passes. What is left after a pass is packed into tasks of
-    about ``edges_per_task`` edges, which has no effect on the result.
+    a chain of n nodes takes about log n passes. A task holds about ``edges_per_task`` edges, which
+    has no effect on the result, and the passes end when no more than that are left.
     """
-    remaining = edges.select(*(F.col(name).cast("bigint") for name in edges.columns)).dropna()
-    passes = []
-    while True:
-        leaders, remaining = _contract(remaining, seed=len(passes))
+    pairs = edges.select(*(F.col(name).cast("bigint") for name in edges.columns))
+    remaining, passes = materialize(pairs.toDF("left", "right").dropna()), []
+    while (tasks := ceil(remaining.count() / edges_per_task)) > 1:
+        # Only the given edges can repeat; they are joined up where they lie.
+        dealt = remaining.repartition(tasks, "left", "right") if passes else remaining
+        leaders, remaining = _contract(_stars(dealt, len(passes), edges_per_task))
         passes.append(leaders)
-        tasks = ceil(remaining.count() / edges_per_task)
-        if not tasks:
-            break
-        remaining = remaining.repartition(tasks, "left", "right")
 
-    labels = passes.pop()
+    labels = _stars(remaining.coalesce(1), len(passes), edges_per_task)
+    labels = labels.select("node", F.col("root").alias("leader"))
     for leaders in reversed(passes):
         joined = skew_join(leaders, labels.toDF("leader", "last"), "leader", "left")
         labels = materialize(joined.select("node", F.nvl("last", "leader").alias("leader")))
+    return labels
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """Label each ``node`` with its ``component``, the lowest node in it, and that one's ``size``."""
+    labels = component_leaders(edges, edges_per_task)
     summary = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

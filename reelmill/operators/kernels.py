@@ -6,7 +6,6 @@ library.
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_PER_FOREST = 100
 _PRODUCTS_PER_STEP = 100_000
 
 
@@ -40,9 +38,24 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndar
     return root
 
 
-def local_stars(edges: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Group batches, closing a group once it has more than so many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count > rows:
+            yield held
+            held, count = [], 0
+    if held:
+        yield held
+
+
+def local_stars(
+    edges: Iterator[pa.RecordBatch], seed: int, edges_per_forest: int
+) -> Iterator[pa.RecordBatch]:
     """Rewrite edges so that every node points at the lowest-ranked node they connect it to."""
-    while batches := list(islice(edges, _BATCHES_PER_FOREST)):
+    for batches in _gathered(edges, edges_per_forest):
         ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(batches).columns])
         ranks, first, codes = np.unique(_shuffled(ends, seed), True, True)
         root = _lowest_connected(*np.split(codes, 2), len(ranks))
