@@ -149,8 +149,12 @@ class _Layout:
         return self._box("content", title + body + ending)
 
     def page(self) -> str:
-        """Compose a page; a few have no article at all."""
-        article = self._wrapped(self._article()) if self._happens(0.96) else ""
+        """Compose a page; a few are all article, and a few have next to none."""
+        if self._happens(0.08):
+            return self._fragment()
+        if self._happens(0.15):
+            return self._stub()
+        article = self._wrapped(self._article())
         column = self._some(menu=0.15, advert=0.15) + article + self._some(sidebar=0.2, comments=0.5)
         column = f"<main>{column}</main>" if self._happens(self._tagged / 3) else column
         middle = self._some(sidebar=0.2) + self._wrapped(column) + self._some(sidebar=0.4)
@@ -158,7 +162,16 @@ class _Layout:
         bottom = self._some(advert=0.2, form=0.25, footer=0.9, notice=0.2)
         name = self._random.choice(_MISLEADING_NAMES) if self._happens(0.1) else ""
         inner = self._wrapped(top + self._wrapped(middle) + bottom)
-        return f'<html><body class="{name}">{inner}' if self._happens(0.94) else self._fragment()
+        return f'<html><body class="{name}">{inner}' if self._happens(0.9) else inner
+
+    def _stub(self) -> str:
+        """A well-marked page whose article is missing, empty or only a few words long."""
+        self._tagged = self._named = 1
+        blocks = "".join(self._kept(tag, 1, 6) for tag in ("h1", "p") if self._happens(0.5))
+        article = self._box("content", blocks) if self._happens(0.7) else ""
+        top = self._some(header=0.3, menu=0.7, notice=0.2, advert=0.4)
+        start = self._random.choice(["", "<html><body>"])
+        return start + top + article + self._some(sidebar=0.2, comments=0.2, footer=0.7)
 
     def _fragment(self) -> str:
         """A page that is nothing but its text."""
