@@ -5,7 +5,7 @@ which a training loader reads them. Both directions are projections, without a s
 """
 
 import base64
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -16,8 +16,6 @@ from reelmill.llm.chunks import ID_TYPE, SLICE_BYTES, SPLIT_PATTERN, ChunkEncode
 from reelmill.llm.tasks import from_bytes, sliced_udf, text_or_empty, to_bytes
 
 _NO_RANK = 1 << 32
-_REMEMBERED_PIECES = 2**17
-_LONGEST_REMEMBERED = 32
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -106,16 +104,8 @@ class Vocabulary:
     def _encoder(self) -> ChunkEncoder:
         split = regex.compile(SPLIT_PATTERN).findall
 
-        def merge(piece: str) -> tuple[int, ...]:
-            return tuple(merge_piece(piece.encode(), self.ranks))
-
-        recall = lru_cache(_REMEMBERED_PIECES)(merge)
-
         def encode_chunk(chunk: str) -> list[int]:
-            ids = []
-            for piece in split(chunk):
-                ids += recall(piece) if len(piece) <= _LONGEST_REMEMBERED else merge(piece)
-            return ids
+            return [i for piece in split(chunk) for i in merge_piece(piece.encode(), self.ranks)]
 
         return ChunkEncoder(lambda chunks: map(encode_chunk, chunks))
 

@@ -1,8 +1,8 @@
 """Tokenising each distinct word once, however often a corpus repeats it.
 
-Byte-level tokenizers first split a text by ``SPLIT_PATTERN``. Under that pattern a space before
-anything but white space always starts a piece, so a text may be cut there into chunks, and the
-chunks' ids joined, without changing a single id.
+Byte-level tokenizers first split a text by ``SPLIT_PATTERN``. Under that pattern a piece always
+starts at a space before anything but white space, and at an ASCII non-letter after an ASCII letter.
+A text may be cut there into chunks, and the chunks' ids joined, without changing a single id.
 """
 
 import os
@@ -32,27 +32,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _chunk_bounds(data: np.ndarray, bounds: np.ndarray, may_start: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces[_IS_NEVER_SPACE[data[spaces + 1]]]] = True
     # What follows a text's last byte belongs to the next text.
     is_cut[bounds - 1] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    is_cut[word_ends[may_start[data[word_ends]]]] = True
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
 class ChunkEncoder:
-    """Encodes texts through ``encode_chunks``, remembering a bounded number of its answers."""
+    """Encodes texts through ``encode_chunks``, remembering a bounded number of its answers.
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
+    ``special`` holds the characters of any special tokens, which must not be cut.
+    """
+
+    def __init__(
+        self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]], special: str = ""
+    ):
         self._encode_chunks = encode_chunks
+        self._may_start = np.array([b < 0x80 and chr(b) not in special for b in range(256)])
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds between texts."""
         data, bounds = to_bytes(texts)
-        cuts = _chunk_bounds(data, bounds)
+        cuts = _chunk_bounds(data, bounds, self._may_start)
         chunks = from_bytes(data, cuts).dictionary_encode()
         packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_bounds = to_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))

@@ -58,14 +58,16 @@ class _TextEncoder:
         """An encoder of distinct words, where the tokenizer's rules make that exact."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
+        special = "".join(token.content for token in added)
         is_exact = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and " " not in special
         )
-        return ChunkEncoder(self._id_lists) if is_exact else None
+        return ChunkEncoder(self._id_lists, special) if is_exact else None
 
     def _id_lists(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
