@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.names import quoted
 from reelmill.functions.reuse import bind
 
+LIST_TYPE = "array<string>"
+
 _RECORD_TYPE = "map<string,string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -49,14 +51,25 @@ def _mark_strings(json_text: Column) -> Column:
     return F.replace(json_text, F.lit('"'), F.lit('" '))
 
 
+def _without_repeats(parsed: Column) -> Column:
+    """Keep the last value of a key that the JSON text repeats."""
+    keys = F.map_keys(parsed)
+    last = F.filter(
+        F.map_entries(parsed),
+        lambda entry, at: at == F.size(keys) - F.array_position(F.reverse(keys), entry["key"]),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.map_from_entries(last)).otherwise(parsed)
+
+
 def _as_record(marked: Column) -> Column:
-    sources = F.transform_values(marked, lambda _, value: F.nvl(value, F.lit("null")))
+    sources = F.transform_values(_without_repeats(marked), lambda _, v: F.nvl(v, F.lit("null")))
     return F.transform_keys(sources, lambda key, _: F.substr(key, F.lit(2)))
 
 
 def parse_record(text: Column) -> Column:
     """Parse one JSON object into a record."""
-    return _as_record(F.from_json(_mark_strings(text), _RECORD_TYPE, _STANDARD_JSON))
+    return bind(F.from_json(_mark_strings(text), _RECORD_TYPE, _STANDARD_JSON), _as_record)
 
 
 def parse_record_array(text: Column) -> Column:

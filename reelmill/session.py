@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a key keeps the last value, rather than failing the job.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +22,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """Return a session of its own that differs from the caller's only by ``settings``."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master

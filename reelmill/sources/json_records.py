@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.cells import parse_record_array
 from reelmill.functions.reuse import bind, with_computed
-from reelmill.operators.ordering import with_places
 from reelmill.operators.skew import skew_join
 from reelmill.sources import large_files
 from reelmill.workspace import materialize
 
+# Outside its strings, JSON has only punctuation, numbers, true, false and null.
+_NOT_BETWEEN_STRINGS = r"[^\s\[\]{},:0-9.+\-Eaeflnrstu]"
+
 
 def _parsed(texts: DataFrame, block: Column, start: Column, records: Column) -> DataFrame:
     """Give the columns of a scan: the ``records`` from position ``start`` of a file's ``block``."""
@@ -33,40 +35,55 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _unescaped_quotes(text: Column) -> Column:
-    return F.regexp_count(F.regexp_replace(text, r"\\.", ""), F.lit('"'))
+def _numbered_pieces(pieces: DataFrame) -> DataFrame:
+    """Number pieces, each cut off by a closing brace, by the outermost object that they are in."""
+    plain = F.regexp_replace("text", r"\\.", "")
+    quoted = large_files.with_earlier_sum(pieces, "quotes", F.regexp_count(plain, F.lit('"')))
+    reopened = F.concat(F.when(F.col("quotes") % 2 == 1, '"').otherwise(""), plain, F.lit("}"))
+    bare = quoted.withColumn("bare", F.regexp_replace(reopened, r'"[^"]*+(?:"|\z)', ""))
+    opened = F.regexp_count("bare", F.lit(r"\{")) - F.regexp_count("bare", F.lit(r"\}"))
+    nested = large_files.with_earlier_sum(bare, "depth", opened)
+    ends_object = F.col("bare").endswith("}") & (F.col("depth") + opened <= 0)
+    return large_files.with_earlier_sum(nested, "record", ends_object.cast("int"))
 
 
-def _scan_large_arrays(spark: SparkSession, path: str) -> DataFrame:
+def _scan_large_arrays(pieces: DataFrame, path: str) -> DataFrame:
     """Cut arrays after each object, and complete every cut to an array that parses by itself."""
-    cuts = large_files.cut_large_files(spark, path, "}", _unescaped_quotes)
-    is_first = F.col("offset") == 0
-    bytes_left = F.col("file_length") - F.col("offset") - F.octet_length("text")
-    # A file that ends on a brace has one byte left here. It is cut off, and so gets no ending.
-    ending = F.when(bytes_left == 0, "").when(bytes_left > 1, "}]")
+    numbered = _numbered_pieces(pieces)
+    # After a lost quote or brace the rest of a file would pass for one object, so it is not joined.
+    ends_open = large_files.of_last_piece((F.col("quotes") % 2 == 1) | (F.col("depth") != 0))
+    is_broken = ends_open | F.bool_or(F.col("bare").rlike(_NOT_BETWEEN_STRINGS))
+    files = numbered.groupBy("file_path").agg(F.when(~is_broken, F.max("record")).alias("last"))
+    cut_off = large_files.files_ending_on_a_cut(pieces, path, ",").withColumn("is_cut", F.lit(True))
+    last = F.when(F.isnull("is_cut"), F.col("last")).alias("last")
+    files = materialize(files.join(cut_off, "file_path", "left").select("file_path", last))
+
+    splits = materialize(pieces.select("file_path", "split").distinct().join(files, "file_path"))
+    intact = numbered.join(splits.dropna(), ["file_path", "split"])
+    objects = large_files.mended(intact, "}", "last")
+    is_first = F.col("record") == 0
+    ending = F.when(F.col("record") == F.col("last"), "").otherwise("}]")
     array = F.concat(F.when(is_first, "").otherwise("[{}"), "text", ending)
     records = F.slice(parse_record_array(array), F.when(is_first, 1).otherwise(2), 1)
-    numbered = with_places(cuts, ["offset"], by=["file_path"])
-    parsed = materialize(_parsed(numbered, F.lit(0), F.col("place") - 1, records))
-    sound = skew_join(parsed, materialize(unreadable_files(parsed)), "file_path", "left_anti")
-    return sound.unionByName(parsed.where(F.isnull("records")))
+    parsed = materialize(_parsed(objects, F.lit(0), F.col("record"), records))
+
+    damaged = unreadable_files(parsed).union(files.where(F.isnull("last")).select("file_path"))
+    damaged = materialize(damaged)
+    sound = skew_join(parsed, damaged, "file_path", "left_anti")
+    return sound.unionByName(damaged, allowMissingColumns=True)
 
 
 def scan_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """Parse the files under ``path`` into rows of ``records``, which is null for damaged text.
 
-    A file must be wholly one JSON array of objects. If it is larger than an input split it is read
-    in parallel, for which its objects must not hold further objects. With ``json_lines``, each line
-    must be one object instead.
+    A file must be wholly one JSON array of objects; a large one is read in parallel, by the same
+    rules. With ``json_lines``, each line must be one object instead.
     """
     if json_lines:
         return _scan_lines(spark, path)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    texts = large_files.small_files(files).select("_metadata.file_path", "value")
-    scan = _parsed(texts, F.lit(0), F.lit(0), parse_record_array(F.col("value")))
-    if large_files.has_large_files(files):
-        return scan.unionByName(_scan_large_arrays(spark, path))
-    return scan
+    whole, pieces = large_files.read_texts(spark, path, "}")
+    scan = _parsed(whole, F.lit(0), F.lit(0), parse_record_array(F.col("text")))
+    return scan if pieces is None else scan.unionByName(_scan_large_arrays(pieces, path))
 
 
 def json_records(scan: DataFrame, *keep: str) -> DataFrame:

@@ -1,74 +1,109 @@
 """Reading one large JSON array or multi-line CSV file with many tasks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot tell
-whether it is inside a quoted text. Here the file is cut at every separator regardless. A running
-count of quotes then shows which cuts fell inside a quoted text, and those are mended. That takes
-two shuffles of the text, so it is done only for files larger than one input split.
+whether it is inside a quoted text. Here the file is cut into *pieces* at every separator anyway.
+Running counts over the pieces then show which cuts fell inside a record, and those are mended.
+
+That takes a shuffle of the text, so a file that is known to be small is read as one row instead.
+Either way its records meet the same parser, and the choice has no effect on the result.
 """
 
 from collections.abc import Callable
+from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.ordering import with_running_totals
-from reelmill.operators.skew import skew_join
 from reelmill.session import byte_setting
 from reelmill.workspace import materialize
 
-_MAX_RECORD_BYTES = 64 * 2**20
+# The endings by which Spark knows a compressed file, whose true size is unknown.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# A file held as one row takes several times its size once it is parsed.
+_WHOLE_FILES_PER_SPLIT = 4
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_SPLIT = ["file_path", "split"]
+_EARLIER = (Window.unboundedPreceding, -1)
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
 def _is_large(spark: SparkSession) -> Column:
-    return F.col("_metadata.file_size") > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    limit = byte_setting(spark, "spark.sql.files.maxPartitionBytes") // _WHOLE_FILES_PER_SPLIT
+    return (F.col("_metadata.file_size") > limit) | _is_compressed()
 
 
-def small_files(scan: DataFrame) -> DataFrame:
-    """Restrict a file scan to the files within ``spark.sql.files.maxPartitionBytes``."""
-    return scan.where(~_is_large(scan.sparkSession))
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    lines = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
+    return materialize(
+        lines.where(_is_large(spark)).select(
+            "_metadata.file_path",
+            F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_length"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
+        )
+    )
 
 
-def has_large_files(scan: DataFrame) -> bool:
-    """Tell, from the listing alone, whether ``small_files`` leaves any file out."""
-    return scan.where(_is_large(scan.sparkSession)).rdd.getNumPartitions() > 0
+def read_texts(
+    spark: SparkSession, path: str, separator: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Return the whole ``text`` of each small file, and the pieces of any others."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    value = F.col("value")
+    text = F.when(value.startswith(_BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    whole = files.where(~_is_large(spark)).select("_metadata.file_path", text.alias("text"))
+    has_large = files.where(_is_large(spark)).rdd.getNumPartitions() > 0
+    return whole, _pieces(spark, path, separator) if has_large else None
 
 
-def cut_large_files(
-    spark: SparkSession, path: str, separator: str, count_quotes: Callable[[Column], Column]
+def _with_earlier(
+    pieces: DataFrame, name: str, total: Column, merge: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Cut the large files under ``path`` at each one-byte ``separator`` outside double quotes.
+    """Aggregate within each input split, and carry in what the file's earlier splits come to."""
+    earlier_splits = Window.partitionBy("file_path").orderBy("split").rowsBetween(*_EARLIER)
+    earlier_pieces = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(*_EARLIER)
+    by_split = pieces.groupBy(*_SPLIT).agg(total.alias(name))
+    carried = by_split.select(*_SPLIT, F.zeroifnull(total.over(earlier_splits)).alias("carried"))
+    running = merge(F.col("carried"), F.zeroifnull(total.over(earlier_pieces)))
+    return pieces.join(materialize(carried), _SPLIT).withColumn(name, running).drop("carried")
+
+
+def with_earlier_sum(pieces: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the sum of ``value`` over the file's earlier pieces."""
+    return _with_earlier(pieces.withColumn(name, value), name, F.sum(name), add)
+
+
+def with_earlier_max(pieces: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the greatest ``value`` of the file's earlier pieces, and at least 0."""
+    return _with_earlier(pieces.withColumn(name, value), name, F.max(name), F.greatest)
 
-    Returns each stretch of ``text`` with its ``file_path``, its byte ``offset`` and the unpacked
-    ``file_length``. The text is null where a stray quote would make it longer than any real record.
+
+def mended(pieces: DataFrame, separator: str, *keep: str) -> DataFrame:
+    """Join the pieces of each ``record`` number of a file into its ``text``."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    records = pieces.groupBy("file_path", "record", *keep)
+    return records.agg(F.array_join(in_order, separator).alias("text"))
+
+
+def of_last_piece(value: Column | str) -> Column:
+    """Aggregate a file's pieces to the value of the last."""
+    return F.max_by(value, F.struct("split", "place"))
+
+
+def files_ending_on_a_cut(pieces: DataFrame, path: str, other_byte: str) -> DataFrame:
+    """List the files whose last byte is the separator, of which their pieces show no trace.
+
+    Only then do the pieces, with a separator after each, not exceed the file's length. For a
+    compressed file they are measured against its pieces when cut at some frequent ``other_byte``.
     """
-    lines = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
-    cut = lines.where(_is_large(spark)).select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("text"),
-        (F.octet_length("value") + 1).alias("bytes"),
-        (count_quotes(F.col("value")) % 2).alias("toggles"),
-    )
-    counted = with_running_totals(cut, ["place"], ["bytes", "toggles"], by=["file_path"])
-    # Pieces with an odd number of quotes pair up: one opens a stretch and the next closes it.
-    is_broken = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
-    stretch = F.when(is_broken, F.floor(F.col("toggles_before") / 2)).alias("stretch")
-    offset = F.col("bytes_before").alias("offset")
-    # The total counts a separator after the last piece, whether or not the file ends in one.
-    total = F.col("bytes_total")
-    length = F.when(total == F.col("file_size"), total).otherwise(total - 1).alias("file_length")
-    pieces = materialize(counted.select("file_path", length, offset, "text", "bytes", stretch))
-
-    key = ["file_path", "file_length", "stretch"]
-    broken = pieces.where(F.isnotnull("stretch"))
-    spans = broken.groupBy(*key).agg(F.min("offset").alias("offset"), F.sum("bytes").alias("bytes"))
-    plausible = spans.where(F.col("bytes") <= _MAX_RECORD_BYTES)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
-    texts = (
-        skew_join(broken, plausible, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.array_join(in_order, separator).alias("text"))
-    )
-    whole = pieces.where(F.isnull("stretch"))
-    return whole.unionByName(spans.join(texts, key, "left")).drop("bytes", "stretch")
+    recut = pieces.sparkSession.read.text(path, lineSep=other_byte, recursiveFileLookup=True)
+    recut = recut.where(_is_compressed()).selectExpr("_metadata.file_path", "value AS text")
+    spanned = F.sum(F.octet_length("text") + 1)
+    unpacked = recut.groupBy("file_path").agg((spanned - 1).alias("unpacked"))
+    files = pieces.groupBy("file_path", "file_length").agg(spanned.alias("spanned"))
+    measured = files.join(unpacked, "file_path", "left")
+    return measured.where("spanned = coalesce(file_length, unpacked)").select("file_path")

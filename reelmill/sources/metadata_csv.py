@@ -3,14 +3,13 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmill.functions import patterns
 from reelmill.functions.literals import nested_literal
-from reelmill.functions.names import named
-from reelmill.functions.reuse import with_computed
+from reelmill.functions.names import quoted
+from reelmill.functions.reuse import bind, with_computed
 from reelmill.sources import large_files
 
 METADATA_COLUMNS = (
@@ -40,9 +39,8 @@ METADATA_COLUMNS = (
 # The fields that stand for a missing value, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null")
 
-# A record in which quotes only enclose whole fields.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+# A quote opens only at the start of a field, and a doubled one reads as closing and reopening.
+_QUOTED = r'(?:"[^"]*+")*+'
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
@@ -52,19 +50,59 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first.value])) if first else []
 
 
-def _read_large_files(
-    spark: SparkSession, path: str, schema: StructType, line_separator: str | None
-) -> DataFrame:
-    cuts = large_files.cut_large_files(spark, path, "\n", lambda t: F.regexp_count(t, F.lit('"')))
-    if line_separator != "\n":
-        cuts = cuts.withColumn("text", F.regexp_replace("text", r"\r(?=\n|\z)", ""))
-    text, is_header = F.col("text"), F.col("offset") == 0
-    parsed = with_computed(cuts, "fields", F.from_csv(text, schema.toDDL(), {"escape": '"'}))
-    is_expected = ~is_header | (F.col("fields") == F.struct(*map(F.lit, schema.names)))
-    is_sound = patterns.contains(text, patterns.whole(_RECORD)) & is_expected
-    problem = F.format_string("stray quote or wrong header in %s at byte %d", "file_path", "offset")
-    is_row = F.when(is_sound, ~is_header & (text != "")).otherwise(F.raise_error(problem))
-    return parsed.where(is_row).select("file_path", "fields.*")
+def _record(separator: str) -> str:
+    """The pattern of a record that leaves no quote open."""
+    field = f'{_QUOTED}(?!")[^,{separator}]*+'
+    return f"{field}(?:,{field})*+"
+
+
+def _open_quote_error() -> Column:
+    return F.raise_error(F.format_string("a quote is never closed in %s", "file_path"))
+
+
+def _records_of_whole_files(files: DataFrame, separator: str) -> DataFrame:
+    ended = F.concat("text", F.lit(separator))
+    found = F.regexp_extract_all(ended, F.lit(rf"\G({_record(separator)}){separator}"))
+
+    def complete(records: Column) -> Column:
+        covered = F.octet_length(F.array_join(records, separator))
+        return F.when(covered == F.octet_length("text"), records).otherwise(_open_quote_error())
+
+    return files.select("file_path", F.posexplode(bind(found, complete)).alias("record", "text"))
+
+
+def _records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Join up the lines that end inside quotes.
+
+    A line either keeps, flips or settles whether a quote is open. So one is open after a line if
+    an odd number of lines have opened one since the last that settled the matter.
+    """
+    opens, stays_open = (
+        ~F.concat(F.lit(start), "text").rlike(patterns.whole(_record(separator)))
+        for start in ("", '"')
+    )
+    lines = lines.withColumns({"opens": opens.cast("int"), "settles": opens == stays_open})
+    lines = large_files.with_earlier_sum(lines, "opened", F.col("opens"))
+    since_here = F.when(F.col("settles"), F.col("opened"))
+    lines = large_files.with_earlier_max(lines, "settled", since_here)
+    is_open = (F.col("opened") + F.col("opens") - F.coalesce(since_here, "settled")) % 2 == 1
+    lines = large_files.with_earlier_sum(lines, "record", (~is_open).cast("int"))
+
+    # This fails before the whole rest of a file is gathered as one record.
+    files = lines.groupBy("file_path").agg(large_files.of_last_piece(is_open).alias("is_open"))
+    files.where("is_open").select(_open_quote_error()).collect()
+    return large_files.mended(lines, separator)
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        enclosed = F.regexp_replace(field, r'(?s)\A"((?:[^"]++|"")*+)".*+', "$1")
+        rest = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        content = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), content).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_QUOTED}[^,]*+),"))
+    return F.transform(fields, unquoted)
 
 
 def read_metadata_csv(
@@ -73,28 +111,31 @@ def read_metadata_csv(
     columns: Sequence[str] = METADATA_COLUMNS,
     line_separator: str | None = None,
 ) -> DataFrame:
-    """Read the files under ``path`` as ``file_path`` and text columns; nothing is trimmed.
+    r"""Read the files under ``path`` as ``file_path`` and text columns; nothing is trimmed.
 
     ``columns`` must be what the header of every file says (see ``header_columns``). A short record
-    is padded with nulls and a long one is cut, so that broken rows can be inspected. Line endings
-    are detected unless ``line_separator`` is given. A file larger than an input split is read in
-    parallel, for which its quotes must only enclose whole fields.
+    is padded with nulls and a long one is cut, so that broken rows can be inspected. A quote within
+    an unquoted field is ordinary text; one that opens a field and is never closed fails the job.
+    Records end in ``\n`` or ``\r\n`` unless ``line_separator`` is given, and line ends inside
+    quotes are kept as they are. A large file is read in parallel, by the same rules.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    files = spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        lineSep=line_separator,
-        mode="PERMISSIVE",
-        recursiveFileLookup=True,
+    separator = (line_separator or "\n")[-1]
+    whole, lines = large_files.read_texts(spark, path, separator)
+    records = _records_of_whole_files(whole, separator)
+    if lines is not None:
+        records = records.unionByName(_records_of_lines(lines, separator))
+    if line_separator != separator:
+        records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    parsed = with_computed(records, "fields", _fields(F.col("text")))
+
+    header, markers = (nested_literal(list(v), "array<string>") for v in (columns, NULL_MARKERS))
+    wrong_header = F.raise_error(F.format_string("unexpected header in %s", "file_path"))
+    is_row = (
+        F.when(F.col("record") > 0, F.col("text") != "")
+        .when(F.col("fields") != header, wrong_header)
+        .otherwise(False)
     )
-    rows = large_files.small_files(files).select("_metadata.file_path", "*")
-    if large_files.has_large_files(files):
-        rows = rows.union(_read_large_files(spark, path, schema, line_separator))
-    markers = nested_literal(list(NULL_MARKERS), "array<string>")
-    texts = ((name, named(name)) for name in columns)
-    return rows.withColumns({n: F.when(~F.array_contains(markers, t), t) for n, t in texts})
+    values = F.transform("fields", lambda field: F.when(~F.array_contains(markers, field), field))
+    rows = with_computed(parsed.where(is_row), "fields", values)
+    spread = (f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(columns))
+    return rows.selectExpr("file_path", *spread)

@@ -1,11 +1,13 @@
 """Reading real files. The damaged contents are made up for the tests."""
 
+import csv
 import gzip
+import io
 import json
 
 import pytest
 
-from reelmill.sources import json_records, metadata_csv, ratings_csv
+from reelmill.sources import json_records, large_files, metadata_csv, ratings_csv
 from tests import brute_force
 from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings, dicts_of, rows_of
 from tests.odd_data import odd_tables
@@ -33,10 +35,20 @@ def test_json_arrays_keep_file_and_record_order(spark, tmp_path, either_file_siz
     )
 
 
+def test_objects_may_hold_objects_and_repeat_keys(spark, tmp_path, either_file_size):
+    pages = [{"n": number} for number in range(10)]
+    pages[4]["crew"] = {"a": {"b": "} {"}, "c": {}, "d": "x" * 200}
+    (tmp_path / "pages.json").write_text(json.dumps(pages).replace('{"n": 7', '{"n": 0, "n": 7'))
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") == "EXCEPTION"
+    assert dicts_of(json_records.read_json_records(spark, str(tmp_path))) == pages
+
+
 def test_a_compressed_json_array_is_read(spark, tmp_path, either_file_size):
     pages = [{"n": number} for number in range(100)]
     (tmp_path / "pages.json.gz").write_bytes(gzip.compress(json.dumps(pages).encode()))
+    (tmp_path / "stray.json.gz").write_bytes(gzip.compress(json.dumps(pages).encode() + b"}"))
     assert dicts_of(json_records.read_json_records(spark, str(tmp_path))) == pages
+    assert large_files.read_texts(spark, str(tmp_path), "}")[0].isEmpty()
 
 
 def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, either_file_size):
@@ -90,11 +102,20 @@ def test_awkward_metadata_files_read_the_same_at_any_size(spark, tmp_path, eithe
     assert_same_rows(rows.drop("file_path"), expected)
 
 
-def test_a_stray_quote_in_a_split_file_is_an_error_rather_than_a_loss(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("id,title\n" + '1,12" Single\n2,Heat\n' * 6)
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        with pytest.raises(SPARK_FAILURES, match="stray quote"):
-            metadata_csv.read_metadata_csv(spark, str(tmp_path), ["id", "title"]).collect()
+@pytest.mark.parametrize("name", ["export.csv", "export.csv.gz"])
+def test_stray_quotes_and_quoted_line_ends_are_kept(spark, tmp_path, either_file_size, name):
+    fields = ['12" Single', '"a\r\nb"', '"x\n\n""y"",\n"', '"q"rest"', 'a""b', '""""', '"\n1,é"']
+    text = "id,title\n" + "".join(f"{a},{b}\n" for a in fields for b in fields)
+    content = ("\N{BYTE ORDER MARK}" + text).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    rows = metadata_csv.read_metadata_csv(spark, str(tmp_path), ["id", "title"])
+    assert_same_rows(rows.drop("file_path"), list(csv.reader(io.StringIO(text, newline="")))[1:])
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path, either_file_size):
+    (tmp_path / "export.csv").write_text('id,title\n1,"Heat\n' + "2,Up\n" * 30)
+    with pytest.raises(SPARK_FAILURES, match="never closed in .*export.csv"):
+        metadata_csv.read_metadata_csv(spark, str(tmp_path), ["id", "title"]).collect()
 
 
 def test_every_rating_line_is_accounted_for(spark, tmp_path):
