@@ -53,7 +53,7 @@ def component_leaders(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` with its ``component``, the lowest node in it, and that one's ``size``."""
+    """Label each ``node`` with its ``component``, named by the lowest node, and its ``size``."""
     labels = component_leaders(edges, edges_per_task)
     summary = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

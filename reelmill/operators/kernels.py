@@ -70,20 +70,23 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _sparse_product(
     codes: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, needed: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Count how often each anchor precedes each other item in a basket, a few anchors at a time.
+    """Count the baskets in which each anchor meets each other item, a few anchors at a time.
 
-    ``codes`` holds all baskets end to end, each starting with its ``anchors`` items. Yields rows of
-    anchor, other item and count, where the count is at least what is ``needed`` for the anchor.
+    ``codes`` holds all baskets end to end, each starting with its ``anchors`` items. Those meet the
+    rest of the basket or, if there is no rest, each other. Yields rows of anchor, other item and
+    count, where the count is at least what is ``needed`` for the anchor.
     """
     ends = np.cumsum(lengths)
     places = _ranges(ends - lengths, anchors)
+    rests, stops = np.repeat(ends - lengths + anchors, anchors), np.repeat(ends, anchors)
+    firsts = np.where(rests < stops, rests, places + 1)
     order = np.argsort(codes[places])
-    places, tails = places[order], (np.repeat(ends, anchors) - places - 1)[order]
-    work = np.cumsum(np.bincount(codes[places], tails))
-    cuts = np.flatnonzero(np.diff(work[codes[places]] // _PRODUCTS_PER_STEP)) + 1
-    for place, tail in zip(np.split(places, cuts), np.split(tails, cuts)):
-        cells = np.repeat(codes[place].astype(np.int64) << 32, tail)
-        cells, counts = np.unique(cells | codes[_ranges(place + 1, tail)], return_counts=True)
+    anchor, firsts, tails = codes[places][order], firsts[order], (stops - firsts)[order]
+    work = np.cumsum(np.bincount(anchor, tails))
+    cuts = np.flatnonzero(np.diff(work[anchor] // _PRODUCTS_PER_STEP)) + 1
+    for some, first, tail in zip(*(np.split(each, cuts) for each in (anchor, firsts, tails))):
+        cells = np.repeat(some.astype(np.int64) << 32, tail)
+        cells, counts = np.unique(cells | codes[_ranges(first, tail)], return_counts=True)
         enough = np.flatnonzero(counts >= needed[cells >> 32])
         yield np.stack([*np.divmod(cells[enough], 1 << 32), counts[enough]])
 
@@ -91,56 +94,48 @@ def _sparse_product(
 class _TileItems:
     """The items of a tile, coded 0, 1, ..., and what is known of their whole audiences."""
 
-    def __init__(self, tile: pa.Table, slice_size: int):
+    def __init__(self, tile: pa.Table):
         entries = pc.list_flatten(tile["item"]).combine_chunks().dictionary_encode()
         self.ids, self.codes = entries.dictionary.to_numpy(), entries.indices.to_numpy()
         self.size, self.flags = np.empty((2, len(self.ids)), np.int64)
         self.size[self.codes] = pc.list_flatten(tile["size"]).to_numpy()
         self.flags[self.codes] = pc.list_flatten(tile["flags"]).to_numpy()
-        self.is_sliced = self.size > slice_size
 
     def flagged(self, item: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Count the flagged members that both items have."""
         return np.bitwise_count(self.flags[item] & self.flags[other]).astype(np.int64)
 
-    def contenders(self, pairs: np.ndarray, min_shared: int, top: int) -> np.ndarray:
-        """Keep each item's best pairs among those whose count is final, and all the others."""
-        item, other, counted = pairs
-        shared = counted + self.flagged(item, other)
-        is_partial = self.is_sliced[item] & self.is_sliced[other]
+    def best(self, pairs: np.ndarray, top: int) -> np.ndarray:
+        """Keep each item's ``top`` pairs."""
+        item, other, shared = pairs
         similarity = shared / (self.size[item] + self.size[other] - shared)
-        final = np.flatnonzero(~is_partial & (shared >= min_shared))
-        final = final[np.lexsort((self.ids[other[final]], -similarity[final], item[final]))]
-        place = np.arange(len(final)) - np.searchsorted(item[final], item[final])
-        return pairs[:, np.concatenate([final[place < top], np.flatnonzero(is_partial)])]
+        order = np.lexsort((self.ids[other], -similarity, item))
+        place = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+        return pairs[:, order[place < top]]
 
 
-def tile_overlaps(tile: pa.Table, min_shared: int, top: int, slice_size: int) -> pa.Table:
-    """Count one tile's audience overlaps and return those that can still reach a top list.
-
-    An anchor whose audience is within ``slice_size`` is all in this tile, so its counts are final,
-    and only each item's best few leave the task. Larger anchors return their partial counts.
-    """
-    items = _TileItems(tile, slice_size)
+def tile_overlaps(tile: pa.Table, min_shared: int, top: int) -> pa.Table:
+    """Count one tile's audience overlaps. They are final, so only each item's best are returned."""
+    items = _TileItems(tile)
     every = np.arange(len(items.ids))
-    needed = np.where(items.is_sliced, 1, min_shared - items.flagged(every, every))
+    needed = min_shared - items.flagged(every, every)
     lengths = pc.list_value_length(tile["item"]).to_numpy()
 
     held, room = [], _PRODUCTS_PER_STEP
     for pairs in _sparse_product(items.codes, lengths, tile["anchors"].to_numpy(), needed):
+        pairs[2] += items.flagged(pairs[0], pairs[1])
+        pairs = pairs[:, pairs[2] >= min_shared]
         held += [pairs, pairs[[1, 0, 2]]]
         room -= pairs.shape[1]
         if room < 0:
-            held = [items.contenders(np.hstack(held), min_shared, top)]
+            held = [items.best(np.hstack(held), top)]
             room = max(_PRODUCTS_PER_STEP, held[0].shape[1])
-    item, other, counted = items.contenders(np.hstack(held), min_shared, top)
+    item, other, shared = items.best(np.hstack(held), top)
     return pa.table(
         {
-            "part": pa.repeat(tile["part"][0], len(item)),
             "item": items.ids[item],
             "other": items.ids[other],
             "sizes": items.size[item] + items.size[other],
-            "flagged": items.flagged(item, other),
-            "counted": counted,
+            "shared": shared,
         }
     )
