@@ -4,13 +4,21 @@ from collections.abc import Sequence
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.literals import literal_table, nested_literal
 from reelmill.functions.names import named
 
 # Per-task summaries are merged in this many groups first, so no task receives all of them.
 _MERGE_GROUPS = 256
+_MAX_COUNTERS = 100_000
+
+
+def _exactly_frequent(values: DataFrame, min_share: float) -> DataFrame:
+    counts = values.groupBy("value").agg(F.count("*").alias("estimate"))
+    totalled = counts.withColumn("total", values.agg(F.count("*")).scalar())
+    return totalled.where(F.col("estimate") >= F.col("total") * min_share)
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -18,11 +26,14 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
     Returns ``value``, its ``estimate`` and the ``total`` of non-null values. Estimates are off by
     less than a quarter of ``min_share`` of the total. So every value at or above the share is
-    there, none below half of it is, and there are at most ``2 / min_share`` rows.
+    there, none below half of it is, and there are at most ``2 / min_share`` rows. A share too
+    small for a sketch of reasonable size is counted exactly instead.
     """
     # A frequent-items sketch with n counters errs by at most 3.5 / n of the total.
-    counters = F.lit(ceil(16 / min_share))
-    value = named(column)
+    size, value = ceil(16 / min_share), named(column)
+    if size > _MAX_COUNTERS:
+        return _exactly_frequent(df.select(value.alias("value")).dropna(), min_share)
+    counters = F.lit(size)
     partial = (
         df.where(value.isNotNull())
         .groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
@@ -41,19 +52,40 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     return estimates.where(F.col("estimate") >= F.col("total") * (0.75 * min_share))
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Estimate the quartiles of several columns in one pass, each to 1/``accuracy`` in rank."""
+def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 2_000) -> DataFrame:
+    """Estimate the quartiles of several columns in one pass, each to 1/``accuracy`` in rank.
+
+    Each group of tasks reduces its values to a grid of quantiles. The quartiles are those of all
+    grids' points, weighted by their groups' sizes; either step may take half of the error.
+    """
+    points = 2 * accuracy
+    shares = nested_literal([step / points for step in range(1, points + 1)], "array<double>")
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("value_count"),
-            F.percentile_approx(named(name).cast("double"), [0.25, 0.5, 0.75], accuracy).alias("q"),
+            F.count(named(name)).alias("weight"),
+            F.percentile_approx(named(name).cast("double"), shares, points).alias("grid"),
         )
         for name in columns
     ]
-    rows = df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    quartiles = (F.get("q", place).alias(name) for place, name in enumerate(("q1", "median", "q3")))
-    return rows.select("column_name", "value_count", *quartiles)
+    groups = df.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+    grids = groups.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    # These rows keep a column without values in the result.
+    unweighted = [{"column_name": name, "weight": 0} for name in columns]
+    schema = "column_name string, weight bigint, value double"
+    weighted = grids.select("column_name", "weight", F.explode("grid").alias("value"))
+    weighted = weighted.union(literal_table(df.sparkSession, unweighted, schema))
+    column = Window.partitionBy("column_name")
+    ranked = weighted.withColumn(
+        "share",
+        F.try_divide(F.sum("weight").over(column.orderBy("value")), F.sum("weight").over(column)),
+    )
+    quartiles = (
+        F.min(F.when(F.col("share") >= share, F.col("value"))).alias(name)
+        for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+    )
+    count = F.expr(f"sum(weight) div {points}").alias("value_count")
+    return ranked.groupBy("column_name").agg(count, *quartiles)
 
 
 def distinct_sketches(df: DataFrame, key: str, column: str, precision: int = 12) -> DataFrame:

@@ -5,9 +5,10 @@ Here one side is nearly always an aggregate on the join key (one row per film, p
 rules that out. So hot keys are found and salted explicitly.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from math import ceil
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +21,19 @@ from reelmill.operators.sketches import frequent_values
 _SLICE = "_slice"
 _KEY = "_key"
 
-# No key below this share is salted, which limits the list of hot keys to 10,000 hashes.
-_MIN_HOT_SHARE = 1 / 5_000
 _SLICES_PER_PARTITION = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hot values of a join key, by hash, and the number of slices to cut each into."""
+    """The hashes of a join key's hot values, by the number of slices to cut each into.
+
+    A value is hot if it has one task's share of the rows, so there are at most two per task.
+    """
 
     keys: tuple[StructField, ...]
-    hot_hashes: tuple[int, ...] = ()
-    slices: int = 1
+    hot_hashes: Mapping[int, list[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, df: DataFrame, keys: str | Iterable[str]) -> "Salting":
@@ -42,12 +43,12 @@ class Salting:
             return unsalted
         partitions = shuffle_partitions(df)
         hashes = df.select(unsalted._hash().alias("hash"))
-        hot = frequent_values(hashes, "hash", max(1 / partitions, _MIN_HOT_SHARE)).collect()
-        if not hot:
-            return unsalted
-        top_share = max(row.estimate / row.total for row in hot)
-        slices = ceil(top_share * partitions * _SLICES_PER_PARTITION)
-        return cls(unsalted.keys, tuple(row.value for row in hot), slices)
+        by_slices = defaultdict(list)
+        for value, estimate, total in frequent_values(hashes, "hash", 1 / partitions).collect():
+            needed = min(estimate / total * partitions * _SLICES_PER_PARTITION, estimate)
+            if needed > 1:
+                by_slices[2 ** ceil(log2(needed))].append(value)
+        return cls(unsalted.keys, dict(by_slices))
 
     @property
     def columns(self) -> list[str]:
@@ -74,7 +75,8 @@ class Salting:
         return F.xxhash64(*(named(key.name).try_cast(key.dataType) for key in self.keys))
 
     def _slice_count(self) -> Column:
-        return F.when(self._hash().isin(*self.hot_hashes), self.slices).otherwise(1)
+        counts = (F.when(self._hash().isin(hashes), n) for n, hashes in self.hot_hashes.items())
+        return F.coalesce(*counts, F.lit(1))
 
 
 def skew_join(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.operators.sizing import spread
+from reelmill.operators.skew import Salting
 from tests.helpers import assert_same_rows, changed_settings, plan_of, rows_of, table
 
 
@@ -33,6 +34,14 @@ def test_salting_spreads_hot_keys_over_tasks(spark, without_broadcast):
     assert per_task < 30_000 / 4
 
 
+def test_a_key_above_one_tasks_share_is_split_at_any_number_of_tasks(spark, without_broadcast):
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("if(id % 10000 = 0, -1, id) AS key")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        salting = Salting.of(rows, "key")
+    slices = salting.scatter(rows).where("key = -1 OR _slice > 0").distinct()
+    assert rows_of(slices) == [(-1, number) for number in range(8)]
+
+
 def test_even_keys_are_not_salted(spark, without_broadcast):
     assert "_slice" not in plan_of(ops.skew_join(_lookup(spark).drop("id"), _lookup(spark), "key"))
 

@@ -133,3 +133,10 @@ def test_frequent_values_keep_their_promise_when_the_sketch_overflows(spark):
     assert {value for value, count in counts.items() if count >= share * len(values)} <= set(found)
     assert all(counts[value] >= share * len(values) / 2 for value in found)
     assert all(abs(found[value] - counts[value]) < share * len(values) / 4 for value in found)
+
+
+def test_approximate_quartiles_hold_their_bound_across_unequal_groups_of_tasks(spark):
+    values = spark.range(0, 900_000, 1, 3).union(spark.range(900_000, 1_000_000, 1, 20))
+    (row,) = ops.approx_quartiles(values, ["id"]).collect()
+    assert row.value_count == 1_000_000
+    assert row[2:] == pytest.approx((250_000, 500_000, 750_000), abs=501)
