@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import as_names, named, quoted, value_label
@@ -19,6 +19,12 @@ def group_count(df: DataFrame, keys: Iterable[str], column: str, out: str = "cou
     return df.dropna(subset=groups).groupBy(*groups).agg(F.count(quoted(column)).alias(out))
 
 
+def checksum(df: DataFrame) -> Column:
+    """Aggregate all columns of ``df`` to one number that does not depend on the order of rows."""
+    nulls = (named(name).isNull() for name in df.columns)
+    return F.xxhash64(F.sum(F.xxhash64(*map(named, df.columns), *nulls).cast("decimal(28,0)")))
+
+
 def frequencies(df: DataFrame, columns: str | Iterable[str], out: str = "count") -> DataFrame:
     """Count the rows per distinct value, null included, in no order. A list counts as a whole."""
     return df.groupBy(*map(quoted, as_names(columns))).agg(F.count("*").alias(out))

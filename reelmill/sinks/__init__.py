@@ -1,10 +1,12 @@
 """Writing tables: to Parquet folders or a SQL database, at once, in chunks or as versions."""
 
-from reelmill.sinks.chunked import load_in_chunks
+from reelmill.sinks.chunked import ledger_of, load_in_chunks
 from reelmill.sinks.database import Database, DatabaseTable
 from reelmill.sinks.loads import (
     LoadReport,
     append_table,
+    audit_of,
+    audit_rows,
     load_audit,
     replace_table,
     set_aside,
@@ -27,6 +29,9 @@ __all__ = [
     "append_table",
     "as_store",
     "as_table",
+    "audit_of",
+    "audit_rows",
+    "ledger_of",
     "load_audit",
     "load_in_chunks",
     "replace_table",

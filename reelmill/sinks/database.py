@@ -1,7 +1,9 @@
 """Tables in a SQL database, reached over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -59,12 +61,26 @@ class Database:
         """Return the table of that name, which need not exist yet."""
         return DatabaseTable(self, name)
 
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator["Transaction"]:
+        """Gather writes, and publish them together if the block ends without an error."""
+        change = Transaction(spark, self)
+        try:
+            yield change
+            change.publish()
+        finally:
+            change.close()
+
     def connection_options(self) -> dict[str, str]:
         """Return the options with which Spark's JDBC source connects."""
         given = {"url": self.url, "user": self.user, "password": self.password}
         return {key: value for key, value in given.items() if value is not None} | {**self.options}
 
 
+def _dialect(spark: SparkSession, database: Database):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+
+
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [each for each in schema if isinstance(each.dataType, (ArrayType, MapType, StructType))]
 
@@ -76,29 +92,23 @@ class DatabaseTable:
     database: Database
     name: str
 
-    def save(self, df: DataFrame, mode: str) -> int:
-        """Write in a Spark save mode, and return the number of rows written.
+    def side_table(self, label: str) -> "DatabaseTable":
+        """Return a table about this one, in the same database."""
+        return self.database.table(f"{self.name}_{label}")
 
-        The rows are staged first, so that the few connections do not limit how many tasks compute
-        them. Each task commits its own transaction, so an executor lost just after committing has
-        its rows inserted twice. The table's row count is therefore checked. A load that owns the
-        whole table is then repeated; an append can only fail.
-        """
-        spark = df.sparkSession
-        as_json = {each.name: F.to_json(named(each.name)) for each in _nested_fields(df.schema)}
-        rows = materialize(df.withColumns(as_json))
-        sent, before = rows.count(), 0
-        if mode == "append":
-            self._writer(rows.limit(0)).save(mode=mode)
-            before = self._select(spark, "COUNT(*)")[0]
-        for _ in range(1 if mode == "append" else _MAX_ATTEMPTS):
-            self._writer(rows).save(mode=mode)
-            added = self._select(spark, "COUNT(*)")[0] - before
-            if added == sent:
-                return sent
-            log.warning("sent %d rows to %s but it gained %d", sent, self.name, added)
-            mode = "overwrite"
-        raise RuntimeError(f"table {self.name} does not hold exactly the rows that were sent")
+    def exists(self, spark: SparkSession) -> bool:
+        """Tell whether the table is there."""
+        with self.database.transaction(spark) as change:
+            return change.has_table(self)
+
+    def row_count(self, spark: SparkSession) -> int:
+        """Have the database count the table's rows."""
+        return self._select(spark, "COUNT(*)")[0]
+
+    def save(self, df: DataFrame, mode: str) -> int:
+        """Write in a Spark save mode, wholly or not at all, and return the number of rows."""
+        with self.database.transaction(df.sparkSession) as change:
+            return change.save(self, df, mode)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Read the table in parallel ranges of its first integer column.
@@ -109,8 +119,7 @@ class DatabaseTable:
         fields = schema or self._load(spark, **options).schema
         split = next((each for each in fields if isinstance(each.dataType, IntegralType)), None)
         if split:
-            dialects = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-            column = dialects.get(self.database.url).quoteIdentifier(split.name)
+            column = _dialect(spark, self.database).quoteIdentifier(split.name)
             low, high = self._select(spark, f"MIN({column})", f"MAX({column})")
             if low is not None:
                 options |= {"partitionColumn": split.name, "lowerBound": low, "upperBound": high}
@@ -133,3 +142,87 @@ class DatabaseTable:
         """Have the database itself compute aggregates over the table."""
         columns = ", ".join(f"{each} AS result_{place}" for place, each in enumerate(aggregates))
         return self._load(spark, query=f"SELECT {columns} FROM {self.name}").collect()[0]
+
+
+class Transaction:
+    """Writes to one database that take effect together.
+
+    Each Spark task commits its own rows, so an executor lost just after committing has them
+    inserted twice. Tasks therefore fill a staging table, anew until its count is right, and only
+    the database itself moves rows into the real one. Where table definitions are transactional, as
+    in PostgreSQL, readers never see a table missing or half loaded.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self._spark, self._database, self._dialect = spark, database, _dialect(spark, database)
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        self._connection = self._dialect.createConnectionFactory(self._options("none")).apply(-1)
+        self._staged: list[DatabaseTable] = []
+        self._statements: list[str] = []
+
+    def has_table(self, table: DatabaseTable) -> bool:
+        """Tell whether a table exists, leaving aside what is yet to be published."""
+        return self._jdbc.JdbcUtils.tableExists(self._connection, self._options(table.name))
+
+    def save(self, table: DatabaseTable, df: DataFrame, mode: str) -> int:
+        """Prepare a write in a Spark save mode, and return its number of rows."""
+        as_json = {each.name: F.to_json(named(each.name)) for each in _nested_fields(df.schema)}
+        encoded, exists = df.withColumns(as_json), self.has_table(table)
+        if exists and mode == "errorifexists":
+            # Spark refuses, with the same error as for any other kind of table.
+            table._writer(encoded).save(mode=mode)
+        staging = table.side_table(f"staged_{uuid.uuid4().hex[:8]}")
+        # Stored first, so that the few connections do not limit how many tasks compute the rows.
+        rows = materialize(encoded)
+        count = self._stage(rows, staging)
+        if exists and mode == "overwrite":
+            self._statements.append(self._dialect.dropTable(table.name))
+        if not exists or mode == "overwrite":
+            self._statements.append(self._definition(table, rows))
+        columns = ", ".join(map(self._dialect.quoteIdentifier, df.columns))
+        copy = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name}"
+        self._statements.append(copy)
+        return count
+
+    def publish(self) -> None:
+        """Make all prepared writes take effect, or none."""
+        self._connection.setAutoCommit(False)
+        try:
+            for statement in self._statements:
+                self._connection.createStatement().executeUpdate(statement)
+            self._connection.commit()
+        finally:
+            self._connection.rollback()
+            self._connection.setAutoCommit(True)
+
+    def close(self) -> None:
+        """Drop what is left of this transaction's own staging tables, and disconnect."""
+        try:
+            for staging in filter(self.has_table, self._staged):
+                drop = self._dialect.dropTable(staging.name)
+                self._connection.createStatement().executeUpdate(drop)
+        finally:
+            self._connection.close()
+
+    def _stage(self, rows: DataFrame, staging: DatabaseTable) -> int:
+        self._staged.append(staging)
+        sent = rows.count()
+        for _ in range(_MAX_ATTEMPTS):
+            staging._writer(rows).save(mode="overwrite")
+            arrived = staging.row_count(self._spark)
+            if arrived == sent:
+                return sent
+            log.warning("sent %d rows to %s but it has %d", sent, staging.name, arrived)
+        raise RuntimeError(f"table {staging.name} does not hold exactly the rows that were sent")
+
+    def _definition(self, table: DatabaseTable, rows: DataFrame) -> str:
+        """Return the statement with which Spark itself would create the table."""
+        options = self._options(table.name)
+        columns = self._jdbc.JdbcUtils.schemaString(
+            self._dialect, rows._jdf.schema(), False, options.createTableColumnTypes()
+        )
+        return f"CREATE TABLE {table.name} ({columns}) {options.createTableOptions()}"
+
+    def _options(self, table_name: str):
+        settings = {**self._database.connection_options(), "dbtable": table_name}
+        return self._jdbc.JdbcOptionsInWrite(self._spark._jvm.PythonUtils.toScalaMap(settings))

@@ -2,9 +2,10 @@
 
 import logging
 import time
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.literals import literal_table
 from reelmill.sinks.targets import Table, as_table
@@ -45,10 +46,25 @@ def append_table(df: DataFrame, target: Table | str) -> LoadReport:
     return _load(df, target, "append")
 
 
-def load_audit(df: DataFrame, target: Table | str) -> DataFrame:
-    """Replace the table and return one row of ``table_name``, ``rows_loaded`` and ``seconds``."""
+def audit_rows(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
+    """Present reports as rows of ``table_name``, ``rows_loaded`` and ``seconds``."""
     schema = "table_name string, rows_loaded bigint, seconds double"
-    return literal_table(df.sparkSession, [asdict(replace_table(df, target))], schema)
+    return literal_table(spark, [asdict(report) for report in reports], schema)
+
+
+def load_audit(df: DataFrame, target: Table | str) -> DataFrame:
+    """Replace the table, and return the load's row of ``audit_rows``.
+
+    That row is also stored with the table, where ``audit_of`` finds it.
+    """
+    audit = audit_rows(df.sparkSession, [replace_table(df, target)])
+    audit_of(target).save(audit, "overwrite")
+    return audit
+
+
+def audit_of(target: Table | str) -> Table:
+    """Return the table that holds the rows loaded and seconds taken by a target's last load."""
+    return as_table(target).side_table("audit")
 
 
 def set_aside(problems: DataFrame, target: Table | str) -> LoadReport:

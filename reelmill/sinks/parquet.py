@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill import filesystem
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -18,6 +20,14 @@ class ParquetTable:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def side_table(self, label: str) -> "ParquetTable":
+        """Return a table about this one. It lies inside, unseen by readers, and goes with it."""
+        return ParquetTable(f"{self.path.rstrip('/')}/_load/{label}")
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Tell whether the table is there."""
+        return filesystem.exists(spark, self.path)
+
     def save(self, df: DataFrame, mode: str) -> int:
         """Write in a Spark save mode, and return the number of rows written."""
         written = Observation()

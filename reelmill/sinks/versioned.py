@@ -7,6 +7,7 @@ deleted, so this also holds on object stores. There must be one writer at a time
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,24 @@ class VersionedTable:
         """Tell whether any version is complete."""
         return any(self.versions())
 
-    def commit(self, **parts: DataFrame) -> None:
-        """Write a new version. The main part is ``rows``; others are side tables."""
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Give the folder of a new version, which counts if the block ends without an error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
-        for name, df in parts.items():
-            df.write.parquet(f"{folder}/{name}")
+        yield folder
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
 
+    def commit(self, **parts: DataFrame) -> None:
+        """Write a new version. The main part is ``rows``; others are side tables."""
+        with self.new_version() as folder:
+            for name, df in parts.items():
+                df.write.parquet(f"{folder}/{name}")
+
+    def read_all(self, part: str) -> DataFrame:
+        """Read one part of all complete versions that have it, together."""
+        paths = (f"{folder}/{part}" for folder in self.versions())
+        return self.spark.read.parquet(*(p for p in paths if filesystem.exists(self.spark, p)))
+
     def read(self, part: str = "rows") -> DataFrame:
         """Read one part of the newest complete version."""
         folder = next(self.versions(), None)
