@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.session import byte_setting
 from reelmill.sources.metadata_csv import METADATA_COLUMNS
 from reelmill.sources.ratings_csv import RATINGS_SCHEMA
 
+_SPLITS_PER_CORE = 4
+# By default a stream passes over a file that was written a week before its newest one.
+_ANY_AGE = "36500d"
 _EXPORT = ", ".join(["row_no bigint", *(f"{name} string" for name in METADATA_COLUMNS)])
 _FILES = "file_id bigint, file_name string, file_text string"
 
@@ -23,3 +27,12 @@ SCHEMAS = {
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table, a single file or a folder of files, by its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table as a stream of its files, in micro-batches of a few splits per core."""
+    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    batch_bytes = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism * split
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # Spark takes a plain path for a folder, whereas a pattern may also match a single file.
+    return reader.option("maxFileAge", _ANY_AGE).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -70,6 +70,13 @@ def scan_ratings_csv(
     return parse_rating_lines(lines.selectExpr("_metadata.file_path", "value AS line_text"))
 
 
+def worth_storing(parsed: DataFrame) -> DataFrame:
+    """Leave out the skipped lines, and the text of all but the rejected ones."""
+    status = F.col("status")
+    text = F.when(status == REJECTED, F.col("line_text"))
+    return parsed.where(status != SKIPPED).withColumn("line_text", text)
+
+
 def good_ratings(parsed: DataFrame, *keep: str) -> DataFrame:
     """Select the ``keep`` columns and the typed fields of the lines that load."""
     return parsed.where(F.col("status") == LOADED).select(*keep, *RATING_COLUMNS)

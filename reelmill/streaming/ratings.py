@@ -1,31 +1,34 @@
 """Loading and counting ratings as they arrive."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelmill import filesystem
 from reelmill import operators as ops
 from reelmill.functions.casts import epoch_date
+from reelmill.functions.literals import literal_table
 from reelmill.plans.ratings import half_star_counts
-from reelmill.sinks import VersionedTable
+from reelmill.sinks import KeyedTable
 from reelmill.sources import ratings_csv
 from reelmill.streaming.runner import StreamTarget, maintain_table, read_maintained
+from reelmill.workspace import materialize
 
 MAX_DAYS_LATE = 7
 
+_COUNTED_SCHEMA = f"{ratings_csv.RATINGS_SCHEMA}, day int, batch bigint"
+
 
 def start_line_load(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append a stream of CSV lines (``line_text``) to a table, each exactly once.
 
     Good and rejected lines are two partitions of the table, and are committed together.
     """
-    status = F.col("status")
-    parsed = (
-        ratings_csv.parse_rating_lines(lines)
-        .where(status != ratings_csv.SKIPPED)
-        .withColumn("line_text", F.when(status == ratings_csv.REJECTED, F.col("line_text")))
-    )
+    parsed = ratings_csv.worth_storing(ratings_csv.parse_rating_lines(lines))
     return target.writer(parsed).start(target.table_path, "parquet", partitionBy="status")
 
 
@@ -46,65 +49,51 @@ def read_rating_counts(films: DataFrame, target: StreamTarget) -> DataFrame:
     return ops.left_join_counts(films, counts, "kaggle_id", "movie_id")
 
 
-def _first_deliveries(batches: DataFrame) -> DataFrame:
-    """Emit each complete and timely rating in the micro-batch that first delivers it.
+def _counted_on(spark: SparkSession, target: StreamTarget, days: Iterable[int]) -> DataFrame:
+    """Read the distinct ratings so far of some days, without even listing those of other days."""
+    folder = f"{target.folder}/counted"
+    wanted = {f"day={day}" for day in days} & set(filesystem.child_names(spark, folder))
+    if not wanted:
+        return literal_table(spark, [], _COUNTED_SCHEMA)
+    reader = spark.read.schema(_COUNTED_SCHEMA).option("basePath", folder)
+    return reader.parquet(*(f"{folder}/{name}" for name in wanted))
+
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one
-    repeated row cannot pile up in a single task. Future-dated rows are gone before the watermark
-    sees them, so it trails the delivery day and never expires a rating that could still arrive.
+def _count_batch(accepted: DataFrame, batch_id: int, target: StreamTarget) -> None:
+    """Store the ratings that no earlier micro-batch had, and total their days anew.
+
+    Both writes replace what a stopped attempt at the same micro-batch left.
     """
-    rating_day = epoch_date(F.col("rated_epoch"))
-    timely = batches.dropna().where(F.datediff("batch_day", rating_day).between(0, MAX_DAYS_LATE))
-    times = {
-        # A watermark starts at 1970, and would take anything up to then for late.
-        "rated_at": F.timestamp_seconds(F.greatest("rated_epoch", F.lit(1))),
-        # In a stream, this is fixed per micro-batch, and is the same if that is repeated.
-        "seen_at": F.current_timestamp(),
-    }
-    return (
-        timely.withColumns(times)
-        .withWatermark("rated_at", f"{MAX_DAYS_LATE + 1} days")
-        .groupBy(*ratings_csv.RATING_COLUMNS, "rated_at")
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .select(rating_day.alias("rating_day"), "rating")
-    )
-
-
-def _add_to_days(table: VersionedTable, ratings: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch to the daily totals, passing over days that already include it."""
-    rows = ratings.groupBy("rating_day").agg(
-        F.count("*").alias("rating_count"),
-        F.sum("rating").alias("rating_sum"),
-        F.lit(batch_id).cast("bigint").alias("last_batch"),
-    )
-    if table.exists():
-        stored = table.read()
-        counted = stored.where(F.col("last_batch") >= batch_id)
-        rows = stored.unionByName(rows.join(counted, "rating_day", "left_anti"))
-    totals = rows.groupBy("rating_day").agg(
-        F.sum("rating_count").alias("rating_count"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.max("last_batch").alias("last_batch"),
-    )
-    table.commit(rows=totals)
+    spark = accepted.sparkSession
+    delivered = materialize(accepted.distinct())
+    # One value per calendar day.
+    days = [day for (day,) in delivered.select("day").distinct().collect()]
+    earlier = _counted_on(spark, target, days).where(F.col("batch") < batch_id).drop("batch")
+    fresh = delivered.join(earlier, delivered.columns, "left_anti").hint("rebalance", "day")
+    numbered = fresh.withColumn("batch", F.lit(batch_id))
+    writer = numbered.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{target.folder}/counted", "overwrite", partitionBy=["day", "batch"])
+
+    counted = _counted_on(spark, target, days)
+    by_day = counted.groupBy(F.date_from_unix_date("day").alias("rating_day"))
+    totals = by_day.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
+    KeyedTable(spark, target.table_path, ["rating_day"]).upsert(totals)
 
 
 def start_daily_totals(batches: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep a table of ratings per UTC day current, from deliveries in ``batch_day`` order.
+    """Keep a table of ratings per UTC day current.
 
-    A rating counts once, and only if it is delivered on its own day or within the next seven.
+    A rating counts once, and only if it is delivered on its own day or within the next seven. The
+    ratings that have counted are kept in a table by day rather than in streaming state. Deliveries
+    in ``batch_day`` order thus look back eight days at most, and one that comes out of order, which
+    a watermark would drop, is still counted right.
     """
-
-    def apply(ratings: DataFrame, batch_id: int) -> None:
-        _add_to_days(VersionedTable(ratings.sparkSession, target.table_path), ratings, batch_id)
-
-    writer = target.writer(_first_deliveries(batches))
-    return writer.outputMode("update").foreachBatch(apply).start()
+    rating_day = epoch_date(F.col("rated_epoch"))
+    timely = batches.dropna().where(F.datediff("batch_day", rating_day).between(0, MAX_DAYS_LATE))
+    accepted = timely.select(*ratings_csv.RATING_COLUMNS, F.unix_date(rating_day).alias("day"))
+    return target.writer(accepted).foreachBatch(partial(_count_batch, target=target)).start()
 
 
 def read_daily_totals(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Read each ``rating_day``'s current ``rating_count`` and ``mean_rating``."""
-    mean = (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating")
-    totals = VersionedTable(spark, target.table_path).read()
-    return totals.select("rating_day", "rating_count", mean)
+    return read_maintained(spark, ["rating_day"], target)

@@ -1,16 +1,23 @@
-"""Running a streaming job into a table, and replaying a stored table through one."""
+"""Running a streaming job into a table."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelmill import filesystem
 from reelmill.operators.sizing import fixed_partitions
+from reelmill.session import session_with
 from reelmill.sinks import KeyedTable
+from reelmill.sources.datasets import read_dataset, stream_dataset
+
+_POLL_SECONDS = 0.1
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -55,43 +62,25 @@ def read_maintained(spark: SparkSession, keys: Sequence[str], target: StreamTarg
     return KeyedTable(spark, target.table_path, keys).read()
 
 
-def halves(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Split all rows near the median of a column; rows where it is null go in the later half."""
-    middle = df.agg(F.percentile_approx(column, 0.5, 100)).first()[0]
-    is_early = (F.col(column) <= F.lit(middle)).eqNullSafe(True)
-    return df.where(is_early), df.where(~is_early)
-
-
-@contextmanager
-def _state_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Let a job that starts now keep no more state files than these rows call for."""
-    conf, key = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = conf.get(key)
-    conf.set(key, fixed_partitions(rows))
-    try:
-        yield
-    finally:
-        conf.set(key, usual)
-
-
-def replay(
-    waves: Iterable[DataFrame],
+def catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
     start: Callable[[DataFrame, StreamTarget], StreamingQuery],
     folder: str,
+    stop_after: int | None = None,
 ) -> StreamTarget:
-    """Feed stored rows to a streaming job in ``folder``, as for a backfill, wave by wave.
+    """Run a job on the files of a table that its checkpoint in ``folder`` has not yet seen.
 
-    The job stops after each wave and resumes from its checkpoint for the next. A wave that has
-    already landed in the folder is not fed again, so a replay is itself safe to repeat.
+    ``stop_after`` stops it as soon as so many micro-batches are done, as at the end of a
+    maintenance window. The job has a session of its own, whose state is kept off the heap and in
+    no more partitions than the table calls for.
     """
+    partitions = fixed_partitions(read_dataset(spark, data_dir, name))
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions, **_STATE_ON_DISK})
     target = StreamTarget(folder)
-    for number, wave in enumerate(waves):
-        spark, landing = wave.sparkSession, f"{folder}/inbox/wave-{number}"
-        if not filesystem.exists(spark, f"{landing}/_LANDED"):
-            wave.write.parquet(landing, "overwrite")
-            filesystem.create_marker(spark, f"{landing}/_LANDED")
-        stream = spark.readStream.schema(wave.schema).parquet(f"{folder}/inbox/*")
-        with _state_sized_for(wave):
-            job = start(stream, target)
-        job.awaitTermination()
+    job = start(stream_dataset(session, data_dir, name), target)
+    while not job.awaitTermination(_POLL_SECONDS):
+        if stop_after is not None and len(job.recentProgress) >= stop_after:
+            job.stop()
     return target

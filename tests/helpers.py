@@ -81,6 +81,15 @@ def write_data_dir(folder, **tables):
     return str(folder)
 
 
+def add_file(folder, name, rows):
+    """Add a file of rows to a table that is a folder of files, and return its path."""
+    files = Path(folder, f"{name}.parquet")
+    files.mkdir(parents=True, exist_ok=True)
+    path = files / f"part-{len(list(files.iterdir()))}.parquet"
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), path)
+    return path
+
+
 def read_rows(data_dir, name):
     """Read one table of a data folder as dicts, without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -1,46 +1,83 @@
 """Streaming jobs give the same table however the stream is cut, stopped or repeated."""
 
 import json
+import os
 from datetime import date, timedelta
 
+import pytest
+
+from reelmill import queries
+from reelmill.queries.sql import equivalent_sql
 from reelmill.sources import ratings_csv
 from reelmill.sources.datasets import SCHEMAS
 from reelmill.streaming import films, ratings
-from reelmill.streaming.runner import replay
-from tests.helpers import assert_same_rows, changed_settings, rows_of, table
+from reelmill.streaming.runner import catch_up
+from tests.helpers import (
+    add_file,
+    assert_same_rows,
+    changed_settings,
+    rows_of,
+    run_sql,
+    table,
+    write_data_dir,
+)
+from tests.odd_data import odd_tables
 
 DAY = 86_400
 
 
 def _replay_with_crashes(spark, folder, name, waves, start):
     """Run each wave as if the job died after writing its table but before noting that it had."""
-
-    def crash_and_restart(stream, target):
-        commits = folder / "checkpoint" / "commits"
-        start(stream, target).awaitTermination()
+    commits = folder / "checkpoint" / "commits"
+    for wave in waves:
+        add_file(folder, name, wave)
+        catch_up(spark, str(folder), name, start, str(folder))
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
-        return start(stream, target)
-
-    # Without the extra batch that only moves the watermark, the last batch is one with rows.
-    with changed_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        tables = (table(spark, SCHEMAS[name], wave) for wave in waves)
-        return replay(tables, crash_and_restart, str(folder))
-
-
-def test_a_replay_is_safe_to_repeat(spark, tmp_path):
-    wave = table(spark, SCHEMAS["rating_lines"], [(0, "a.csv", "1,2,3.0,4")])
-    for _ in range(2):
-        target = replay([wave], ratings.start_line_load, str(tmp_path))
-    assert ratings.read_line_load(spark, wave.schema, target).count() == 1
-
+        target = catch_up(spark, str(folder), name, start, str(folder))
+    return target
+
+
+@pytest.mark.parametrize(
+    "query, name",
+    [
+        (queries.stream_ratings_load, "rating_lines"),
+        (queries.stream_rating_distribution, "ratings"),
+        (queries.stream_film_dedup, "wiki_records"),
+        (queries.stream_daily_ratings, "rating_batches"),
+    ],
+)
+def test_a_rerun_takes_in_the_files_that_came_since(spark, tmp_path, query, name):
+    tables, growing, target = odd_tables(), tmp_path / "growing", f"{tmp_path}/job"
+    add_file(growing, "movie_metadata", tables["movie_metadata"])
+    add_file(growing, name, tables[name][1::2])
+    query(spark, str(growing), target)
+    late_file = add_file(growing, name, tables[name][::2])
+    os.utime(late_file, (DAY, DAY))
+
+    expected = run_sql(equivalent_sql(query.__name__), write_data_dir(tmp_path, **tables))
+    assert_same_rows(query(spark, str(growing), target), expected)
+
+
+def test_micro_batches_are_bounded_and_a_stop_between_them_loses_nothing(spark, tmp_path):
+    for line_id in range(5):
+        add_file(tmp_path, "rating_lines", [(line_id, "a.csv", "1,2,3.0,4")])
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        with changed_settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+            loaded = queries.stream_ratings_load(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(loaded) == [(line_id, 1, 2, 3.0, 4) for line_id in range(5)]
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 5
+
+
+def test_a_small_stream_keeps_few_state_files_and_leaves_the_session_alone(spark, tmp_path):
+    def start(stream, target):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        return ratings.start_rating_counts(stream, target)
 
-def test_a_small_replay_keeps_few_state_files(spark, tmp_path):
-    wave = spark.range(3).selectExpr("id AS user_id", "id AS movie_id", "4D AS rating")
+    add_file(tmp_path, "ratings", [(1, 1, 4.0, 0)])
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        replay([wave], ratings.start_rating_counts, str(tmp_path))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        catch_up(spark, str(tmp_path), "ratings", start, str(tmp_path))
     partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
 
