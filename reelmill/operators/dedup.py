@@ -1,7 +1,7 @@
 """Choosing one row per key. Null keys form one group.
 
 The choice is an aggregate, so each task forwards only its own best row for a key, however many
-copies there are.
+copies there are. Rows travel whole, so select the columns that are needed first.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,14 +13,16 @@ from reelmill.functions.names import as_names, quoted
 from reelmill.operators.columns import select_columns
 from reelmill.operators.skew import skew_join
 
+_ROW = "_row"
+
 
 def _one_per_key(
-    df: DataFrame, keys: list[str], order: str, pick: Callable[[str, str], Column]
+    df: DataFrame, keys: list[str], order: str, pick: Callable[[Column, str], Column]
 ) -> DataFrame:
-    # One aggregate per column, rather than one over the row, lets Spark prune unused columns.
-    picks = [pick(quoted(name), quoted(order)) for name in df.columns if name not in keys]
-    picked = df.groupBy(*map(quoted, keys)).agg(*picks)
-    return select_columns(picked.toDF(*keys, *(n for n in df.columns if n not in keys)), df.columns)
+    others = [name for name in df.columns if name not in keys]
+    row = pick(F.struct(*map(quoted, others)), quoted(order))
+    picked = df.groupBy(*map(quoted, keys)).agg(row.alias(_ROW))
+    return select_columns(picked.select(*map(quoted, keys), f"{_ROW}.*"), df.columns)
 
 
 def dedup_keep_first(df: DataFrame, keys: str | Iterable[str], order: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.literals import nested_literal
@@ -45,6 +45,25 @@ def describe_numeric(df: DataFrame, column: str, by: Sequence[str] = ()) -> Data
     )
 
 
+def describe_scores(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Give each group's count, mean, median and sample deviation, for a column on a short scale.
+
+    A task holds one count per distinct value of a group. For continuous columns, where those are
+    many, use ``describe_numeric``.
+    """
+    values = df.select(*by, named(column).cast("double").alias("value")).dropna(subset="value")
+    value, n, group = F.col("value"), F.col("n"), Window.partitionBy(*by)
+    counts = frequencies(values, [*by, "value"], "n")
+    centred = counts.withColumn("centre", F.sum(value * n).over(group) / F.sum(n).over(group))
+    squares = F.sum(n * (value - F.col("centre")) ** 2)
+    return centred.groupBy(*by).agg(
+        F.sum(n).alias("value_count"),
+        F.max("centre").alias("mean"),
+        F.percentile(value, 0.5, n).alias("median"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+    )
+
+
 def _bin_edges(df: DataFrame, values: Sequence[Column], bins: int) -> list[float]:
     """Split the range that the values span into equal widths; no values give no edges."""
     if bins < 1:

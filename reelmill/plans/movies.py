@@ -75,10 +75,15 @@ def match_sources(wiki: DataFrame, metadata: DataFrame) -> DataFrame:
     return ops.join_with_suffixes(wiki, identified, "imdb_id", _SUFFIXES)
 
 
+def settle(matches: DataFrame) -> DataFrame:
+    """Reduce whichever competing columns the matches have to one each, under their final names."""
+    rules = [rule for rule in PREFERENCES if rule.over in matches.columns]
+    return ops.reconcile_sources(matches, rules).withColumnsRenamed(FINAL_NAMES)
+
+
 def movies(wiki: DataFrame, metadata: DataFrame, drop_date_conflicts: bool = False) -> DataFrame:
     """Build the movies table, one row per match, from ``clean_wiki`` and ``clean_metadata``."""
     matches = match_sources(wiki, metadata)
     if drop_date_conflicts:
         matches = ops.drop_date_conflicts(matches, **DATE_CONFLICT)
-    settled = ops.rename_columns(ops.reconcile_sources(matches, PREFERENCES), FINAL_NAMES)
-    return ops.select_columns(settled, MOVIE_COLUMNS)
+    return ops.select_columns(settle(matches), MOVIE_COLUMNS)

@@ -43,9 +43,9 @@ def film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_metadata(spark, data_dir).withColumn("kaggle_id", metadata.film_id())
 
 
-def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return one typed metadata row per ``kaggle_id``."""
-    return metadata.catalogue(raw_metadata(spark, data_dir))
+def catalogue(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Return each ``kaggle_id`` with some typed columns of its metadata."""
+    return metadata.catalogue(raw_metadata(spark, data_dir), *columns)
 
 
 def matches(spark: SparkSession, data_dir: str, *film_columns: str, **facts: Column) -> DataFrame:

@@ -4,10 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.sinks import LoadReport, Table, as_table, replace_table
+from reelmill.sinks import (
+    Database,
+    LoadReport,
+    Table,
+    TableStore,
+    as_store,
+    as_table,
+    replace_table,
+)
 from reelmill.workspace import scratch_path
 
 Target = Table | str | None
+Store = TableStore | str | None
 
 
 def table_or_scratch(spark: SparkSession, target: Target, name: str) -> Table:
@@ -15,6 +24,19 @@ def table_or_scratch(spark: SparkSession, target: Target, name: str) -> Table:
     return as_table(target or scratch_path(spark, name))
 
 
+def store_or_scratch(spark: SparkSession, target: Store, name: str) -> TableStore:
+    """Return the caller's place for several tables, or a scratch folder called ``name``."""
+    return as_store(target or scratch_path(spark, name))
+
+
+def chosen_database(spark: SparkSession, database: Database | None) -> Database:
+    """Return the given database, or else the one in the ``spark.reelmill.jdbc`` settings.
+
+    Failing both, a single-process session uses an embedded one.
+    """
+    return database or Database.from_settings(spark) or Database.embedded(spark)
+
+
 def stored(
     df: DataFrame,
     target: Target,

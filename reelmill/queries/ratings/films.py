@@ -40,8 +40,8 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each catalogue film's ratings, beside the metadata's own vote average."""
     log = ops.filter_present(inputs.ratings(spark, data_dir), "movie_id")
-    stats = ops.describe_numeric(log, "rating", by=["movie_id"])
-    films = inputs.catalogue(spark, data_dir)
+    stats = ops.describe_scores(log, "rating", by=["movie_id"])
+    films = inputs.catalogue(spark, data_dir, "title", "vote_average")
     return films.join(stats, F.col("kaggle_id") == F.col("movie_id"), "left").select(
         "kaggle_id",
         "title",
@@ -51,9 +51,11 @@ def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rated_catalogue(spark: SparkSession, data_dir: str, min_ratings: int) -> DataFrame:
+def _rated_catalogue(
+    spark: SparkSession, data_dir: str, min_ratings: int, *columns: str
+) -> DataFrame:
     totals = rating_totals(inputs.ratings(spark, data_dir))
-    films = inputs.catalogue(spark, data_dir).join(totals, "kaggle_id")
+    films = inputs.catalogue(spark, data_dir, *columns).join(totals, "kaggle_id")
     mean = F.col("rating_sum") / F.col("rating_count")
     return films.where(F.col("rating_count") >= min_ratings).withColumn("mean_rating", mean)
 
@@ -62,7 +64,8 @@ def top_films_per_year(
     spark: SparkSession, data_dir: str, count: int = 10, min_ratings: int = 20
 ) -> DataFrame:
     """Rank the best-rated films of each release year, among those with enough ratings."""
-    films = ops.filter_present(_rated_catalogue(spark, data_dir, min_ratings), "release_date")
+    rated = _rated_catalogue(spark, data_dir, min_ratings, "title", "release_date")
+    films = ops.filter_present(rated, "release_date")
     dated = films.withColumn("release_year", F.year("release_date"))
     order = [F.desc("mean_rating"), F.desc("rating_count"), "kaggle_id"]
     best = ops.top_per_group(dated, "release_year", order, count)
@@ -75,7 +78,7 @@ def compare_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     Both are scores out of ten. A weak diagonal means that the log's film ids are not the
     metadata's.
     """
-    films = ops.filter_present(_rated_catalogue(spark, data_dir, 1), "vote_average")
+    films = ops.filter_present(_rated_catalogue(spark, data_dir, 1, "vote_average"), "vote_average")
     scores = films.withColumn("log_average", F.col("mean_rating") * 2)
     grid = ops.compare_numeric(scores, "log_average", "vote_average", width=1)
     return grid.drop("x_from", "y_from").toDF("log_score", "metadata_score", "film_count")

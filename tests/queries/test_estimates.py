@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 from reelmill import queries
+from reelmill.models import recommender
 from reelmill.queries.sql import equivalent_sql
 from tests.helpers import assert_same_rows, read_rows, run_sql
 
@@ -138,11 +139,14 @@ def test_recommend_films(spark, data_dir):
         assert scores == sorted(scores, reverse=True)
 
 
-def test_recommendation_hit_rate(spark, sample_dir):
+def test_recommendation_hit_rate(spark, sample_dir, monkeypatch):
     _, held_out = _split_ratings(sample_dir)
+    lifts = recommender._lifts
 
     (result,) = queries.recommendation_hit_rate(spark, sample_dir).collect()
+    monkeypatch.setattr(recommender, "_lifts", lambda *arguments: lifts(*arguments).limit(0))
+    (by_popularity,) = queries.recommendation_hit_rate(spark, sample_dir).collect()
 
     assert result.user_count == sum(rating >= 3.5 for _, _, rating in held_out)
-    by_chance = 10 / len(_catalogue(sample_dir))
-    assert result.hit_rate == result.hit_count / result.user_count > 5 * by_chance
+    assert result.hit_rate == result.hit_count / result.user_count > 1.2 * by_popularity.hit_rate
+    assert by_popularity.hit_rate > 5 * 10 / len(_catalogue(sample_dir))
