@@ -10,6 +10,7 @@ from reelmill import queries, sinks
 from reelmill.operators import CastError
 from reelmill.plans import etl
 from reelmill.plans.ratings import HALF_STARS
+from reelmill.plans.wiki_rules import TITLE_ID
 from reelmill.session import build_session
 from reelmill.sinks.database import SETTINGS_PREFIX
 
@@ -28,6 +29,7 @@ def _run_etl(args: argparse.Namespace) -> None:
     if target is None:
         raise SystemExit(f"give --target, or set {SETTINGS_PREFIX}.url to load a database")
     options = etl.EtlOptions(
+        id_pattern=args.id_pattern,
         rating_scale=None if args.all_rating_values else HALF_STARS,
         **{name: getattr(args, name) for name in _ETL_SWITCHES},
     )
@@ -57,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--target", help=f"a folder for Parquet; by default {SETTINGS_PREFIX}.url")
     for name, meaning in _ETL_SWITCHES.items():
         job.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+    job.add_argument("--id-pattern", default=TITLE_ID, help="a title id in a link: %(default)s")
     job.add_argument(
         "--all-rating-values", action="store_true", help="count off-scale ratings as well"
     )

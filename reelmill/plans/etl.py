@@ -1,7 +1,8 @@
 """The whole job: three kinds of raw files in, three tables and their problem reports out."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from reelmill.plans.metadata import clean_metadata, metadata_violations
 from reelmill.plans.movies import movies
 from reelmill.plans.ratings import HALF_STARS, movies_with_ratings
 from reelmill.plans.wiki import clean_wiki
+from reelmill.plans.wiki_rules import TITLE_ID
 from reelmill.session import concurrently
-from reelmill.sinks import LoadReport, Table, TableStore
+from reelmill.sinks import Table, TableStore
 from reelmill.sources import json_records, metadata_csv, ratings_csv
 from reelmill.workspace import materialize
 
@@ -36,6 +38,7 @@ class EtlOptions:
         metadata_columns: the export's columns; by default, whatever its header says.
         line_separator: the CSV files' line ending; by default, any.
         strict: stop before any write if a metadata value is missing or unreadable.
+        id_pattern: what a title id looks like in a link; ``tt[0-9]{7,}`` keeps long ids whole.
         strip_budget_citations: read budgets that a citation mark interrupts.
         drop_date_conflicts: drop matches whose release dates lie decades apart.
         rating_scale: the rating values that get a count column; None for all that occur.
@@ -46,6 +49,7 @@ class EtlOptions:
     metadata_columns: tuple[str, ...] | None = None
     line_separator: str | None = None
     strict: bool = False
+    id_pattern: str = TITLE_ID
     strip_budget_citations: bool = False
     drop_date_conflicts: bool = False
     rating_scale: tuple[float, ...] | None = HALF_STARS
@@ -56,16 +60,19 @@ DEFAULT_OPTIONS = EtlOptions()
 
 
 @dataclass(frozen=True)
-class LoadedTable:
-    """A table as read back after a load, and the report of that load."""
+class Sources:
+    """The three inputs, cleaned, and what could not be used of them by the name of its report."""
 
-    rows: DataFrame
-    report: LoadReport
+    films: DataFrame
+    metadata: DataFrame
+    ratings: DataFrame
+    problems: Mapping[str, DataFrame]
 
 
-def _replace(df: DataFrame, table: Table) -> LoadedTable:
-    report = sinks.replace_table(df, table)
-    return LoadedTable(table.read(df.sparkSession, df.schema), report)
+def _load(df: DataFrame, table: Table) -> DataFrame:
+    """Replace a table, store the load's audit with it, and return it as read back."""
+    sinks.load_audit(df, table)
+    return table.read(df.sparkSession, df.schema)
 
 
 def _require_inputs(spark: SparkSession, **paths: str) -> None:
@@ -82,47 +89,80 @@ def _read_export(spark: SparkSession, path: str, options: EtlOptions) -> DataFra
     needed = metadata_csv.METADATA_COLUMNS
     columns = options.metadata_columns or metadata_csv.header_columns(spark, path) or needed
     export = metadata_csv.read_metadata_csv(spark, path, columns, options.line_separator)
-    # Parsed once: the checks that follow then read a few Parquet columns, not the whole CSV text.
     return materialize(ops.select_columns(export, ["file_path", *needed]))
 
 
+def _read_ratings(
+    spark: SparkSession, path: str, options: EtlOptions
+) -> tuple[DataFrame, DataFrame]:
+    """Parse the log once, and return its ratings and its rejected lines."""
+    scan = ratings_csv.scan_ratings_csv(spark, path, options.line_separator)
+    lines = materialize(ratings_csv.worth_storing(scan), by="status")
+    ratings = ratings_csv.good_ratings(lines)
+    if options.rating_timestamps:
+        ratings = ops.epoch_to_timestamp(ratings, "rated_epoch", "rated_at")
+    return ratings, ratings_csv.rejected_lines(lines)
+
+
+def read_sources(spark: SparkSession, paths: SourcePaths, options: EtlOptions) -> Sources:
+    """Read and clean the three inputs. Each raw text is parsed once, into a scratch table."""
+    _require_inputs(spark, wiki=paths.wiki, metadata=paths.metadata, ratings=paths.ratings)
+
+    def read_wiki() -> tuple[DataFrame, DataFrame]:
+        pages = materialize(json_records.scan_json(spark, paths.wiki, options.json_lines))
+        records = json_records.json_records(pages)
+        films = clean_wiki(records, options.strip_budget_citations, options.id_pattern)
+        return films, json_records.unreadable_files(pages)
+
+    def read_metadata() -> tuple[DataFrame, DataFrame]:
+        export = _read_export(spark, paths.metadata, options)
+        violations = metadata_violations(export, "file_path", "imdb_id")
+        return clean_metadata(export, options.strict), violations
+
+    read_ratings = partial(_read_ratings, spark, paths.ratings, options)
+    tables, problems = zip(*concurrently(spark, read_wiki, read_metadata, read_ratings))
+    names = ("unreadable_files", "metadata_violations", "rejected_lines")
+    return Sources(*tables, problems=dict(zip(names, problems)))
+
+
+def problem_steps(sources: Sources, store: TableStore) -> list[Callable[[], object]]:
+    """Return a step for each problem report, which stores it."""
+    reports = sources.problems.items()
+    return [partial(sinks.set_aside, rows, store.table(name)) for name, rows in reports]
+
+
 def bulk_load(
     spark: SparkSession, path: str, target: TableStore | str, options: EtlOptions = DEFAULT_OPTIONS
-) -> LoadedTable:
-    """Replace the table ``ratings`` by the good lines of CSV files, in one parallel write.
+) -> DataFrame:
+    """Replace the table ``ratings`` by the good lines of CSV files, and return it as read back.
 
-    The other lines go to the table ``rejected_lines``.
+    The other lines go to the table ``rejected_lines``. See ``audit_of`` for rows and seconds.
     """
     _require_inputs(spark, ratings=path)
     store = sinks.as_store(target)
-    lines = ratings_csv.scan_ratings_csv(spark, path, options.line_separator)
-    ratings = ratings_csv.good_ratings(lines)
-    if options.rating_timestamps:
-        ratings = ops.epoch_to_timestamp(ratings, "rated_epoch", "rated_at")
-    rejected = ratings_csv.rejected_lines(lines)
+    ratings, rejected = _read_ratings(spark, path, options)
     loaded, _ = concurrently(
         spark,
-        lambda: _replace(ratings, store.table("ratings")),
+        lambda: _load(ratings, store.table("ratings")),
         lambda: sinks.set_aside(rejected, store.table("rejected_lines")),
     )
     return loaded
 
 
-def _audit(table: LoadedTable, film_id: str, rating_count: Column) -> DataFrame:
+def _summary(name: str, table: DataFrame, film_id: str, rating_count: Column) -> DataFrame:
     def total(value: Column) -> Column:
         return F.zeroifnull(F.sum(value))
 
     amounts = (
-        total(F.col(name) if name in table.rows.columns else F.lit(0.0)).alias(f"{name}_total")
-        for name in ("budget", "revenue", "runtime")
+        total(F.col(column) if column in table.columns else F.lit(0.0)).alias(f"{column}_total")
+        for column in ("budget", "revenue", "runtime")
     )
-    return table.rows.agg(
-        F.lit(table.report.table_name).alias("table_name"),
+    return table.agg(
+        F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.count_distinct(film_id).alias("movie_count"),
         total(rating_count).alias("rating_count"),
         *amounts,
-        F.lit(table.report.seconds).alias("load_seconds"),
     )
 
 
@@ -132,40 +172,32 @@ def run_etl(
     target: TableStore | str,
     options: EtlOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load ``movies``, ``movies_with_ratings`` and ``ratings``; return an audit row for each.
+    """Load ``movies``, ``movies_with_ratings`` and ``ratings``, and describe each as read back.
 
     What could not be used goes to ``unreadable_files``, ``metadata_violations`` and
-    ``rejected_lines``. A missing input stops the job before any write. Every table is replaced
-    whole, so after a stop the job is simply run again. The audit describes the tables as read back.
+    ``rejected_lines``, and each table's ``audit_of`` has its rows loaded and seconds taken. A
+    missing input stops the job before any write. Every table is replaced whole, so after a stop the
+    job is simply run again.
     """
-    _require_inputs(spark, wiki=paths.wiki, metadata=paths.metadata, ratings=paths.ratings)
-    store = sinks.as_store(target)
-    pages = json_records.scan_json(spark, paths.wiki, options.json_lines)
-    export = _read_export(spark, paths.metadata, options)
-    reconciled = movies(
-        clean_wiki(json_records.json_records(pages), options.strip_budget_citations),
-        clean_metadata(export, options.strict),
-        options.drop_date_conflicts,
-    )
-    unreadable = json_records.unreadable_files(pages)
-    violations = metadata_violations(export, "file_path", "imdb_id")
+    sources, store = read_sources(spark, paths, options), sinks.as_store(target)
+
+    def load_movies() -> DataFrame:
+        reconciled = movies(sources.films, sources.metadata, options.drop_date_conflicts)
+        return _load(reconciled, store.table("movies"))
 
     films, ratings, *_ = concurrently(
         spark,
-        lambda: _replace(reconciled, store.table("movies")),
-        lambda: bulk_load(spark, paths.ratings, store, options),
-        lambda: sinks.set_aside(unreadable, store.table("unreadable_files")),
-        lambda: sinks.set_aside(violations, store.table("metadata_violations")),
+        load_movies,
+        lambda: _load(sources.ratings, store.table("ratings")),
+        *problem_steps(sources, store),
     )
-    rated = _replace(
-        movies_with_ratings(films.rows, ratings.rows, options.rating_scale),
-        store.table("movies_with_ratings"),
-    )
-
-    counts = (F.col(name) for name in rated.rows.columns if name not in films.rows.columns)
-    audits = (
-        _audit(films, "kaggle_id", F.lit(0)),
-        _audit(rated, "kaggle_id", sum(counts, F.lit(0))),
-        _audit(ratings, "movie_id", F.isnotnull("rating").cast("int")),
+    rated = movies_with_ratings(films, ratings, options.rating_scale)
+    rated = _load(rated, store.table("movies_with_ratings"))
+
+    counts = (F.col(name) for name in rated.columns if name not in films.columns)
+    summaries = (
+        _summary("movies", films, "kaggle_id", F.lit(0)),
+        _summary("movies_with_ratings", rated, "kaggle_id", sum(counts, F.lit(0))),
+        _summary("ratings", ratings, "movie_id", F.isnotnull("rating").cast("int")),
     )
-    return reduce(DataFrame.unionByName, audits)
+    return reduce(DataFrame.unionByName, summaries)

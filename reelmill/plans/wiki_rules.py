@@ -5,8 +5,9 @@ DIRECTOR_KEYS = ("Director", "Directed by")
 LINK_KEY = "imdb_link"
 SERIES_KEY = "No. of episodes"
 
-# The title id inside a link. Longer ids are cut to seven digits.
+# The title id inside a link. Longer ids are cut to seven digits, unless the whole one is asked for.
 TITLE_ID = r"tt\d{7}"
+WHOLE_TITLE_ID = r"tt\d{7,}"
 
 # The keys that hold a film's title in another language or script.
 ALT_TITLE_KEYS = (

@@ -4,6 +4,7 @@ import csv
 import json
 from dataclasses import asdict, replace
 from datetime import datetime
+from itertools import islice
 
 import pytest
 
@@ -11,7 +12,7 @@ from reelmill import cli, sinks
 from reelmill.operators import CastError
 from reelmill.plans.etl import EtlOptions, SourcePaths, run_etl
 from reelmill.sources.metadata_csv import METADATA_COLUMNS
-from tests.helpers import rows_of
+from tests.helpers import changed_settings, rows_of
 
 PAGES = [
     {"Directed by": "Ana Ek", "imdb_link": "tt0000001", "Budget": "$20[1] million", "Length": "2h"},
@@ -44,7 +45,7 @@ def paths(tmp_path):
 def test_a_second_run_leaves_the_same_tables(spark, paths, tmp_path, into_database):
     store = sinks.Database.embedded(spark) if into_database else sinks.as_store(f"{tmp_path}/out")
     for _ in range(2):
-        assert rows_of(run_etl(spark, paths, store).drop("load_seconds")) == [
+        assert rows_of(run_etl(spark, paths, store)) == [
             ("movies", 2, 2, 0, 500.0, 1_000.0, 120.0),
             ("movies_with_ratings", 2, 2, 1, 500.0, 1_000.0, 120.0),
             ("ratings", 4, 3, 4, 0.0, 0.0, 0.0),
@@ -70,6 +71,28 @@ def test_options(spark, paths, tmp_path):
     assert times == [(None,), (datetime(1970, 1, 1, 0, 1),)]
 
 
+def test_each_raw_input_is_read_once(spark, paths, tmp_path):
+    def latest_plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        latest = (executions.apply(executions.size() - n - 1) for n in range(executions.size()))
+        return [execution.physicalPlanDescription() for execution in islice(latest, 50)]
+
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        run_etl(spark, paths, f"{tmp_path}/out").collect()
+    plans = latest_plans()
+    assert [sum(path in plan for plan in plans) for path in (paths.wiki, paths.ratings)] == [1, 1]
+
+
+def test_the_title_id_pattern_can_keep_long_ids_whole(spark, paths, tmp_path):
+    pages = [PAGES[0] | {"imdb_link": "tt00000019"}, *PAGES[1:]]
+    (tmp_path / "pages.json").write_text(json.dumps(pages))
+    sources = [f"--{name}={path}" for name, path in asdict(paths).items()]
+    assert cli.main(["etl", *sources, f"--target={tmp_path}/out", "--id-pattern=tt[0-9]{7,}"]) == 0
+    films = spark.read.parquet(f"{tmp_path}/out/movies")
+    assert films.where("kaggle_id = 1").first().director == ["Later page"]
+
+
 def test_bad_input_stops_the_job_before_any_write(spark, paths, tmp_path):
     target = tmp_path / "out"
     (tmp_path / "nothing").mkdir()
