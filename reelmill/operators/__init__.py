@@ -40,6 +40,7 @@ from reelmill.operators.distributions import (
     compare_dates,
     compare_numeric,
     describe_numeric,
+    describe_scores,
     histogram,
 )
 from reelmill.operators.filters import (
@@ -55,6 +56,7 @@ from reelmill.operators.filters import (
     unmatched_rows,
 )
 from reelmill.operators.fuzzy import edit_distance_join
+from reelmill.operators.inference import key_types, records_to_typed_table, text_types
 from reelmill.operators.joins import (
     Preference,
     join_with_suffixes,
@@ -132,6 +134,7 @@ __all__ = [
     "dedup_keep_first",
     "dedup_keep_last",
     "describe_numeric",
+    "describe_scores",
     "distinct_sketches",
     "domain_violations",
     "drop_cast_violations",
@@ -159,6 +162,7 @@ __all__ = [
     "join_with_suffixes",
     "keep_greatest",
     "key_inventory",
+    "key_types",
     "last_rows",
     "left_join_counts",
     "mark_duplicates",
@@ -178,6 +182,7 @@ __all__ = [
     "reconcile_sources",
     "record_cells",
     "records_to_table",
+    "records_to_typed_table",
     "rename_columns",
     "row_count",
     "select_columns",
@@ -189,6 +194,7 @@ __all__ = [
     "synonym_conflicts",
     "table_info",
     "text_profile",
+    "text_types",
     "top_per_group",
     "unmatched_rows",
     "upsert",

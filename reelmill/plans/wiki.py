@@ -167,8 +167,8 @@ def dense_keys(fill: DataFrame) -> list[str]:
 def full_film_table(records: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
     """Extend ``clean_wiki`` by ``alt_titles`` and every other key, where not mostly null.
 
-    Other keys become list columns under storable names. The standard columns always stay, however
-    sparse, because later jobs rely on them.
+    Other keys become plainly typed columns under storable names. The standard columns always stay,
+    however sparse, because later jobs rely on them.
     """
     covered = [spelling for key in rules.FILM_COLUMNS.values() for spelling in rules.spellings(key)]
     extras = {
@@ -177,6 +177,6 @@ def full_film_table(records: DataFrame, max_null_share: float = MAX_NULL_SHARE)
     }
     films = materialize(clean_wiki(nest_alt_titles(records), **extras))
     fill = key_fill(films.select(RECORD, F.lit(True).alias("is_kept")), max_null_share)
-    table = ops.records_to_table(films, dense_keys(fill), cells.decode_entries)
+    table = ops.records_to_typed_table(films, dense_keys(fill))
     settled = [name for name in table.columns if name != ALT_TITLES]
     return ops.prune_sparse_columns(table, max_null_share, protect=settled)

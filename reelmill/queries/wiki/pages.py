@@ -23,7 +23,7 @@ def read_wiki_json(spark: SparkSession, data_dir: str, report: Target = None) ->
     """
     files = read_dataset(spark, data_dir, "wiki_files")
     scan = json_records.scan_json(spark, delivery.unpack_files(files, scratch_path(spark, "wiki")))
-    scan = scan.withColumn("file_id", delivery.unpacked_file_id(F.col("file_path")))
+    scan = materialize(scan).withColumn("file_id", delivery.unpacked_file_id(F.col("file_path")))
 
     unreadable = files.join(json_records.unreadable_files(scan, "file_id"), "file_id", "left_semi")
     sinks.set_aside(
@@ -92,7 +92,8 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str, target: Target = No
     pages = materialize(wiki.standard_records(inputs.wiki_records(spark, data_dir)))
     marked = ops.mark_duplicates(pages, "imdb_id", "seq")
     fill = materialize(wiki.key_fill(marked, expected=["imdb_id"]))
-    films = ops.records_to_table(marked.where("is_kept").select("record"), wiki.dense_keys(fill))
+    kept = ops.dedup_keep_first(pages, "imdb_id", "seq").select("record")
+    films = ops.records_to_typed_table(kept, wiki.dense_keys(fill))
     if films.columns:
         sinks.replace_table(films, table_or_scratch(spark, target, "films"))
     return fill
