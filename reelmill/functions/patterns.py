@@ -46,3 +46,8 @@ def first_match(text: Column, pattern: str, group: int = 0, ignore_case: bool =
 def replace_all(text: Column, pattern: str, replacement: str) -> Column:
     """Replace every match by a text that is taken literally."""
     return F.regexp_replace(text, _for_jvm(pattern), re.sub(r"[\\$]", r"\\\g<0>", replacement))
+
+
+def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """List a group of every match, from left to right."""
+    return F.regexp_extract_all(text, F.lit(_for_jvm(pattern)), group)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.functions.casts import read_as
+from reelmill.sources.metadata_csv import METADATA_COLUMNS
+from reelmill.workspace import materialize
 
 COLUMN_TYPES = {
     "budget": "bigint",
@@ -68,13 +70,46 @@ def metadata_violations(raw: DataFrame, *keep: str) -> DataFrame:
     return ops.cast_violations(screen_metadata(raw), CHECKED_TYPES, REQUIRED_COLUMNS, keep)
 
 
-def catalogue(raw: DataFrame) -> DataFrame:
-    """Return one typed row per ``kaggle_id``: the first that is screened in."""
-    films = ops.rename_columns(clean_metadata(raw), {"id": "kaggle_id"})
-    return ops.dedup_keep_first(ops.filter_present(films, "kaggle_id"), "kaggle_id", "row_no")
+def catalogue(raw: DataFrame, *columns: str) -> DataFrame:
+    """Return each ``kaggle_id`` with the typed ``columns`` of its first row that is screened in."""
+    films = clean_metadata(raw).select(F.col("id").alias("kaggle_id"), "row_no", *columns)
+    firsts = ops.dedup_keep_first(ops.filter_present(films, "kaggle_id"), "kaggle_id", "row_no")
+    return firsts.drop("row_no")
 
 
 def last_word(raw: DataFrame) -> DataFrame:
     """Return each ``kaggle_id``'s last row, unscreened and still as text."""
     identified = ops.filter_present(raw.withColumn("kaggle_id", film_id()), "kaggle_id")
     return ops.dedup_keep_last(identified, "kaggle_id", "row_no").drop("row_no")
+
+
+def repair_split_rows(raw: DataFrame) -> DataFrame:
+    """Rejoin the rows that an unquoted line break in the overview cut in two; add ``is_repaired``.
+
+    The *head* of such a row ends with its overview. The very next row, its *tail*, holds the rest
+    of the overview and the remaining values, shifted into the first columns. Only row numbers are
+    sorted to pair the two.
+    """
+    cut_off = METADATA_COLUMNS[METADATA_COLUMNS.index("overview") + 1 :]
+    rest, *shifted = METADATA_COLUMNS[: len(cut_off) + 1]
+    has_flag = F.col("adult").isin(TRUE, FALSE).eqNullSafe(True)
+    is_head = has_flag & F.coalesce(*cut_off).isNull()
+    is_tail = ~has_flag & F.coalesce(*METADATA_COLUMNS[len(cut_off) + 1 :]).isNull()
+
+    kinds = raw.select("row_no", is_head.alias("is_head"), is_tail.alias("is_tail"))
+    places = materialize(ops.with_places(kinds, ["row_no"]).where("is_head OR is_tail"))
+    heads = places.where("is_head").selectExpr("row_no AS head_no", "place + 1 AS place")
+    pairs = places.where("is_tail").join(heads, "place").select("row_no", "head_no")
+    tails = raw.where(is_tail).select("row_no", F.struct(rest, *shifted).alias("tail"))
+    tails = materialize(tails.join(pairs, "row_no"))
+
+    tail, is_repaired = F.col("tail"), F.isnotnull("tail")
+    halves = (F.coalesce(half, F.lit("")) for half in (F.col("overview"), tail[rest]))
+    mended = {"overview": F.concat_ws("\n", *halves)}
+    mended |= {name: tail[source] for name, source in zip(cut_off, shifted)}
+    return (
+        raw.join(tails, "row_no", "left_anti")
+        .join(tails.selectExpr("head_no AS row_no", "tail"), "row_no", "left")
+        .withColumns({n: F.when(is_repaired, new).otherwise(F.col(n)) for n, new in mended.items()})
+        .select("row_no", is_repaired.alias("is_repaired"), *METADATA_COLUMNS)
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import operators as ops
+from reelmill.workspace import materialize
 
 HALF_STARS = tuple(step / 2 for step in range(1, 11))
 
@@ -49,3 +50,13 @@ def movies_with_ratings(
     """
     counts = rating_pivot(ratings, scale)
     return ops.left_join_counts(movies, counts, "kaggle_id", "movie_id", key_source)
+
+
+def number_chunks(lines: DataFrame, chunk_rows: int) -> DataFrame:
+    """Cut each file's lines into chunks, and number those by their first line as ``chunk_no``."""
+    placed = ops.with_places(lines, ["line_id"], by=["file_name"])
+    parts = materialize(placed.withColumn("part", F.expr(f"(place - 1) div {chunk_rows}")))
+    firsts = parts.groupBy("file_name", "part").agg(F.min("line_id").alias("first_line"))
+    numbers = ops.with_places(firsts, ["first_line"]).withColumnRenamed("place", "chunk_no")
+    numbered = ops.skew_join(parts, materialize(numbers), ["file_name", "part"])
+    return numbered.select(*lines.columns, "chunk_no")

@@ -4,7 +4,13 @@
 writes takes an optional target; without one it writes to scratch space in the shared folder.
 """
 
-from reelmill.queries.loads.files import ratings_bulk_load, ratings_load_audit, run_etl
+from reelmill.queries.loads.files import (
+    apply_delivery,
+    ratings_bulk_load,
+    ratings_load_audit,
+    ratings_sql_load,
+    run_etl,
+)
 from reelmill.queries.loads.updates import (
     metadata_upsert,
     rating_counts_incremental,
@@ -17,6 +23,7 @@ from reelmill.queries.metadata.cleaning import (
     clean_metadata,
     metadata_cast_violations,
     read_metadata_csv,
+    repair_split_rows,
     valid_metadata,
 )
 from reelmill.queries.metadata.profiles import (
@@ -24,6 +31,7 @@ from reelmill.queries.metadata.profiles import (
     metadata_changes,
     metadata_null_profile,
 )
+from reelmill.queries.metadata.types import infer_column_types
 from reelmill.queries.models.learned import (
     bias_adjusted_film_scores,
     estimate_missing_revenue,
@@ -42,6 +50,7 @@ from reelmill.queries.movies.audits import (
     join_key_audit,
     match_films_by_title,
     stage_row_counts,
+    title_id_collisions,
 )
 from reelmill.queries.movies.comparisons import (
     compare_money,
@@ -54,6 +63,7 @@ from reelmill.queries.movies.comparisons import (
     title_mismatches,
     zero_fill_report,
 )
+from reelmill.queries.movies.dimensions import build_credits, unnest_metadata_lists
 from reelmill.queries.movies.tables import (
     build_movies,
     build_movies_reviewed,
@@ -80,7 +90,7 @@ from reelmill.queries.ratings.log import (
     ratings_table_info,
     ratings_timestamps,
 )
-from reelmill.queries.streams.replays import (
+from reelmill.queries.streams.jobs import (
     stream_daily_ratings,
     stream_film_dedup,
     stream_rating_distribution,
@@ -119,11 +129,13 @@ from reelmill.queries.wiki.values import (
 
 __all__ = [
     "adult_domain_violations",
+    "apply_delivery",
     "approx_distinct_raters",
     "approx_frequent_credits",
     "approx_numeric_quartiles",
     "bias_adjusted_film_scores",
     "budget_strip_citations",
+    "build_credits",
     "build_movies",
     "build_movies_reviewed",
     "clean_metadata",
@@ -145,6 +157,7 @@ __all__ = [
     "flag_value_counts",
     "flatten_list_cells",
     "genre_year_finance",
+    "infer_column_types",
     "join_key_audit",
     "join_sources",
     "key_drift",
@@ -180,6 +193,7 @@ __all__ = [
     "ratings_histogram",
     "ratings_load_audit",
     "ratings_load_resume",
+    "ratings_sql_load",
     "ratings_table_info",
     "ratings_timestamps",
     "ratings_upsert_latest",
@@ -188,6 +202,7 @@ __all__ = [
     "recommend_films",
     "recommendation_hit_rate",
     "records_to_table",
+    "repair_split_rows",
     "revenue_scatter",
     "run_etl",
     "screen_film_records",
@@ -198,8 +213,10 @@ __all__ = [
     "stream_rating_distribution",
     "stream_ratings_load",
     "synonym_conflicts",
+    "title_id_collisions",
     "title_mismatches",
     "top_films_per_year",
+    "unnest_metadata_lists",
     "valid_metadata",
     "wiki_film_table",
     "wiki_preview",

@@ -53,3 +53,8 @@ def valid_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw_metadata(spark, data_dir)
     valid = ops.drop_cast_violations(raw, metadata.CHECKED_TYPES, metadata.REQUIRED_COLUMNS)
     return metadata.clean_metadata(valid, strict=True)
+
+
+def repair_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the rows that an unquoted line break in the overview cut in two."""
+    return metadata.repair_split_rows(inputs.raw_metadata(spark, data_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill import sinks
+from reelmill.functions import patterns
 from reelmill.functions.literals import literal_table
-from reelmill.plans import identity, metadata, movies, wiki
+from reelmill.plans import identity, metadata, movies, wiki, wiki_rules
 from reelmill.queries import inputs
 from reelmill.queries.outputs import Target, table_or_scratch
 from reelmill.sources.metadata_csv import METADATA_COLUMNS
@@ -90,3 +91,31 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the title ids that shared film ids or page urls tie together, through any chain."""
     records = inputs.wiki_records(spark, data_dir)
     return identity.identity_clusters(records, inputs.raw_metadata(spark, data_dir))
+
+
+def title_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which films the seven-digit title id merges, loses or mismatches.
+
+    To run the whole job on uncut ids, give it ``WHOLE_TITLE_ID`` as its ``id_pattern``.
+    """
+    pages = wiki.film_records(inputs.wiki_records(spark, data_dir), wiki_rules.WHOLE_TITLE_ID)
+    by_id = ops.filter_present(pages, "imdb_id").groupBy(F.col("imdb_id").alias("whole_id"))
+    films = by_id.agg(
+        F.count("*").alias("record_count"),
+        F.min("seq").alias("seq"),
+        F.min_by(wiki.fact_text("title"), "seq").alias("title"),
+    )
+    short_id = patterns.first_match(F.col("whole_id"), wiki_rules.TITLE_ID)
+    films = materialize(films.withColumn("short_id", short_id))
+    groups = films.groupBy("short_id").agg(
+        F.min("seq").alias("kept_seq"), F.max("whole_id").alias("longest")
+    )
+    affected = ops.skew_join(films, materialize(groups.where("longest != short_id")), "short_id")
+
+    rows = materialize(ops.frequencies(inputs.typed_metadata(spark, data_dir), "imdb_id"))
+    for form in ("short", "whole"):
+        counts = rows.toDF("imdb_id", f"{form}_matches")
+        affected = ops.left_join_counts(affected, counts, f"{form}_id", "imdb_id", films)
+    is_lost = (F.col("seq") > F.col("kept_seq")).alias("is_lost")
+    described = ("whole_id", "short_id", "record_count", "seq", "title")
+    return affected.select(*described, is_lost, "short_matches", "whole_matches")
