@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.reuse import bind
 from reelmill.llm.rows import join_on_row, row_key
 from reelmill.llm.tasks import text_or_empty
+from reelmill.operators.aggregates import frequencies
 from reelmill.operators.skew import skew_join
 from reelmill.workspace import materialize
 
@@ -36,7 +37,7 @@ def _per_shingle(width: int, combine: Callable[..., Column]) -> Column:
 
     def over(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        each = F.transform(starts, lambda at: combine(*(F.get(words, at + k) for k in range(width))))
+        each = F.transform(starts, lambda i: combine(*(F.get(words, i + k) for k in range(width))))
         return F.when(F.size(words) > 0, each)
 
     return bind(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0), over)
@@ -162,5 +163,5 @@ def _matches(
     present = join_benchmark(present, item_shingles.select("shingle"), "shingle", "left_semi")
     wanted = join_benchmark(candidates, item_shingles, "item")
     found = wanted.join(present.distinct(), ["row", "shingle"], "left_semi")
-    shared = found.groupBy("row", "item", "item_shingles").agg(F.count("*").alias("shared_shingles"))
+    shared = frequencies(found, ["row", "item", "item_shingles"], "shared_shingles")
     return shared.where(F.col("shared_shingles") >= _required(F.col("item_shingles"), threshold))

@@ -80,11 +80,13 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add the article's ``text`` from each whole ``html``, and its code points as ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by a line feed; ``<br>`` ends a block. A page that is null, empty or all boilerplate gives
-    the empty text. Every row comes back once, without a shuffle, and an empty table stays empty.
+    joined by a line feed; ``<br>`` ends a block. A page that is null, empty or all boilerplate
+    gives the empty text. Every row comes back once, without a shuffle; an empty table stays empty.
     """
     spark = pages.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    extract = sliced_udf(spark, lambda htmls: _main_texts(htmls, shared.value), "string", _SLICE_BYTES)
+    extract = sliced_udf(
+        spark, lambda htmls: _main_texts(htmls, shared.value), "string", _SLICE_BYTES
+    )
     extracted = pages.withColumn("text", extract(text_or_empty("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

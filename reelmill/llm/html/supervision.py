@@ -41,7 +41,8 @@ def self_labelled(nodes: list[Node]) -> Example | None:
     is_inside = [number == articles[0] for number in range(len(nodes))]
     for number, node in enumerate(nodes):
         is_inside[number] |= is_inside[node.parent] and not node.marks & BOILERPLATE
-    return _with_ancestors(nodes, [kept and bool(node.text) for kept, node in zip(is_inside, nodes)])
+    is_article = [inside and bool(node.text) for inside, node in zip(is_inside, nodes)]
+    return _with_ancestors(nodes, is_article)
 
 
 class _Layout:
@@ -98,7 +99,8 @@ class _Layout:
         elif mark == "comments":
             inner = heading + "".join(self._comment() for _ in self._times(1, 5))
         elif mark == "sidebar":
-            inner = heading + self._links(9) * self._happens(0.8) + self._note() * self._happens(0.5)
+            inner = heading + self._links(9) * self._happens(0.8)
+            inner += self._note() * self._happens(0.5)
         elif mark == "header":
             name = self._random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", *["<a>{}</a>"] * 4])
             inner = name.format(self._text(1, 3)) + self._note() * self._happens(0.3)
@@ -142,7 +144,8 @@ class _Layout:
         blocks = [self._kept(self._paragraph, 3, 120)]
         blocks += [self._article_block() for _ in self._times(0, self._random.choice([2, 8, 16]))]
         if self._happens(0.15):
-            blocks = [f"<div>{''.join(blocks[at : at + 3])}</div>" for at in range(0, len(blocks), 3)]
+            sections = (blocks[at : at + 3] for at in range(0, len(blocks), 3))
+            blocks = [f"<div>{''.join(section)}</div>" for section in sections]
         body = "".join(blocks)
         body = f'<div class="entry-content">{body}</div>' if self._happens(0.25) else body
         ending = self._some(extras=0.3, footer=0.1, comments=0.2) if self._named == 1 else ""
@@ -155,7 +158,8 @@ class _Layout:
         if self._happens(0.15):
             return self._stub()
         article = self._wrapped(self._article())
-        column = self._some(menu=0.15, advert=0.15) + article + self._some(sidebar=0.2, comments=0.5)
+        column = self._some(menu=0.15, advert=0.15) + article
+        column += self._some(sidebar=0.2, comments=0.5)
         column = f"<main>{column}</main>" if self._happens(self._tagged / 3) else column
         middle = self._some(sidebar=0.2) + self._wrapped(column) + self._some(sidebar=0.4)
         top = self._some(notice=0.3, header=0.6, menu=0.6, advert=0.3)
@@ -176,7 +180,8 @@ class _Layout:
     def _fragment(self) -> str:
         """A page that is nothing but its text."""
         tag = self._random.choice(["p", "p", "div", "span"])
-        blocks = "".join(self._kept(tag, 1, self._random.choice([3, 60])) for _ in self._times(1, 3))
+        lengths = (self._random.choice([3, 60]) for _ in self._times(1, 3))
+        blocks = "".join(self._kept(tag, 1, most) for most in lengths)
         return self._random.choice(["", "<body>", "<html><body>", "<article>"]) + blocks
 
 

@@ -2,8 +2,8 @@
 
 An index is a table with a row per shard, to be stored and searched many times. A row holds flat
 arrays: the shard's distinct ``vectors``, their graph's ``neighbours`` (see ``hnsw``), and the
-``vec_ids`` that have each vector, between ``id_bounds``. Rows are dealt to shards by hash, so copies
-of one vector neither overfill a shard nor crowd each other's neighbour lists.
+``vec_ids`` that have each vector, between ``id_bounds``. Rows are dealt to shards by hash, so
+copies of one vector neither overfill a shard nor crowd each other's neighbour lists.
 """
 
 from dataclasses import dataclass

@@ -83,7 +83,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def step(partial: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda x, i: combine(x, F.zeroifnull(F.get(partial, i - reach))))
+        return F.transform(
+            partial, lambda value, i: combine(value, F.zeroifnull(F.get(partial, i - reach)))
+        )
 
     def scan(bound: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, step)
@@ -135,7 +137,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "row", F.inline_outer(F.concat(*map(_mentions_of, _RULES)))
     )
     mentions = listed.where(F.col("kind").isNotNull()).select(
-        "row", "start", "end", "kind", F.lower("value").alias("value"), _patterns().alias("patterns")
+        *("row", "start", "end", "kind"),
+        F.lower("value").alias("value"),
+        _patterns().alias("patterns"),
     )
     is_base = F.col("kind") != DISCOVERED
     in_text = Window.partitionBy("row")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.learning import SampleBound, labelled_sample, log_loss, minimise, sigmoid
 from reelmill.llm.tasks import (
-    bounds_of,
     distinct,
     from_bytes,
     ship_library,
@@ -177,7 +176,8 @@ def fit_toxicity(
         return from_bytes(feature.astype(np.uint16), np.searchsorted(owner, range(len(texts) + 1)))
 
     features = sliced_udf(spark, packed_features, "binary", _SLICE_BYTES)
-    rows = sample.select("draw", "label", features("text").alias("packed")).toArrow().sort_by("draw")
+    rows = sample.select("draw", "label", features("text").alias("packed"))
+    rows = rows.toArrow().sort_by("draw")
     return _regress(bayes.value, rows["packed"].combine_chunks(), rows["label"].to_numpy())
 
 

@@ -1,4 +1,4 @@
-"""Both classifiers learn from document labels. The insults and the junk are made up for the tests."""
+"""Both classifiers learn from document labels. The insults and junk are made up for the tests."""
 
 import random
 

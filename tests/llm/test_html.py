@@ -25,7 +25,8 @@ LAYOUTS = {
         <section id="comments"><h2>2 comments</h2><article><p>{OTHER}</p></article>
         <article><p>{OTHER} {OTHER}</p></article></section></main>
         <aside><h3>About</h3><p>{OTHER}</p></aside><footer><p>All rights reserved.</p></footer>""",
-    "named": f"""<body class="has-sidebar"><div id="cookieNotice">We use cookies. <a>Accept</a></div>
+    "named": f"""<body class="has-sidebar">
+        <div id="cookieNotice">We use cookies. <a>Accept</a></div>
         <div class="site-menu"><ul>{LINKS}</ul></div><div class="wrap"><div class="post">
         <h1>{TITLE}</h1><div class="post-body">{BODY}</div></div>
         <div class="sidebar"><p>{OTHER}</p></div></div>
@@ -99,7 +100,8 @@ def test_held_out_layouts_are_mostly_right(model):
 
 def test_hand_written_layouts_give_exactly_their_article(spark, model):
     found = html.extract_main_text(pages(spark, LAYOUTS.values()), model).orderBy("page_id")
-    assert dict(zip(LAYOUTS, (row.text for row in found.collect()))) == dict.fromkeys(LAYOUTS, ARTICLE)
+    texts = [row.text for row in found.collect()]
+    assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
 def test_odd_pages_each_give_a_text_without_a_shuffle(spark, model):

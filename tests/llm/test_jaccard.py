@@ -100,7 +100,8 @@ def test_one_whole_row_of_each_class_stays(spark):
     rows += [(1, None), (0, "")]
     docs = with_clashing_columns(rows_as_documents(spark, rows), "row", "place", "first")
     expected = [(0, ""), (1, None), (2, text), (2, "other")]
-    assert_same_rows(jaccard.drop_near_duplicates(docs), [(*row, *["mine"] * 3) for row in expected])
+    kept = jaccard.drop_near_duplicates(docs)
+    assert_same_rows(kept, [(*row, *["mine"] * 3) for row in expected])
 
 
 def test_an_empty_table_has_no_classes(spark):

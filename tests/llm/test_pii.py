@@ -72,7 +72,8 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     docs = with_clashing_columns(rows_as_documents(spark, rows), "spans", "row")
     redacted = pii.redact_personal_data(docs.selectExpr("*", "-1L AS n_chars"))
     expected = [(*row, "mine", "mine", -1) for row in ODD_ROWS]
-    assert_same_rows(redacted, expected + [(5, t, "mine", "mine", len(t)) for t in changes.values()])
+    expected += [(5, text, "mine", "mine", len(text)) for text in changes.values()]
+    assert_same_rows(redacted, expected)
 
 
 def test_an_empty_table_stays_empty(spark):

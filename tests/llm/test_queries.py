@@ -75,7 +75,8 @@ def test_near_duplicates(spark, sample_dir, docs):
 
 
 def test_stored_tokens(spark, sample_dir, docs):
-    encodings = test_token_files.LIBRARY.encode_batch([t for _, t in docs], add_special_tokens=False)
+    texts = [text for _, text in docs]
+    encodings = test_token_files.LIBRARY.encode_batch(texts, add_special_tokens=False)
     streams = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
     starts = accumulate(map(len, streams), initial=0)
     expected = [(doc[0], at, len(ids), crc32(ids)) for doc, at, ids in zip(docs, starts, streams)]
