@@ -26,7 +26,7 @@ from reelmill.functions.names import named
 from reelmill.llm.rows import row_key, unused_name
 from reelmill.llm.shared_shingles import shared_bundles, summarise_sets
 from reelmill.llm.signature_tree import Member, TileJoin
-from reelmill.operators.components import connected_components
+from reelmill.operators.components import component_leaders, connected_components
 from reelmill.operators.skew import skew_join
 from reelmill.workspace import materialize
 
@@ -75,15 +75,8 @@ class _Join:
         self.block_size = block_size
         self.summaries = summarise_sets(docs, width)
         sets = shared_bundles(docs, self.summaries, width).where(self._suffices(F.col("shared")))
-        self.nodes = materialize(
-            sets.select(
-                F.monotonically_increasing_id().alias("node"),
-                "key",
-                "size",
-                F.col("shares.bundle").alias("bundles"),
-                F.col("shares.weight").alias("weights"),
-            )
-        )
+        distinct = sets.drop("shared").dropDuplicates(["key"])
+        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         self.members = materialize(self._members())
 
     def _suffices(self, overlap: Column) -> Column:
@@ -102,83 +95,87 @@ class _Join:
         prefixes = shares.withColumn("rest", rest).where(self._suffices(F.col("rest")))
         return prefixes.select(F.col("col.bundles").alias("group"), "node", "size", largest)
 
-    def _blocks(self) -> Column:
-        """The number of blocks for the aggregated members."""
-        places = F.count("*") + F.sum("size") / _SHINGLES_PER_PLACE
-        return F.ceil(places / self.block_size)
-
-    def _links(self, placed: DataFrame, spanning: bool) -> DataFrame:
-        tiles = placed.join(self.nodes.select("node", "bundles", "weights"), "node")
-        tiles = tiles.select(*_TILE, "is_right", *Member._fields)
-        return (
-            tiles.repartition(*_TILE)
-            .sortWithinPartitions(*_TILE)
-            .mapInArrow(
-                partial(_join_tiles, threshold=self.threshold, spanning=spanning),
-                "left bigint, right bigint, overlap bigint",
-            )
+    def _in_blocks(self, members: DataFrame, block_size: float) -> DataFrame:
+        """Give each member of a group a ``block``; those that are not ``is_main`` come first."""
+        places = (1 + F.col("size") / _SHINGLES_PER_PLACE) / block_size
+        is_main, draw = F.col("is_main"), F.xxhash64("group", "node")
+        groups = members.groupBy("group").agg(
+            F.ceil(F.sum(F.when(is_main, 0).otherwise(places))).alias("open_blocks"),
+            F.ceil(F.sum(F.when(is_main, places).otherwise(0))).alias("main_blocks"),
+            F.count("*").alias("members"),
+        )
+        groups = materialize(groups.where("open_blocks > 0 AND members > 1"))
+        block = F.when(is_main, F.col("open_blocks") + F.pmod(draw, F.col("main_blocks")))
+        block = block.otherwise(F.pmod(draw, F.col("open_blocks")))
+        return skew_join(members, groups, "group").withColumn("block", block)
+
+    def _links(self, placed: DataFrame, partner_block: Column, spanning: bool) -> DataFrame:
+        """Send each member to the tile of its own block and a partner block, and join the tiles."""
+        sets = placed.join(self.nodes.select("node", "bundles", "weights"), "node")
+        tiles = sets.withColumn("partner", partner_block).select(
+            "group",
+            F.least("block", "partner").alias("left_block"),
+            F.greatest("block", "partner").alias("right_block"),
+            (F.col("block") > F.col("partner")).alias("is_right"),
+            *Member._fields,
         )
+        join = partial(_join_tiles, threshold=self.threshold, spanning=spanning)
+        gathered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+        return gathered.mapInArrow(join, "left bigint, right bigint, overlap bigint")
 
     def first_sweep(self) -> DataFrame:
         """Link each node within one block of a few of its groups, which near copies pick alike."""
         picks = (F.min(F.xxhash64("group", F.lit(seed))) for seed in range(_FIRST_SWEEP_GROUPS))
         picked = self.members.groupBy("node", "size").agg(F.array(*picks).alias("group"))
         picked = materialize(picked.withColumn("group", F.explode("group")))
-        groups = picked.groupBy("group").agg(self._blocks().alias("blocks"), F.count("*").alias("n"))
-        block = F.pmod(F.xxhash64("group", "node"), F.col("blocks"))
-        placed = skew_join(picked, materialize(groups.where("n > 1")), "group").withColumns(
-            {"left_block": block, "right_block": block, "is_right": F.lit(False)}
-        )
-        return self._links(placed.withColumn("label", F.col("node")), spanning=True)
+        alone = picked.withColumns({"label": F.col("node"), "is_main": F.lit(False)})
+        # No block meets another here, so small ones cost nothing and spread a family evenly.
+        placed = self._in_blocks(alone, self.block_size / 8)
+        return self._links(placed, F.col("block"), spanning=True)
 
     def full_sweep(self, members: DataFrame, spanning: bool) -> DataFrame:
-        """Compare all members of a group but for those that share its commonest ``label``.
+        """Compare all members of a group, but for those that both have its commonest ``label``.
 
-        The others fill the group's first ``open_blocks``, and every tile has one of those blocks.
+        A family of near copies dominates dozens of groups, and would travel to each of them to meet
+        a few outsiders. So groups that consist mostly of a good part of one family are merged.
         """
-        by_label = members.groupBy("group", "label").agg(
-            (F.count("*") + F.sum("size") / _SHINGLES_PER_PLACE).alias("places"),
-            F.min("size").alias("smallest"),
+        by_label = members.groupBy("group", "label", "label_size").agg(
+            F.count("*").alias("count"), F.min("size").alias("smallest")
         )
         groups = by_label.groupBy("group").agg(
-            F.max(F.struct("places", "label"))["label"].alias("main_label"),
-            F.ceil(F.max("places") / self.block_size).alias("main_blocks"),
-            F.ceil((F.sum("places") - F.max("places")) / self.block_size).alias("open_blocks"),
+            F.max(F.struct("count", "label", "label_size")).alias("main"),
+            F.sum("count").alias("total"),
             F.min("smallest").alias("smallest"),
         )
-        grouped = skew_join(members, materialize(groups.where("open_blocks > 0")), "group")
-
-        is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("group", "node")
-        main_blocks, open_blocks = F.col("main_blocks"), F.col("open_blocks")
-        block = F.when(is_main, open_blocks + F.pmod(draw, main_blocks))
-        last_partner = F.when(is_main, open_blocks).otherwise(open_blocks + main_blocks) - 1
-        paired = (
-            grouped.where("largest_partner >= smallest")
-            .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        grouped = skew_join(members, materialize(groups.where("main.count < total")), "group")
+        is_family = F.expr("2 * main.count > total AND 4 * main.count >= main.label_size")
+        merged = grouped.where("largest_partner >= smallest").select(
+            F.when(is_family, F.xxhash64("main.label")).otherwise(F.col("group")).alias("group"),
+            (F.col("label") == F.col("main.label")).alias("is_main"),
+            "node",
+            "label",
+            "size",
         )
-        tile = {
-            "left_block": F.least("block", "partner"),
-            "right_block": F.greatest("block", "partner"),
-            "is_right": F.col("block") > F.col("partner"),
-        }
-        return self._links(paired.withColumns(tile), spanning)
+        blocks = F.col("open_blocks") + F.when(F.col("is_main"), 0).otherwise(F.col("main_blocks"))
+        partner_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        placed = self._in_blocks(materialize(merged.distinct()), self.block_size)
+        return self._links(placed, partner_block, spanning)
 
     def classes(self) -> DataFrame:
-        """Return each document's ``row`` key and set ``size``, and the ``first`` row of its class."""
-        early = materialize(self.first_sweep().select("left", "right"))
-        labels = materialize(connected_components(early).select("node", "component"))
-        label = F.coalesce("component", "node")
-        labelled = self.members.join(labels, "node", "left").withColumn("label", label)
-        late = self.full_sweep(materialize(labelled), spanning=True).select("left", "right")
-        if not (late := materialize(late)).isEmpty():
-            labels = connected_components(late.union(labels)).select("node", "component")
-        linked = materialize(self.nodes.join(labels, "node").select("key", "component"))
+        """Return each document's ``row`` key and set ``size``, and its class's ``first`` row."""
+        known = connected_components(self.first_sweep().drop("overlap"))
+        known = materialize(known.withColumnsRenamed({"component": "label", "size": "label_size"}))
+        labelled = self.members.join(known, "node", "left").withColumns(
+            {"label": F.coalesce("label", "node"), "label_size": F.coalesce("label_size", F.lit(1))}
+        )
+        links = self.full_sweep(materialize(labelled), spanning=True).drop("overlap")
+        leaders = component_leaders(links.union(known.select("node", "label")))
+        linked = materialize(self.nodes.join(leaders, "node").select("key", "leader"))
 
         # A class is a component, or else the copies of one set, or else one row without words.
         family = F.struct(
-            "component",
-            F.when(F.col("component").isNull(), F.col("key")).alias("key"),
+            "leader",
+            F.when(F.col("leader").isNull(), F.col("key")).alias("key"),
             F.when(F.col("size") == 0, F.col("row")).alias("row"),
         )
         rows = skew_join(self.summaries.drop("probes"), linked, "key", "left")
@@ -239,7 +236,7 @@ def similar_pairs(
     sets = materialize(rows.groupBy("key").agg(F.min("doc_id").alias("representative_id")))
     names = materialize(join.nodes.join(sets, "key").select("node", "representative_id", "size"))
 
-    members = join.members.withColumn("label", F.col("node"))
+    members = join.members.withColumns({"label": F.col("node"), "label_size": F.lit(1)})
     links = found = materialize(join.full_sweep(members, spanning=False).distinct())
     for side in ("left", "right"):
         lookup = names.toDF(side, f"{side}_id", f"{side}_size")

@@ -3,6 +3,10 @@
 Most shingles occur in one set only, and matter to a similarity only through the set's size. Of the
 others, all those with exactly the same holders form a *bundle*: two near copies share one bundle
 rather than hundreds of shingles. An overlap is then the summed weight of the common bundles.
+
+Shingles make a round trip. Each *batch* of a few thousand sets sends a parcel of them to every
+*bucket* of the hash space, and the buckets answer which are shared. A set is known on the way only
+by its place in its batch, so a shingle costs ten bytes of shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,10 +16,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reelmill.llm.rows import row_key
 from reelmill.llm.shingles import shingle_sets
@@ -40,10 +44,14 @@ _HOT_SHARE_OF_BUCKET = 1 / 4
 _LEAST_HOT_PROBES = 4
 _MAX_HOT_SHINGLES = 1_000_000
 _HOT_HOLDERS = 2**31 - 1
+_SETS_PER_BATCH = 2**16
 
-_SET = np.dtype([("key", "<u8", 2), ("size", "<u4"), ("count", "<u4")])
-_PARCEL = "bucket int, sets binary, shingles binary"
-_SHARE = "key binary, size bigint, holders int, bundle bigint, weight bigint"
+_SET = np.dtype([("key", "V16"), ("size", "<i8")])
+_SHARE = {"owners": "<u2", "holders": "<i4", "bundles": "<i8", "weights": "<i4"}
+# One parcel of each batch, and the answer to it, also carries the list of the batch's ``sets``.
+_PARCEL = "bucket int, batch bigint, sets binary, owners binary, shingles binary"
+_ANSWER = "batch bigint, sets binary, received bigint, " + " binary, ".join(_SHARE) + " binary"
+_BUNDLED = "key binary, size bigint, shared bigint, bundles array<bigint>, weights array<int>"
 
 
 def _summaries(texts: pa.Array, width: int) -> pa.Array:
@@ -66,125 +74,135 @@ def _is_among(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(shingles), pa.array(hot)).to_numpy(zero_copy_only=False)
 
 
-def _run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """Return the bounds between runs of equal rows."""
-    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(columns[0])]])
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Return the bounds between runs of equal values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
 
 
-def _parcels(sets: dict[bytes, np.ndarray], buckets: int, hot: np.ndarray) -> pa.RecordBatch:
-    """Pack shingles into a row per bucket. Hot ones go by their set's key, which spreads them."""
-    headers = np.zeros(len(sets), _SET)
-    headers["key"] = np.frombuffer(b"".join(sets), "<u8").reshape(-1, 2)
-    headers["size"] = [len(shingles) for shingles in sets.values()]
-    shingles = np.concatenate(list(sets.values()))
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), headers["size"])
-    routed_by = np.where(_is_among(shingles, hot), headers["key"][:, 0][owner], shingles)
-    bucket = ((routed_by >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    return np.concatenate([to_bytes(chunk)[0] for chunk in column.chunks]).view(dtype)
+
+
+def _summed(shares: dict[str, np.ndarray], order: list[str]) -> dict[str, np.ndarray]:
+    """Add up the ``weights`` of rows that are otherwise equal, and sort the rows."""
+    table = pa.table(shares).group_by(order, use_threads=False).aggregate([("weights", "sum")])
+    table = table.rename_columns([*order, "weights"]).sort_by([(c, "ascending") for c in order])
+    return {name: table[name].to_numpy() for name in table.column_names}
+
 
+def _parcels(sets: dict[bytes, np.ndarray], batch: int, buckets: int, hot: np.ndarray) -> dict:
+    """Pack shingles into a row per bucket. Hot ones go to the batch's own, which spreads them."""
+    listed = np.array([(key, len(shingles)) for key, shingles in sets.items()], _SET)
+    shingles = np.concatenate(list(sets.values()))
+    owners = np.arange(len(sets)).astype(_SHARE["owners"]).repeat(listed["size"])
+    bucket = ((shingles >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    bucket[_is_among(shingles, hot)] = batch % buckets
     order = np.argsort(bucket, kind="stable")
-    bucket, owner = bucket[order], owner[order]
-    by_bucket, by_set = _run_bounds(bucket), _run_bounds(bucket, owner)
-    listed = headers[owner[by_set[:-1]]]
-    listed["count"] = np.diff(by_set)
-    return pa.record_batch(
-        {
-            "bucket": bucket[by_bucket[:-1]].astype(np.int32),
-            "sets": from_bytes(listed, np.searchsorted(by_set, by_bucket)),
-            "shingles": from_bytes(shingles[order], by_bucket),
-        }
-    )
+    bounds = _run_bounds(bucket[order])
+    return {
+        "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
+        "batch": np.full(len(bounds) - 1, batch),
+        "sets": [listed.tobytes(), *[b""] * (len(bounds) - 2)],
+        "owners": from_bytes(owners[order], bounds),
+        "shingles": from_bytes(shingles[order], bounds),
+    }
 
 
 def _send_shingles(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: Broadcast
+    documents: Iterator[pa.RecordBatch], width: int, buckets: int, hot: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Send each set's shingles to their buckets, once however many copies the task holds."""
     sent: set[bytes] = set()
-    for batch in batches:
-        for texts in slices(batch["text"], _SLICE_BYTES):
-            keyed = ((xxh3_128_digest(own), own) for own in shingle_sets(texts, width) if len(own))
-            if fresh := {key: shingles for key, shingles in keyed if key not in sent}:
-                yield _parcels(fresh, buckets, hot.value)
-            if len(sent) > _REMEMBERED_SETS:
-                sent.clear()
-            sent.update(fresh)
-
-
-def _received(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unpack a bucket into its distinct sets, its shingles in order, and each shingle's set."""
-    listed = np.concatenate([to_bytes(batch["sets"])[0] for batch in batches]).view(_SET)
-    shingles = np.concatenate([to_bytes(batch["shingles"])[0] for batch in batches]).view("<u8")
-    by_key = np.lexsort(listed["key"].T)
-    is_first = np.zeros(len(listed), bool)
-    is_first[by_key[_run_bounds(*listed["key"][by_key].T)[:-1]]] = True
-    sets, shingles = listed[is_first], shingles[np.repeat(is_first, listed["count"])]
-    order = np.argsort(shingles)
-    return sets, shingles[order], np.arange(len(sets), dtype=np.int32).repeat(sets["count"])[order]
-
-
-def _bundle_bucket(batches: Iterator[pa.RecordBatch], hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Tell each set how many of this bucket's shingles it has in each bundle."""
-    if not (parcels := list(batches)):
-        return
-    sets, shingles, owner = _received(parcels)
-    counts = np.diff(_run_bounds(shingles))
-    is_shared = np.repeat(counts > 1, counts) | _is_among(shingles, hot.value)
-    if not is_shared.any():
+    batch = TaskContext.get().partitionId()
+    for rows in documents:
+        for start in range(0, len(rows), _SETS_PER_BATCH):
+            for texts in slices(rows["text"].slice(start, _SETS_PER_BATCH), _SLICE_BYTES):
+                keyed = ((xxh3_128_digest(own), own) for own in shingle_sets(texts, width))
+                if fresh := {key: own for key, own in keyed if len(own) and key not in sent}:
+                    batch = xxh3_64_intdigest(b"".join(fresh), seed=batch) >> 1
+                    yield pa.record_batch(_parcels(fresh, batch, buckets, hot.value))
+                if len(sent) > _REMEMBERED_SETS:
+                    sent.clear()
+                sent.update(fresh)
+
+
+def _answer_bucket(received: Iterator[pa.RecordBatch], hot: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Answer each parcel with how many of its shingles each of its sets has in each bundle."""
+    if not (batches := list(received)):
         return
-    shingles, owner = shingles[is_shared], owner[is_shared]
-
-    # A bundle is named by the sum of its holders' keys. A hot shingle is a bundle of its own.
-    bounds = _run_bounds(shingles)
-    counts, distinct = np.diff(bounds), shingles[bounds[:-1]]
+    parcels = pa.Table.from_batches(batches)
+    sizes = pc.binary_length(parcels["shingles"]).to_numpy().astype(np.int64) // 8
+    shingles = _unpacked(parcels["shingles"], "<u8")
+    order = np.argsort(shingles)
+    bounds = _run_bounds(shingles[order])
+    counts, distinct = np.diff(bounds), shingles[order[bounds[:-1]]]
     is_hot = _is_among(distinct, hot.value)
-    holder_sums = np.add.reduceat(sets["key"][:, 0][owner], bounds[:-1])
-    bundle = np.where(is_hot, distinct, holder_sums).view(np.int64).repeat(counts)
-    holders = np.where(is_hot, _HOT_HOLDERS, counts).astype(np.int32).repeat(counts)
-
-    shares = pa.table({"owner": owner, "holders": holders, "bundle": bundle})
-    shares = shares.group_by(shares.column_names, use_threads=False).aggregate([([], "count_all")])
-    for batch in shares.sort_by("owner").to_batches(100_000):
-        owners = sets[batch["owner"].to_numpy()]
-        yield pa.record_batch(
-            {
-                "key": from_bytes(owners["key"].ravel(), 2 * np.arange(len(owners) + 1)),
-                "size": owners["size"].astype(np.int64),
-                "holders": batch["holders"],
-                "bundle": batch["bundle"],
-                "weight": batch["count_all"],
-            }
-        )
+    is_shared = is_hot | (counts > 1)
+    order = order[is_shared.repeat(counts)]
+    counts, distinct, is_hot = counts[is_shared], distinct[is_shared], is_hot[is_shared]
+
+    # A bundle is named by a sum of hashes of its holders. A hot shingle is a bundle of its own.
+    parcel = np.arange(len(sizes), dtype=np.int32).repeat(sizes)[order]
+    owners = _unpacked(parcels["owners"], _SHARE["owners"])[order]
+    holder = mixed(parcels["batch"].to_numpy().view(np.uint64)[parcel] + owners)
+    names = np.where(is_hot, distinct, np.add.reduceat(holder, bounds_of(counts)[:-1]))
+    shares = {
+        "parcel": parcel,
+        "holders": np.where(is_hot, _HOT_HOLDERS, counts).repeat(counts),
+        "bundles": names.view(np.int64).repeat(counts),
+        "owners": owners,
+    }
+    shares = _summed({**shares, "weights": np.ones(len(order), np.int32)}, list(shares))
+    by_parcel = np.searchsorted(shares["parcel"], np.arange(len(sizes) + 1))
+    packed = {name: from_bytes(shares[name].astype(_SHARE[name]), by_parcel) for name in _SHARE}
+    echoed = {"batch": parcels["batch"], "sets": parcels["sets"], "received": sizes}
+    yield from pa.table(echoed | packed).to_batches()
+
+
+def _gather_batch(answers: pa.Table) -> pa.Table:
+    """Put all buckets' answers to one batch together, set by set."""
+    sets = _unpacked(answers["sets"], _SET)
+    if pc.sum(answers["received"]).as_py() != sets["size"].sum():
+        raise RuntimeError("a repeated task read its documents in another order; store them first")
+    shares = {name: _unpacked(answers[name], dtype) for name, dtype in _SHARE.items()}
+    shares = _summed(shares, ["owners", "holders", "bundles"])
+    bounds = np.searchsorted(shares["owners"], np.arange(len(sets) + 1))
+    return pa.table(
+        {
+            "key": sets["key"].tolist(),
+            "size": sets["size"],
+            "shared": np.diff(bounds_of(shares["weights"])[bounds]),
+            "bundles": pa.ListArray.from_arrays(bounds, shares["bundles"]),
+            "weights": pa.ListArray.from_arrays(bounds, shares["weights"].astype(np.int32)),
+        }
+    )
 
 
 def _routing(summaries: DataFrame) -> tuple[int, np.ndarray]:
     """Choose the number of buckets, and list the shingles that would overfill theirs."""
-    sets = summaries.select("key", "size", "probes").distinct()
-    total = sets.agg(F.sum("size")).first()[0] or 0
+    total = summaries.agg(F.sum("size")).first()[0] or 0
     buckets = max(ceil(total / _SHINGLES_PER_BUCKET), shuffle_partitions(summaries))
     least = max(total / buckets * _HOT_SHARE_OF_BUCKET / _PROBE_RATE, _LEAST_HOT_PROBES)
-    probed = sets.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
+    probed = summaries.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
     hot = probed.where(F.col("count") >= least).orderBy(F.desc("count")).limit(_MAX_HOT_SHINGLES)
     return buckets, np.array([row.shingle for row in hot.collect()], np.int64).view(np.uint64)
 
 
 def shared_bundles(docs: DataFrame, summaries: DataFrame, width: int) -> DataFrame:
-    """Return each distinct set that shares anything: its ``key``, ``size`` and ``shares``.
+    """Return each set with words, some repeatedly: its ``key``, ``size`` and ``shared`` shingles.
 
-    A share is a ``bundle`` with its number of ``holders`` and its ``weight`` in shingles. Shares
-    are listed rarest first, in an order on which all sets agree.
+    Its ``bundles`` are listed rarest first, in an order on which all sets agree, and ``weights``
+    gives their numbers of shingles.
     """
     buckets, hot_shingles = _routing(summaries)
     hot = docs.sparkSession.sparkContext.broadcast(hot_shingles)
-    parcels = docs.select(text_or_empty().alias("text")).mapInArrow(
-        partial(_send_shingles, width=width, buckets=buckets, hot=hot), _PARCEL
-    )
-    shares = parcels.repartitionById(buckets, "bucket").mapInArrow(
-        partial(_bundle_bucket, hot=hot), _SHARE
-    )
-    summed = shares.repartition("key").groupBy("key", "size", "holders", "bundle")
-    summed = summed.agg(F.sum("weight").alias("weight"))
-    listed = F.sort_array(F.collect_list(F.struct("holders", "bundle", "weight")))
-    return summed.groupBy("key", "size").agg(
-        listed.alias("shares"), F.sum("weight").alias("shared")
+    return (
+        docs.select(text_or_empty().alias("text"))
+        .mapInArrow(partial(_send_shingles, width=width, buckets=buckets, hot=hot), _PARCEL)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_answer_bucket, hot=hot), _ANSWER)
+        .groupBy("batch")
+        .applyInArrow(_gather_batch, _BUNDLED)
     )
