@@ -6,7 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import filesystem
-from reelmill.session import runs_in_one_process
+from reelmill.session import runs_in_one_process, session_with
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,3 +50,19 @@ def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     path = scratch_path(spark, "step")
     df.write.parquet(path, partitionBy=by)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """Do as ``materialize``, and have Spark free the disk space of the shuffles on the way at once.
+
+    Otherwise they stay until a garbage collection, however large they are.
+    """
+    spark, view = df.sparkSession, f"step_{uuid.uuid4().hex}"
+    df.createTempView(view)
+    try:
+        releasing = session_with(spark, {_FREE_SHUFFLES: "true"}).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+    path = scratch_path(spark, "step")
+    releasing.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
