@@ -28,7 +28,7 @@ from reelmill.llm.shared_shingles import shared_bundles, summarise_sets
 from reelmill.llm.signature_tree import Member, TileJoin
 from reelmill.operators.components import component_leaders, connected_components
 from reelmill.operators.skew import skew_join
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, materialize_and_release
 
 SETS_PER_BLOCK = 256
 
@@ -76,7 +76,8 @@ class _Join:
         self.summaries = summarise_sets(docs, width)
         sets = shared_bundles(docs, self.summaries, width).where(self._suffices(F.col("shared")))
         distinct = sets.drop("shared").dropDuplicates(["key"])
-        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        self.nodes = materialize_and_release(numbered)
         self.members = materialize(self._members())
 
     def _suffices(self, overlap: Column) -> Column:

@@ -1,6 +1,7 @@
 """Running array code on columns of text, inside tasks and a bounded number of bytes at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -17,6 +18,7 @@ from reelmill.workspace import scratch_path
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 @cache
@@ -34,10 +36,11 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
     context = spark.sparkContext
-    if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        path = scratch_path(spark, _ARCHIVE)
-        filesystem.create_file(spark, path, _zipped_package())
-        context.addPyFile(path)
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = scratch_path(spark, _ARCHIVE)
+            filesystem.create_file(spark, path, _zipped_package())
+            context.addPyFile(path)
 
 
 def text_or_empty(name: str = "text") -> Column:
