@@ -64,7 +64,7 @@ def _best_splits(
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int = 100, depth: int = 6, rate: float = 0.3
+    features: np.ndarray, labels: np.ndarray, trees: int = 160, depth: int = 6, rate: float = 0.3
 ) -> BoostedTrees:
     """Fit trees to the logistic loss by Newton steps.
 

@@ -54,7 +54,7 @@ def _main_texts(htmls: pa.Array, model: BoostedTrees) -> pa.Array:
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = 200, sample_page_bytes: int = 2**18, layouts: int = 1_200
+    pages: DataFrame, sample_pages: int = 200, sample_page_bytes: int = 2**18, layouts: int = 2_500
 ) -> BoostedTrees:
     """Learn which nodes hold the article, from no labels but the pages' own markup.
 

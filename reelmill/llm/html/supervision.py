@@ -51,7 +51,8 @@ class _Layout:
     def __init__(self, words: Sequence[str], seed: int):
         self._words, self._random = words, random.Random(seed)
         self._tagged, self._named = (self._random.choice([0, 0.5, 1, 1]) for _ in range(2))
-        self._paragraph = self._random.choice(["p", "p", "p", "p", "div"])
+        self._plain_tag = self._random.choice([*["div"] * 6, "section", "table"])
+        self._paragraph = self._random.choice([*["p"] * 6, "div", "br"])
 
     def _happens(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -66,7 +67,7 @@ class _Layout:
 
     def _box(self, mark: str, inner: str) -> str:
         tags = "article main" if mark == "content" else TAG_MARKS.get(mark, "div").split()[0]
-        tag = self._random.choice((tags if self._happens(self._tagged) else "div section").split())
+        tag = self._random.choice(tags.split()) if self._happens(self._tagged) else self._plain_tag
         name = self._random.choice(WORD_MARKS[mark].split()) if self._happens(self._named) else "x"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -119,7 +120,9 @@ class _Layout:
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         link = f" <a>{self._text(1, 4)}</a> {self._text(1, most)}" if self._happens(0.15) else ""
-        return f"<{tag}>{self._text(fewest, most)}{link}{_IS_ARTICLE}</{tag}>"
+        stresses = self._times(1, 4) if self._happens(0.2) else ()
+        stressed = "".join(f" <b>{self._text(1, 3)}</b>" for _ in stresses)
+        return f"<{tag}>{self._text(fewest, most)}{link}{stressed}{_IS_ARTICLE}</{tag}>"
 
     def _article_block(self) -> str:
         kind = self._random.random()
@@ -139,7 +142,8 @@ class _Layout:
         return self._kept(self._paragraph, 1, self._random.choice([6, 40, 150]))
 
     def _article(self) -> str:
-        title = self._kept("h1", 1, 12) if self._happens(0.9) else ""
+        level = "h1" if self._happens(0.9) else "h2"
+        title = self._kept(level, 1, 12) if self._happens(0.9) else ""
         title = self._box("header", title) if self._happens(0.15) else title
         blocks = [self._kept(self._paragraph, 3, 120)]
         blocks += [self._article_block() for _ in self._times(0, self._random.choice([2, 8, 16]))]
@@ -166,6 +170,7 @@ class _Layout:
         bottom = self._some(advert=0.2, form=0.25, footer=0.9, notice=0.2)
         name = self._random.choice(_MISLEADING_NAMES) if self._happens(0.1) else ""
         inner = self._wrapped(top + self._wrapped(middle) + bottom)
+        inner = f"<form>{inner}</form>" if self._happens(0.02) else inner
         return f'<html><body class="{name}">{inner}' if self._happens(0.9) else inner
 
     def _stub(self) -> str:
