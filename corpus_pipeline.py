@@ -7,12 +7,15 @@ In every stage a null text counts as empty, a null or repeated id is no obstacle
 through whatever their names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm import bpe, decontamination, jaccard, pii, toxicity
 from reelmill.llm.queries import TOXIC_FROM, multilingual_vocabulary, read_table, toxicity_model
 from reelmill.llm.rows import unused_name
+from reelmill.session import build_session
 from reelmill.workspace import materialize
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
