@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.hnsw import Graph
 from reelmill.llm.tasks import bounds_of, one_list, ship_library
 from reelmill.operators.ordering import top_per_group
+from reelmill.operators.sizing import shuffle_partitions
 from reelmill.workspace import materialize
 
 _SHARD = (
@@ -143,11 +144,13 @@ def search_index(
     rows = _usable(queries)
     blocks = max(ceil(rows.count() / block_size), 1)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    tasks = min(blocks * shards, shuffle_partitions(rows))
+    task = F.pmod(F.col("block").cast("bigint") * shards + F.col("shard"), tasks).cast("int")
 
     def by_meeting(df: DataFrame, copied_over: str, copies: int):
         copied = df.withColumn(copied_over, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        met = copied.withColumn("meeting", F.col("block") * shards + F.col("shard"))
-        return met.repartitionById(blocks * shards, "meeting").groupBy("meeting", "dimension")
+        dealt = copied.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "block", "shard", "dimension")
 
     found = (
         by_meeting(index, "block", blocks)
