@@ -44,11 +44,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's packed ``ids`` and ``n_tokens``, and whether they decode to its text."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(docs, vocabulary)
-    name = unused_name(encoded, "decoded")
+    name = unused_name(docs, "decoded")
+    encoded = bpe.round_trip(docs, multilingual_vocabulary(), name)
     is_exact = F.col(name) == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(encoded, vocabulary, name).withColumn("round_trips", is_exact).drop(name)
+    return encoded.withColumn("round_trips", is_exact).drop(name)
 
 
 STAGES = [

@@ -5,14 +5,16 @@ which a training loader reads them. Both directions are projections, without a s
 """
 
 import base64
+from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.chunks import ID_TYPE, SLICE_BYTES, SPLIT_PATTERN, ChunkEncoder
+from reelmill.llm.rows import with_fields
 from reelmill.llm.tasks import from_bytes, sliced_udf, text_or_empty, to_bytes
 
 _NO_RANK = 1 << 32
@@ -94,6 +96,11 @@ class Vocabulary:
         decoded, token_bounds = to_bytes(tokens)
         return from_bytes(decoded, token_bounds[bounds // ID_TYPE.itemsize])
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Return each text's packed ``ids``, and what those are ``decoded`` to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     @cached_property
     def _tokens(self) -> pa.Array:
         """The tokens by id, with null for an unused id and one more null at the end."""
@@ -110,25 +117,38 @@ class Vocabulary:
         return ChunkEncoder(lambda chunks: map(encode_chunk, chunks))
 
 
+def _in_tasks(
+    df: DataFrame, vocabulary: Vocabulary, method: Callable, returns: str
+) -> Callable[[Column], Column]:
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
+    return sliced_udf(spark, lambda rows: method(shared.value, rows), returns, SLICE_BYTES)
+
+
+def _with_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint"))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the packed ``ids`` of each whole ``text``, and their number ``n_tokens``.
 
     There are no special tokens. A null or empty text has no ids. Every row is encoded on its own,
     repeated or not, and an empty table stays empty.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
-    ids = sliced_udf(spark, lambda texts: shared.value.encode(texts), "binary", SLICE_BYTES)
-    count = (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint")
-    return docs.withColumn("ids", ids(text_or_empty())).withColumn("n_tokens", count)
+    ids = _in_tasks(docs, vocabulary, Vocabulary.encode, "binary")
+    return _with_count(docs.withColumn("ids", ids(text_or_empty())))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, out: str = "decoded") -> DataFrame:
-    """Add as ``out`` the bytes that each row's packed ``ids`` stand for.
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``decoded`` bytes of each row's packed ``ids``.
 
     Null or empty ids give no bytes. An id outside the vocabulary fails the job.
     """
-    spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
-    decoded = sliced_udf(spark, lambda ids: shared.value.decode(ids), "binary", SLICE_BYTES)
-    return encoded.withColumn(out, decoded(F.coalesce("ids", F.lit(b""))))
+    decoded = _in_tasks(encoded, vocabulary, Vocabulary.decode, "binary")
+    return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, out: str = "decoded") -> DataFrame:
+    """Do as ``encode`` and then ``decode``, into ``out``, in one visit to the Python worker."""
+    both = _in_tasks(docs, vocabulary, Vocabulary.round_trip, "struct<ids binary, decoded binary>")
+    return _with_count(with_fields(docs, both(text_or_empty()), {"ids": "ids", out: "decoded"}))

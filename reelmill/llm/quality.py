@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.llm.learning import SampleBound, labelled_sample, log_loss, minimise, sigmoid
 from reelmill.llm.passages import FEATURES, passage_features
-from reelmill.llm.rows import unused_name
+from reelmill.llm.rows import with_fields
 from reelmill.llm.tasks import bounds_of, from_bytes, sliced_udf, text_or_empty, to_bytes
 
 DEFAULT_SAMPLE = SampleBound(rows_per_label=3_000, total_bytes=20 * 2**20)
@@ -155,10 +155,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     is a single empty passage. Every row comes back once, without a shuffle, and an empty table
     stays empty.
     """
-    spark, name = docs.sparkSession, unused_name(docs, "verdict")
+    spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     returns = "struct<score: double, attention: array<float>>"
     judge = sliced_udf(spark, lambda texts: shared.value.judge(texts), returns, _SLICE_BYTES)
-    judged = docs.withColumn(name, judge(text_or_empty()))
-    fields = {field: judged[name][field] for field in ("score", "attention")}
-    return judged.withColumns(fields).drop(name)
+    return with_fields(docs, judge(text_or_empty()), {"score": "score", "attention": "attention"})

@@ -105,9 +105,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, multilingual_vocabulary(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

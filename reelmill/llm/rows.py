@@ -24,6 +24,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(df: DataFrame, struct: Column, fields: dict[str, str]) -> DataFrame:
+    """Compute a struct once, and add a column of each given name from the field that it maps to."""
+    name = unused_name(df, "fields")
+    computed = df.withColumn(name, struct)
+    added = {column: computed[name][field] for column, field in fields.items()}
+    return computed.withColumns(added).drop(name)
+
+
 def join_on_row(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table with one row per ``row`` key.
 

@@ -3,10 +3,11 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,10 @@ def sliced_udf(
     ship_library(spark)
 
     @F.arrow_udf(returns)
-    def by_slice(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(values, size)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from map(compute, slices(values, size))
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark repeats the call for every expression or filter that uses its result.
     return by_slice.asNondeterministic()

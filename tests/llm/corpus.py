@@ -45,6 +45,6 @@ ODD_ROWS = [
     (5, "the same row"),
     (5, "the same row"),
     (5, "the same id"),
-    (-(2**63), "ünï çödé 漢字 😀   x"),
+    (-(2**63), "ünï çödé 漢字 😀\u00a0\u2003 x"),
     (2**63 - 1, prose("long", 60_000)),
 ]

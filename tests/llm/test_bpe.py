@@ -5,25 +5,15 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmill.llm import bpe
-from reelmill.llm.chunks import SPLIT_PATTERN
-from reelmill.llm.queries import multilingual_vocabulary
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, rows_as_documents, with_clashing_columns
+from tests.llm.libraries import VOCABULARY, packed
 
-VOCABULARY = multilingual_vocabulary()
-LIBRARY = tiktoken.Encoding(
-    "test", pat_str=SPLIT_PATTERN, mergeable_ranks=VOCABULARY.ranks, special_tokens={}
-)
-TRICKY_TEXTS = st.lists(st.text("  \n\t\r\x1c\x85  　'stlé漢😀09.<|"), min_size=1)
-
-
-def packed(text):
-    return np.array(LIBRARY.encode_ordinary(text), "<u4").tobytes()
+TRICKY_TEXTS = st.lists(st.text("  \n\t\r\x1c\x85\u00a0\u2003\u3000'stlé漢😀09.<|"), min_size=1)
 
 
 def merge_by_scanning(piece, ranks):
@@ -79,5 +69,6 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
         for doc_id, text in ODD_ROWS
     ]
     assert_same_rows(result, expected)
+    assert_same_rows(bpe.round_trip(docs, VOCABULARY), expected)
     assert "Exchange" not in plan_of(result)
     assert bpe.decode(bpe.encode(documents(spark, []), VOCABULARY), VOCABULARY).collect() == []

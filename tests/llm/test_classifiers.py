@@ -84,13 +84,13 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(toxicity_model, quali
 
 
 def test_odd_rows_are_all_scored_without_a_shuffle(spark, toxicity_model, quality_model):
-    docs = with_clashing_columns(rows_as_documents(spark, ODD_ROWS), "score", "verdict")
+    docs = with_clashing_columns(rows_as_documents(spark, ODD_ROWS), "score", "fields")
     for scored in (
         toxicity.score_toxicity(docs, toxicity_model),
         quality.score_quality(docs, quality_model),
     ):
         rows = scored.collect()
-        assert_same_rows([row[:2] for row in rows if row.verdict == "mine"], ODD_ROWS)
+        assert_same_rows([row[:2] for row in rows if row.fields == "mine"], ODD_ROWS)
         assert all(0 <= row.score <= 1 for row in rows)
         assert len({row.score for row in rows if not row.text}) == 1
         assert "Exchange" not in plan_of(scored)

@@ -27,7 +27,7 @@ def tangled_texts():
         *(f"{boilerplate} {prose(seed, seed - 100)}" for seed in range(100, 140)),
         *(" ".join(long[start : start + 100]) for start in range(0, 300, 12)),
         *(" ".join(f"w{n}" for n in range(length)) for length in (7, 8, 10)),
-        *("Short TEXT", "\x0bshort\ttext\n", "text short", "É", "é", "a b", "a b", "x " * 9),
+        *("Short TEXT", "\x0bshort\ttext\n", "text short", "É", "é", "a\u00a0b", "a b", "x " * 9),
     ]
 
 

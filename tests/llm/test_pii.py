@@ -64,7 +64,7 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
     changes = {
-        "﻿😀 ann@example.org,﻿é 10.0.0.1": "﻿😀 [EMAIL],﻿é [IP]",
+        "\ufeff😀 ann@example.org,\ufeffé 10.0.0.1": "\ufeff😀 [EMAIL],\ufeffé [IP]",
         f"{CARD} x 1.2.3.4@5.6.7.8 +1 (555) 010-9999.": "[CARD] x [EMAIL] [PHONE].",
         "é 10.0.0.1 " * 3_000: "é [IP] " * 3_000,
     }

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import assert_same_rows, table
 from tests.llm.corpus import ODD_ROWS, edited, prose, rows_as_documents, with_clashing_columns
-from tests.llm.test_bpe import packed
+from tests.llm.libraries import packed
 
 ITEM = prose("item", 30)
 WORKING_NAMES = ("score", "row", "place", "spans", "decoded")

@@ -11,7 +11,7 @@ import pytest
 
 from reelmill.llm import queries, sharding
 from tests.helpers import assert_same_rows, read_rows
-from tests.llm import brute_force, test_bpe, test_token_files
+from tests.llm import brute_force, libraries
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_near_duplicates(spark, sample_dir, docs):
 
 def test_stored_tokens(spark, sample_dir, docs):
     texts = [text for _, text in docs]
-    encodings = test_token_files.LIBRARY.encode_batch(texts, add_special_tokens=False)
+    encodings = libraries.TOKENIZER.encode_batch(texts, add_special_tokens=False)
     streams = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
     starts = accumulate(map(len, streams), initial=0)
     expected = [(doc[0], at, len(ids), crc32(ids)) for doc, at, ids in zip(docs, starts, streams)]
@@ -84,7 +84,7 @@ def test_stored_tokens(spark, sample_dir, docs):
 
 
 def test_bpe_round_trip(spark, sample_dir, docs):
-    encoded = ((doc_id, test_bpe.packed(text), text.encode()) for doc_id, text in docs)
+    encoded = ((doc_id, libraries.packed(text), text.encode()) for doc_id, text in docs)
     expected = [
         (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest())
         for doc_id, ids, text in encoded

@@ -13,11 +13,10 @@ from reelmill.llm import pfor, token_files
 from reelmill.llm.chunks import tokenizer_file
 from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_as_documents, with_clashing_columns
+from tests.llm.libraries import TOKENIZER, TOKENIZER_PATH
 
-BYTE_LEVEL = tokenizer_file("byte_bpe_50k.json")
-LIBRARY = Tokenizer.from_file(BYTE_LEVEL)
-ENCODER = token_files._TextEncoder(LIBRARY.to_str())
-PIECES = [*"  \n\t\x1c\x85  'sé漢😀9.", "<|endoftext|>"]
+ENCODER = token_files._TextEncoder(TOKENIZER.to_str())
+PIECES = [*"  \n\t\x1c\x85\u00a0\u2003'sé漢😀9.", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None)
@@ -50,7 +49,7 @@ def test_outliers_become_exceptions_instead_of_widening_their_block():
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     ids, bounds = ENCODER.encode(pa.array(texts))
-    expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
@@ -71,7 +70,7 @@ def test_odd_rows_are_stored_in_order_across_many_files(spark, tmp_path, name):
 
 
 def test_an_empty_table_gives_an_empty_stream_that_is_not_overwritten(spark, tmp_path):
-    token_files.write_tokens(documents(spark, []), str(tmp_path), BYTE_LEVEL, end_id=2)
+    token_files.write_tokens(documents(spark, []), str(tmp_path), TOKENIZER_PATH, end_id=2)
     with pytest.raises(SPARK_FAILURES, match="already exists"):
-        token_files.write_tokens(documents(spark, ["a"]), str(tmp_path), BYTE_LEVEL, end_id=2)
+        token_files.write_tokens(documents(spark, ["a"]), str(tmp_path), TOKENIZER_PATH, end_id=2)
     assert token_files.read_tokens(spark, str(tmp_path)).collect() == []
