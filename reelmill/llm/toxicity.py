@@ -19,6 +19,7 @@ from reelmill.llm.learning import SampleBound, labelled_sample, log_loss, minimi
 from reelmill.llm.tasks import (
     distinct,
     from_bytes,
+    runs,
     ship_library,
     sliced_udf,
     slices,
@@ -35,6 +36,7 @@ _STEP = np.uint32(0x9E3779B1)
 _MAX_FEATURES = 2**15
 _SMOOTHING = 1.0
 _PENALTY = 0.3
+_FEATURES_PER_RUN = 2**18
 _SLICE_BYTES = 2**17
 _PADDING = " " * (max(GRAM_LENGTHS) - 1)
 
@@ -137,17 +139,22 @@ def _naive_bayes(sample: DataFrame, min_evidence: float) -> ToxicityModel:
 
 
 def _regress(model: ToxicityModel, packed: pa.Array, labels: np.ndarray) -> ToxicityModel:
+    """Fit the weights to each text's packed features, going through a bounded run at a time."""
     data, bounds = to_bytes(packed)
-    feature = data.view(np.uint16)
-    owner = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(bounds) // feature.itemsize)
+    features = data.view(np.uint16)
+    bounds = bounds // features.itemsize
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        margins = bias + np.bincount(owner, (weights * model.ratios)[feature], len(labels))
-        loss, errors = log_loss(margins, labels)
-        slopes = np.bincount(feature, errors[owner], len(weights)) * model.ratios
-        gradient = np.append(slopes, errors.sum()) + _PENALTY * point
-        return loss + _PENALTY * (point @ point) / 2, gradient
+        terms, bias = point[:-1] * model.ratios, point[-1]
+        total, gradient = _PENALTY * (point @ point) / 2, _PENALTY * point
+        for start, stop in runs(bounds, _FEATURES_PER_RUN):
+            feature = features[bounds[start] : bounds[stop]].astype(np.intp)
+            owner = np.arange(stop - start).repeat(np.diff(bounds[start : stop + 1]))
+            margins = bias + np.bincount(owner, terms[feature], stop - start)
+            loss, errors = log_loss(margins, labels[start:stop])
+            slopes = np.bincount(feature, errors[owner], len(terms)) * model.ratios
+            total, gradient = total + loss, gradient + np.append(slopes, errors.sum())
+        return total, gradient
 
     fitted = minimise(objective, np.zeros(len(model.grams) + 1), steps=200)
     return replace(model, weights=fitted[:-1], bias=fitted[-1])
