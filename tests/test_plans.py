@@ -36,6 +36,7 @@ def test_the_pivot_is_one_shuffle_of_partial_sums(spark, sample_dir):
 def test_duplicates_and_losers_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(queries.clean_wiki(spark, sample_dir))
     assert plan.index("partial_min_by") > plan.index("Exchange")
+    assert plan.count("partial_min_by") == 1
     ranking = plan_of(queries.top_films_per_year(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", ranking)
 
@@ -47,6 +48,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_releasing_shuffles_leaves_the_rows_and_the_session_as_they_were(spark):
+    settings = spark.conf.getAll
+    stored = workspace.materialize_and_release(spark.range(50).repartition(3))
+    assert stored.count() == 50 and stored.sparkSession is spark
+    assert spark.conf.getAll == settings and spark.catalog.listTables(pattern="step_*") == []
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "runs_in_one_process", lambda _: False)
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
