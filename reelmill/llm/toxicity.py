@@ -27,6 +27,7 @@ from reelmill.llm.tasks import (
     to_bytes,
     to_strings,
 )
+from reelmill.workspace import materialize
 
 GRAM_LENGTHS = range(3, 8)
 DEFAULT_SAMPLE = SampleBound(rows_per_label=10_000, total_bytes=64 * 2**20)
@@ -127,15 +128,15 @@ def _naive_bayes(sample: DataFrame, min_evidence: float) -> ToxicityModel:
     clean_texts, toxic_texts = sizes.get(0, 0), sizes.get(1, 0)
     counts = sample.mapInArrow(_count_grams, "gram int, clean int, toxic int")
     counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
-    ranked = counts.withColumn("evidence", _evidence(clean_texts, toxic_texts))
-    best = ranked.orderBy(F.desc("evidence"), "gram").limit(_MAX_FEATURES).toArrow()
-    gram, clean, toxic, evidence = (column.to_numpy() for column in best.columns)
+    ranked = materialize(counts.withColumn("evidence", _evidence(clean_texts, toxic_texts)))
     # A handful of labels cannot give strong evidence; the bar is then set by the best there is.
-    is_kept = evidence > min(min_evidence, evidence.max(initial=0) / 2)
+    bar = min(min_evidence, max(ranked.agg(F.max("evidence")).first()[0] or 0, 1) / 2)
+    best = ranked.where(F.col("evidence") > bar).orderBy(F.desc("evidence"), "gram")
+    gram, clean, toxic, _ = (c.to_numpy() for c in best.limit(_MAX_FEATURES).toArrow().columns)
     # The added counts are shared between the labels as the texts are.
     added = _SMOOTHING / (clean_texts + toxic_texts + 1)
     ratios = np.log((toxic / max(toxic_texts, 1) + added) / (clean / max(clean_texts, 1) + added))
-    return ToxicityModel(gram[is_kept], ratios[is_kept], np.ones(is_kept.sum()))
+    return ToxicityModel(gram, ratios, np.ones(len(gram)))
 
 
 def _regress(model: ToxicityModel, packed: pa.Array, labels: np.ndarray) -> ToxicityModel:
