@@ -97,7 +97,7 @@ def _read_ratings(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse the log once, and return its ratings and its rejected lines."""
     scan = ratings_csv.scan_ratings_csv(spark, path, options.line_separator)
-    lines = materialize(ratings_csv.worth_storing(scan), by="status")
+    lines = materialize(ratings_csv.worth_storing(scan))
     ratings = ratings_csv.good_ratings(lines)
     if options.rating_timestamps:
         ratings = ops.epoch_to_timestamp(ratings, "rated_epoch", "rated_at")
@@ -181,18 +181,21 @@ def run_etl(
     """
     sources, store = read_sources(spark, paths, options), sinks.as_store(target)
 
-    def load_movies() -> DataFrame:
-        reconciled = movies(sources.films, sources.metadata, options.drop_date_conflicts)
-        return _load(reconciled, store.table("movies"))
+    def load_movies() -> list[DataFrame]:
+        films = materialize(movies(sources.films, sources.metadata, options.drop_date_conflicts))
+        rate = partial(movies_with_ratings, films, sources.ratings, options.rating_scale)
+        return concurrently(
+            spark,
+            lambda: _load(films, store.table("movies")),
+            lambda: _load(rate(), store.table("movies_with_ratings")),
+        )
 
-    films, ratings, *_ = concurrently(
+    (films, rated), ratings, *_ = concurrently(
         spark,
         load_movies,
         lambda: _load(sources.ratings, store.table("ratings")),
         *problem_steps(sources, store),
     )
-    rated = movies_with_ratings(films, ratings, options.rating_scale)
-    rated = _load(rated, store.table("movies_with_ratings"))
 
     counts = (F.col(name) for name in rated.columns if name not in films.columns)
     summaries = (
