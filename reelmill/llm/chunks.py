@@ -24,7 +24,7 @@ _IS_NEVER_SPACE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for by
 
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 48
-_CHUNKS_PER_CALL = 10_000
+_CHUNKS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

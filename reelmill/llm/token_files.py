@@ -9,6 +9,7 @@ their ``doc_ids`` and ``lengths``, the ``offset`` of their first id within the p
 ``parts`` gives the ``part_start`` of each part in the stream. It is written last.
 """
 
+import os
 from collections.abc import Iterator
 from functools import cached_property, partial
 
@@ -48,6 +49,8 @@ class _TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
