@@ -9,9 +9,9 @@ from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from reelmill.llm.chunks import ID_TYPE, SLICE_BYTES, SPLIT_PATTERN, ChunkEncoder
 from reelmill.llm.rows import with_fields
@@ -109,10 +109,11 @@ class Vocabulary:
 
     @cached_property
     def _encoder(self) -> ChunkEncoder:
-        split = regex.compile(SPLIT_PATTERN).findall
+        # This pattern engine has the same letters and digits as tiktoken's; ``regex`` has more.
+        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
         def encode_chunk(chunk: str) -> list[int]:
-            return [i for piece in split(chunk) for i in merge_piece(piece.encode(), self.ranks)]
+            return [i for piece, _ in split(chunk) for i in merge_piece(piece.encode(), self.ranks)]
 
         return ChunkEncoder(lambda chunks: map(encode_chunk, chunks))
 

@@ -34,6 +34,14 @@ def test_texts_are_encoded_as_the_library_does(texts):
     assert VOCABULARY.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_split_as_the_library_does():
+    # After a letter or digit, "'s" is a piece of its own; after a symbol it is torn apart.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    encoded = VOCABULARY.encode(pa.array(texts)).to_pylist()
+    assert sum(ids != packed(text) for text, ids in zip(texts, encoded)) == 0
+
+
 def test_the_tree_picks_the_leftmost_of_equal_pairs():
     ranks = {token: rank for rank, token in enumerate(b"a b aa ba ab aab aaaa bab".split())}
     chance = random.Random(0)
