@@ -9,6 +9,8 @@ LINE_SEPARATOR = "\n"
 
 # Added to a file's id, this gives 20 digits that sort as the ids do, negative ones included.
 _ID_OFFSET = Decimal(10**19)
+# Stores limit the entries of a folder, and Spark starts a task for each one to list more than 32.
+_FILES_PER_SHELF = 32
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -16,14 +18,16 @@ def unpack_files(files: DataFrame, folder: str) -> str:
 
     A file's path shows its ``file_name``, and paths sort in the order of ``file_id``.
     """
-    place = F.lpad(F.col("file_id") + _ID_OFFSET, 20, "0")
+    number = F.col("file_id") + _ID_OFFSET
+    shelf, place = (F.lpad(n, 20, "0") for n in (number - number % _FILES_PER_SHELF, number))
     safe_name = F.regexp_substr("file_name", F.lit(r"[\w.-]{1,200}\z"))
-    texts = files.select(F.concat_ws("-", place, safe_name).alias("file"), "file_text")
+    name = F.concat_ws("-", place, safe_name)
+    texts = files.select(shelf.alias("shelf"), name.alias("file"), "file_text")
     # Creating files costs more than moving their text, so a compact archive is spread out first.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if texts.rdd.getNumPartitions() < cores:
         texts = texts.repartition(cores, "file")
-    texts.write.partitionBy("file").text(folder, lineSep=LINE_SEPARATOR)
+    texts.write.partitionBy("shelf", "file").text(folder, lineSep=LINE_SEPARATOR)
     return folder
 
 

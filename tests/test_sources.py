@@ -6,10 +6,18 @@ import io
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelmill.sources import json_records, large_files, metadata_csv, ratings_csv
+from reelmill.sources import delivery, json_records, large_files, metadata_csv, ratings_csv
 from tests import brute_force
-from tests.helpers import SPARK_FAILURES, assert_same_rows, changed_settings, dicts_of, rows_of
+from tests.helpers import (
+    SPARK_FAILURES,
+    assert_same_rows,
+    changed_settings,
+    dicts_of,
+    rows_of,
+    table,
+)
 from tests.odd_data import odd_tables
 
 
@@ -128,3 +136,15 @@ def test_every_rating_line_is_accounted_for(spark, tmp_path):
 
     assert_same_rows(loaded, [(1, 2, 3.5, 4), (-1, None, 4.0, None)])
     assert sorted(text for _, text in rows_of(aside)) == sorted(rejected)
+
+
+def test_unpacked_files_sort_by_id_and_crowd_no_folder(spark, tmp_path):
+    ids = [-(2**63), *range(-35, 70), 2**63 - 1]
+    rows = [(file_id, "same name.json", "[]") for file_id in reversed(ids)]
+    files = table(spark, "file_id bigint, file_name string, file_text string", rows)
+    folder = delivery.unpack_files(files, str(tmp_path / "files"))
+
+    paths = spark.read.text(folder, recursiveFileLookup=True).select("_metadata.file_path")
+    found = paths.withColumn("file_id", delivery.unpacked_file_id(F.col("file_path")))
+    assert [file_id for _, file_id in sorted(found.collect())] == ids
+    assert max(len(list(path.iterdir())) for path in tmp_path.rglob("*") if path.is_dir()) == 32
