@@ -11,7 +11,7 @@ from reelmill import filesystem, sinks
 from reelmill import operators as ops
 from reelmill.plans.metadata import clean_metadata, metadata_violations
 from reelmill.plans.movies import movies
-from reelmill.plans.ratings import HALF_STARS, movies_with_ratings
+from reelmill.plans.ratings import HALF_STARS, rating_pivot
 from reelmill.plans.wiki import clean_wiki
 from reelmill.plans.wiki_rules import TITLE_ID
 from reelmill.session import concurrently
@@ -182,8 +182,13 @@ def run_etl(
     sources, store = read_sources(spark, paths, options), sinks.as_store(target)
 
     def load_movies() -> list[DataFrame]:
-        films = materialize(movies(sources.films, sources.metadata, options.drop_date_conflicts))
-        rate = partial(movies_with_ratings, films, sources.ratings, options.rating_scale)
+        match = partial(movies, sources.films, sources.metadata, options.drop_date_conflicts)
+        films, counts = concurrently(
+            spark,
+            lambda: materialize(match()),
+            lambda: materialize(rating_pivot(sources.ratings, options.rating_scale)),
+        )
+        rate = partial(ops.left_join_counts, films, counts, "kaggle_id", "movie_id")
         return concurrently(
             spark,
             lambda: _load(films, store.table("movies")),
