@@ -2,7 +2,7 @@
 
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -144,3 +144,29 @@ def assert_same_rows(actual, expected):
 def plan_of(df):
     """Return the physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def made_up_ratings(spark, count):
+    """Invent a log of ``count`` random ratings, about ten per user and a hundred per film."""
+    return spark.range(count).selectExpr(
+        f"pmod(xxhash64(id, 1), {count // 10}) AS user_id",
+        f"pmod(xxhash64(id, 2), {count // 100}) AS movie_id",
+        "(1 + pmod(xxhash64(id, 3), 10)) / 2 AS rating",
+        "pmod(xxhash64(id, 4), 100000000) AS rated_epoch",
+    )
+
+
+def shuffled_bytes(spark, build):
+    """Build and compute a DataFrame, and return the size of the shuffle files that this leaves."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, total = files(), 0
+    build().toArrow()
+    for path in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
