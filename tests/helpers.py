@@ -2,7 +2,7 @@
 
 import json
 import math
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -157,16 +157,9 @@ def made_up_ratings(spark, count):
 
 
 def shuffled_bytes(spark, build):
-    """Build and compute a DataFrame, and return the size of the shuffle files that this leaves."""
-    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    folders = [Path(folder) for folder in disk.localDirsString()]
-
-    def files():
-        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
-
-    earlier, total = files(), 0
+    """Build and compute a DataFrame, and return how many bytes its tasks wrote to shuffles."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    written = metrics.getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN()
+    earlier = written.getCount()
     build().toArrow()
-    for path in files() - earlier:
-        with suppress(FileNotFoundError):
-            total += path.stat().st_size
-    return total
+    return written.getCount() - earlier
