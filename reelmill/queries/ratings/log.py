@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import operators as ops
 from reelmill.functions.casts import epoch_date
+from reelmill.operators.skew import clustered
 from reelmill.plans import ratings
 from reelmill.queries import inputs
 
@@ -31,17 +32,28 @@ def ratings_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rename_columns(bins, {"value_count": "rating_count"})
 
 
+def _distinct_per_month(log: DataFrame, column: str, out: str) -> DataFrame:
+    """Count each month's distinct values. Shuffling first bounds how many one task must hold."""
+    pairs = log.select("rating_month", column).dropna(subset=column)
+    rows, _ = clustered(pairs, pairs.columns)
+    return ops.frequencies(rows.select(pairs.columns).distinct(), "rating_month", out)
+
+
 def monthly_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the volume, audience and mean of ratings by UTC month."""
     month = F.trunc(epoch_date(F.col("rated_epoch")), "month")
+    log = inputs.ratings(spark, data_dir).withColumn("rating_month", month)
     return (
-        inputs.ratings(spark, data_dir)
-        .groupBy(month.alias("rating_month"))
+        log.groupBy("rating_month")
+        .agg(F.count("*").alias("row_count"), F.avg("rating").alias("mean_rating"))
+        .unionByName(_distinct_per_month(log, "user_id", "user_count"), allowMissingColumns=True)
+        .unionByName(_distinct_per_month(log, "movie_id", "movie_count"), allowMissingColumns=True)
+        .groupBy("rating_month")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
-            F.avg("rating").alias("mean_rating"),
+            F.max("row_count").alias("row_count"),
+            F.zeroifnull(F.max("user_count")).alias("user_count"),
+            F.zeroifnull(F.max("movie_count")).alias("movie_count"),
+            F.max("mean_rating").alias("mean_rating"),
         )
     )
 
