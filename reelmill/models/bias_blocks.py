@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from reelmill.operators.kernels import packed, unpacked
+from reelmill.operators.kernels import packed, shards_of, unpacked
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,17 +28,45 @@ def _totals_by(ratings: pa.Table, *keys: str) -> list[np.ndarray]:
     return [ordered[name].to_numpy() for name in (*keys, "rating_count", "rating_sum")]
 
 
-def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_rows(*totals: np.ndarray) -> pa.Table:
+    return pa.table(list(totals), names=["id", "rating_count", "unexplained", "rating_sum"])
+
+
+def _ratings_in(parcel: pa.BinaryScalar, shard_count: int) -> pa.RecordBatch:
+    users, films, ratings = unpacked(parcel.as_py())
+    columns = [users, films, ratings.view(float), shards_of(films, shard_count)]
+    return pa.record_batch(columns, names=["user_id", "movie_id", "rating", "shard"])
+
+
+def pack_block(parcels: pa.Table, shard_count: int) -> pa.Table:
     """Turn a block's ratings into one row: its users, its films, and each user's films in turn."""
-    if held := list(batches):
-        ratings = pa.Table.from_batches(held)
-        users = _totals_by(ratings, "user_id")
-        shards, *films = _totals_by(ratings, "shard", "movie_id")
-        rated = pc.index_in(ratings["movie_id"], pa.array(films[0])).to_numpy()
-        rated = rated[np.argsort(ratings["user_id"].to_numpy())].astype(np.int64)
-        block = ratings["block"][:1].to_numpy().copy()
-        del held, ratings
-        yield pa.record_batch({"block": block, "parcel": [packed(rated, shards, *users, *films)]})
+    ratings = pa.Table.from_batches([_ratings_in(each, shard_count) for each in parcels["parcel"]])
+    users = _totals_by(ratings, "user_id")
+    shards, *films = _totals_by(ratings, "shard", "movie_id")
+    rated = pc.index_in(ratings["movie_id"], pa.array(films[0])).to_numpy()
+    rated = rated[np.argsort(ratings["user_id"].to_numpy())].astype(np.int64)
+    del ratings
+    parcel = packed(rated, shards, *users, *films)
+    return pa.table({"block": parcels["block"][:1], "parcel": [parcel]})
+
+
+def _add_up(parcels: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Return a shard's films with their totals, and the places of each parcel's films in those."""
+    ids, counts, *sums = zip(*map(unpacked, parcels["parcel"].to_pylist()))
+    films = pa.array(np.concatenate(ids)).dictionary_encode()
+    places = films.indices.to_numpy()
+    totals = [
+        films.dictionary.to_numpy(),
+        np.bincount(places, np.concatenate(counts)).astype(np.int64),
+        *(np.bincount(places, np.concatenate(each).view(float)) for each in sums),
+    ]
+    return totals, np.split(places, np.cumsum([len(some) for some in ids])[:-1])
+
+
+def film_totals(parcels: pa.Table) -> pa.Table:
+    """Turn a shard's parcels of the last sweep into a row for each film."""
+    totals, _ = _add_up(parcels)
+    return _as_rows(*totals)
 
 
 class _Side:
@@ -48,11 +76,6 @@ class _Side:
         self.ids, self.counts, self.sums = ids, counts, sums.view(float)
         self.unexplained = self.sums - counts * mean
 
-    def totals(self) -> pa.Table:
-        """Return a row for each."""
-        columns = [self.ids, self.counts, self.sums, self.unexplained]
-        return pa.table(columns, names=["id", "rating_count", "rating_sum", "unexplained"])
-
 
 @dataclass(frozen=True)
 class Sweep:
@@ -61,22 +84,22 @@ class Sweep:
     mean: float
     damping: float
     split_users: Mapping[int, float] = field(default_factory=dict)
+    is_last: bool = False
 
     def user_totals(self, block: pa.Table, offsets: pa.Table | None) -> pa.Table:
         """Total each user's ratings in a block, and what the films' offsets leave unexplained."""
         users, _, _ = self._explain(block, offsets)
-        return users.totals()
-
-    def film_totals(self, block: pa.Table, offsets: pa.Table | None) -> pa.Table:
-        """Total each film's ratings in a block, and what the users' offsets leave unexplained."""
-        _, films, _ = self._explain(block, offsets)
-        return films.totals()
+        return _as_rows(users.ids, users.counts, users.unexplained, users.sums)
 
     def film_parcels(self, block: pa.Table, offsets: pa.Table | None) -> pa.Table:
-        """Pack the ``film_totals`` into one parcel per shard."""
+        """Total what the users' offsets leave unexplained of each film, in one parcel per shard.
+
+        The plain sums of the ratings never change, so only the last sweep carries them.
+        """
         _, films, shards = self._explain(block, offsets)
         firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-        parts = (np.split(a, firsts[1:]) for a in (films.ids, films.counts, films.unexplained))
+        sums = [films.unexplained, films.sums] if self.is_last else [films.unexplained]
+        parts = (np.split(a, firsts[1:]) for a in (films.ids, films.counts, *sums))
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(firsts)),
@@ -87,12 +110,10 @@ class Sweep:
 
     def film_offsets(self, parcels: pa.Table) -> pa.Table:
         """Answer each of a shard's parcels with the offsets of its films, in the same order."""
-        ids, counts, unexplained = zip(*map(unpacked, parcels["parcel"].to_pylist()))
-        films = pa.array(np.concatenate(ids)).dictionary_encode().indices.to_numpy()
-        total = np.bincount(films, np.concatenate(unexplained).view(float))
-        offsets = total / (np.bincount(films, np.concatenate(counts)) + self.damping)
-        answers = np.split(offsets[films], np.cumsum([len(some) for some in ids])[:-1])
-        return parcels.drop_columns("parcel").append_column("parcel", [list(map(packed, answers))])
+        (_, counts, unexplained, *_), places = _add_up(parcels)
+        offsets = unexplained / (counts + self.damping)
+        answers = [packed(offsets[films]) for films in places]
+        return parcels.drop_columns("parcel").append_column("parcel", [answers])
 
     def _explain(
         self, block: pa.Table, offsets: pa.Table | None

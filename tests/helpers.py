@@ -163,3 +163,13 @@ def shuffled_bytes(spark, build):
     earlier = written.getCount()
     build().toArrow()
     return written.getCount() - earlier
+
+
+def moved_bytes(spark, build):
+    """Do as ``shuffled_bytes``, and add the bytes that tasks spilled or wrote to tables."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head()
+    counters = (executor.METRIC_DISK_BYTES_SPILLED(), executor.METRIC_OUTPUT_BYTES_WRITTEN())
+    earlier = sum(counter.getCount() for counter in counters)
+    shuffled = shuffled_bytes(spark, build)
+    return shuffled + sum(counter.getCount() for counter in counters) - earlier
